@@ -5,7 +5,8 @@ the category list for categorical ones, with the baseline's share in every
 bin. Production rows are turned into (group..., feature, value) rows, binned
 against the broadcast profile (its size is bounded by features x bins), and
 counted with a keyed aggregate, so only (group, feature, bin) counts are ever
-shuffled. Empty bins are restored from the profile's bin grid, since an empty
+shuffled. The fitted profile and the counts are small and are checkpointed
+once, so later steps read them instead of recomputing them. Empty bins are restored from the profile's bin grid, since an empty
 bin still contributes to the index through the share floor.
 
 Numeric bins are left-closed with open outer bins: bin b holds
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import normalise_category, stability_status
+from riskmon.session import checkpointed
 
 NUMERIC_FEATURES = [
     "funded_amnt",
@@ -168,7 +170,7 @@ def fit_profile(
     if numeric:
         base_values = long_values(baseline, [], numeric)
         fitted = edges if edges is not None else percentile_edges(base_values, n_bins, approx, accuracy)
-        fitted = fitted.filter(F.col("feature").isin(numeric))
+        fitted = checkpointed(fitted.filter(F.col("feature").isin(numeric)))
         max_bins = n_bins if edges is None else None
     else:
         fitted = spark.createDataFrame([], "feature string, edges array<double>, n_bins int")
@@ -177,7 +179,7 @@ def fit_profile(
         labels = _category_values(baseline, [], categorical).filter(F.col("label").isNotNull())
         cats = labels.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("base_n"))
         cats = cats.withColumn("bin", F.row_number().over(Window.partitionBy("feature").orderBy("label")).cast("int"))
-        categories = cats.select("feature", "bin", "label")
+        categories = checkpointed(cats.select("feature", "bin", "label"))
     else:
         cats = None
         categories = spark.createDataFrame([], "feature string, bin int, label string")
@@ -209,7 +211,7 @@ def _with_expected(baseline, fitted, categories, cats, max_bins, numeric, catego
             F.coalesce("n_base", F.lit(0)).alias("n_base"),
         )
     )
-    return BaselineProfile(fitted, categories, expected, max_bins, numeric, categorical)
+    return BaselineProfile(fitted, categories, checkpointed(expected), max_bins, numeric, categorical)
 
 
 def fit_score_profile(base_scores: DataFrame, score_col: str = "score", n_bins: int = 20) -> BaselineProfile:
@@ -300,7 +302,7 @@ def psi_table(df: DataFrame, by: list[str], profile: BaselineProfile) -> DataFra
     Numeric features score 0 when either side has no value or there is no bin.
     Every group with rows gets a row per feature, even a feature with no bins.
     """
-    counts = production_counts(df, by, profile)
+    counts = checkpointed(production_counts(df, by, profile))
     shares = bin_shares(df, by, profile, counts)
     psi = psi_from_shares(shares, by)
     groups = counts.select(*by, "feature").distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import clip_score
 from riskmon.operators import drift, features, scoring
 from riskmon.sources import batches
+from riskmon.session import new_run_dir, written
 from riskmon.sources.tables import LoanTables
 
 BY_MONTH = ["month"]
@@ -27,7 +28,10 @@ class MonitorInputs:
 
     ``arrived_before`` limits the files to those that arrived before a moment,
     which rebuilds the history as it stood then. ``months`` limits every
-    monthly result to the given months.
+    monthly result to the given months. With ``materialize`` the current and
+    scored tables are written once as Parquet (partitioned by month) below the
+    shared checkpoint folder and read back, so every report scans the
+    deduplicated, scored rows instead of redoing that work.
     """
 
     spark: SparkSession
@@ -36,8 +40,14 @@ class MonitorInputs:
     arrived_before: str | None = None
     months: list[str] | None = None
     hurdle: float = 0.0
+    materialize: bool = True
+    work_dir: str | None = None
     _overrides: dict = field(default_factory=dict)
 
+    @cached_property
+    def work(self) -> str:
+        return self.work_dir or new_run_dir(self.spark, "inputs")
+
     @cached_property
     def tables(self) -> LoanTables:
         return LoanTables(self.spark, self.root)
@@ -61,6 +71,8 @@ class MonitorInputs:
         cur = batches.current_applications(self.tables.loans, self.files, self.file_checks)
         if self.months is not None:
             cur = cur.filter(F.col("month").isin(self.months))
+        if self.materialize:
+            cur = written(cur, f"{self.work}/current", ["month"])
         return cur
 
     @cached_property
@@ -73,7 +85,10 @@ class MonitorInputs:
         """Every current application with PD, LGD, EAD, EL, EP, ratio and approval."""
         if "scored" in self._overrides:
             return self._overrides["scored"]
-        return scoring.score_and_approve(self.current, self.scores, self.hurdle)
+        scored = scoring.score_and_approve(self.current, self.scores, self.hurdle)
+        if self.materialize:
+            scored = written(scored, f"{self.work}/scored", ["month"])
+        return scored
 
     @cached_property
     def labelled(self) -> DataFrame:

@@ -17,7 +17,7 @@ from riskmon.operators import alerts, calibration, drift, features, performance,
 from riskmon.plans import history
 from riskmon.plans.inputs import BY_MONTH, MonitorInputs
 from riskmon.plans.monitor import MonitorResults, monitor
-from riskmon.session import new_run_dir
+from riskmon.session import checkpointed, new_run_dir
 from riskmon.sources import batches
 from riskmon.sources.tables import LoanTables, REQUIRED_FEATURES
 
@@ -339,7 +339,7 @@ def cohort_summary_job(spark, root):
 
 
 def _monitor(spark, root, **kw) -> MonitorResults:
-    return monitor(_inputs(spark, root, **kw))
+    return monitor(_inputs(spark, root, **kw), keep=checkpointed)
 
 
 def threshold_alerts_job(spark, root):
@@ -383,14 +383,9 @@ def _months(res: MonitorResults) -> list[str]:
     return sorted(r["month"] for r in res.months.collect())
 
 
-def run_history(spark: SparkSession, inputs: MonitorInputs, history_dir: str, work_dir: str) -> MonitorResults:
-    """Score once (written to ``work_dir``), monitor every month, store all tables and the report."""
-    scored_path = f"{work_dir}/scored"
-    inputs.scored.write.mode("overwrite").partitionBy("month").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    inputs._overrides["scored"] = scored
-    inputs._overrides["current"] = scored.select(*batches.APPLICATION_COLUMNS)
-    res = monitor(inputs)
+def run_history(spark: SparkSession, inputs: MonitorInputs, history_dir: str) -> MonitorResults:
+    """Score once, monitor every month, store all seven tables and the latest report."""
+    res = monitor(inputs, keep=checkpointed)
     months = _months(res)
     history.write_results(res.tables(), history_dir, months)
     if months:
@@ -401,14 +396,14 @@ def run_history(spark: SparkSession, inputs: MonitorInputs, history_dir: str, wo
 def monitor_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Monitor every month end to end and write the seven tables and latest report."""
     run = new_run_dir(spark, "monitor")
-    run_history(spark, _inputs(spark, root), f"{run}/history", f"{run}/work")
+    run_history(spark, _inputs(spark, root, work_dir=f"{run}/work"), f"{run}/history")
     return history.read_table(spark, f"{run}/history", "alert_summary")
 
 
 def write_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored per table and processed month after writing a history."""
     run = new_run_dir(spark, "monitor")
-    res = run_history(spark, _inputs(spark, root), f"{run}/history", f"{run}/work")
+    res = run_history(spark, _inputs(spark, root, work_dir=f"{run}/work"), f"{run}/history")
     months = res.months
     parts = []
     for name in history.RESULT_TABLES:
@@ -426,27 +421,22 @@ def write_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 def read_history_job(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "monitor")
-    run_history(spark, _inputs(spark, root), f"{run}/history", f"{run}/work")
+    run_history(spark, _inputs(spark, root, work_dir=f"{run}/work"), f"{run}/history")
     return history.read_table(spark, f"{run}/history", "alert_summary")
 
 
 def alert_report_json_job(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "monitor")
-    res = run_history(spark, _inputs(spark, root), f"{run}/history", f"{run}/work")
+    res = run_history(spark, _inputs(spark, root, work_dir=f"{run}/work"), f"{run}/history")
     return history.alert_report(res.alert_summary, res.alert_log)
 
 
 def monitor_month(spark: SparkSession, root: str, month: str, history_dir: str, work_dir: str) -> DataFrame:
     """Monitor one month and merge it into the stored history; returns its summary row."""
-    inputs = _inputs(spark, root, months=[month])
-    scored_path = f"{work_dir}/scored_{month}"
-    inputs.scored.write.mode("overwrite").partitionBy("month").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    if not scored.take(1):
+    inputs = _inputs(spark, root, months=[month], work_dir=work_dir)
+    if not inputs.scored.take(1):
         return spark.createDataFrame([], history.table_schema("alert_summary"))
-    inputs._overrides["scored"] = scored
-    inputs._overrides["current"] = scored.select(*batches.APPLICATION_COLUMNS)
-    res = monitor(inputs)
+    res = monitor(inputs, keep=checkpointed)
     report = history.alert_report(res.alert_summary, res.alert_log, spark.createDataFrame([(month,)], "month string"))
     history.upsert_month(res.tables(), history_dir, month, report)
     return history.read_table(spark, history_dir, "alert_summary").filter(F.col("month") == month)
@@ -461,7 +451,7 @@ def upsert_period_job(spark: SparkSession, root: str, month: str = "2018-06", as
     """History as of ``as_of``, then ``month`` recomputed from all files and upserted."""
     run = new_run_dir(spark, "monitor")
     hist = f"{run}/history"
-    run_history(spark, _inputs(spark, root, arrived_before=as_of), hist, f"{run}/work_asof")
+    run_history(spark, _inputs(spark, root, arrived_before=as_of, work_dir=f"{run}/work_asof"), hist)
     monitor_month(spark, root, month, hist, f"{run}/work")
     return history.read_table(spark, hist, "alert_summary")
 

@@ -8,6 +8,7 @@ features: adding months adds rows, not jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import stability_status
 from riskmon.operators import alerts, calibration, drift, performance, portfolio, score_drift
 from riskmon.plans.inputs import MonitorInputs
+from riskmon.session import checkpointed
 
 MONTH = ["month"]
 
@@ -68,23 +70,37 @@ class MonitorResults:
         }
 
 
-def monitor(inputs: MonitorInputs, rules: DataFrame | None = None, feed_feature_psi: bool = False) -> MonitorResults:
-    """Every monthly report, alert and decision for the months in ``inputs``."""
+def keep_as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def monitor(
+    inputs: MonitorInputs,
+    rules: DataFrame | None = None,
+    feed_feature_psi: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = keep_as_is,
+) -> MonitorResults:
+    """Every monthly report, alert and decision for the months in ``inputs``.
+
+    ``keep`` is applied to each per-month report before the alert stage reads
+    it; pass :func:`checkpointed` when several outputs are written, so each
+    report is computed once.
+    """
     by = MONTH
     rules = inputs.tables.rules if rules is None else rules
-    months = inputs.scored.select(*by).distinct()
+    months = keep(inputs.scored.select(*by).distinct())
     psi = drift.psi_table(inputs.production_features(by), by, inputs.profile)
-    report = drift.psi_report(psi, by)
-    perf = performance.performance_report(inputs.labelled, by)
-    calib = calibration.calibration_report(inputs.labelled, by)
-    book = portfolio.portfolio_metrics(inputs.scored, by)
-    pred = score_drift.score_drift_report(inputs.production_scores, inputs.baseline_scores, by)
+    report = keep(drift.psi_report(psi, by))
+    perf = keep(performance.performance_report(inputs.labelled, by))
+    calib = keep(calibration.calibration_report(inputs.labelled, by))
+    book = keep(portfolio.portfolio_metrics(inputs.scored, by))
+    pred = keep(score_drift.score_drift_report(inputs.production_scores, inputs.baseline_scores, by))
     rollup = drift.psi_rollup(report, by) if feed_feature_psi else None
     metrics = alerts.metric_rows(by, perf, calib, pred, book, rollup)
     fired = alerts.threshold_alerts(metrics, rules, by)
     kept = alerts.suppress_warnings(fired, by)
     feat = alerts.feature_drift_alerts(report, by)
-    log = alerts.alert_log(kept, feat, by)
+    log = keep(alerts.alert_log(kept, feat, by))
     retrain = alerts.retrain_decision(months, log, perf, by)
     summary = alerts.alert_summary(months, log, retrain, by)
     return MonitorResults(

@@ -50,3 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run's written tables, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/riskmon/{kind}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Materialise a small result once in the shared checkpoint folder, cutting its lineage.
+
+    Used for aggregates (fitted profiles, bin counts, per-month reports) that
+    several later steps read; never for loan-level tables, which are written as
+    Parquet instead.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def written(df, path: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet at ``path`` (a folder this run created) and read it back."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

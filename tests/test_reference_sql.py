@@ -1,0 +1,38 @@
+"""Each query with reference SQL must equal it on the sf0.01 tables."""
+
+import duckdb
+import pytest
+
+from riskmon.plans import jobs
+from riskmon.plans.reference_sql import BY_QUERY
+from tests.compare import assert_frames_match
+
+TABLES = ["loan_applications", "batch_files", "score_log", "baseline_snapshot", "backtest_years", "alert_rules", "psi_bin_edges"]
+
+KEYS = {
+    "cohort_summary": ["month"],
+    "portfolio_metrics": ["month"],
+    "brier_score": ["month"],
+    "calibration_gap": ["month"],
+    "roc_auc": ["month"],
+    "ks_separation": ["month"],
+    "average_precision": ["month"],
+    "snapshot_profile": ["feature"],
+    "psi_categorical": ["month", "feature"],
+}
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/sf0.01/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_query_matches_reference_sql(spark, data_root, duck, name):
+    got = getattr(jobs, f"{name}_job")(spark, f"{data_root}/sf0.01").toPandas()
+    want = duck.sql(BY_QUERY[name]).df()
+    assert_frames_match(got, want, KEYS.get(name, ["app_id"]))
