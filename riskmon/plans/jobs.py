@@ -490,3 +490,115 @@ def ingested_periods_job(spark, root, cutoff: str = "2019-01-01 00:00:00"):
 
     t = LoanTables(spark, root)
     return dashboard.ingested_periods(batches.file_checks(t.loans, t.files), cutoff)
+
+
+# ---------------------------------------------------------------- raw exports and model input
+
+
+def _raw(spark, root) -> DataFrame:
+    return LoanTables(spark, root).raw_loans
+
+
+def clean_column_names_job(spark, root):
+    """(position, original, cleaned) for each raw column; fails on a collision."""
+    from riskmon.operators import cleaning
+
+    rows = cleaning.column_name_map(_raw(spark, root).columns)
+    return spark.createDataFrame(rows, "position int, original string, cleaned string")
+
+
+def clean_categories_job(spark, root):
+    from riskmon.operators import cleaning
+
+    df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)))
+    return df.select("id", *cleaning.TEXT_COLUMNS)
+
+
+def employment_years_job(spark, root):
+    from riskmon.operators import cleaning
+
+    df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["emp_length"])
+    return cleaning.employment_years(df).select("id", "emp_length")
+
+
+def term_months_job(spark, root):
+    from riskmon.operators import cleaning
+
+    df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["term"])
+    return cleaning.term_months(df).select("id", "term")
+
+
+def default_label_job(spark, root):
+    from riskmon.operators import cleaning
+
+    df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["loan_status"])
+    return cleaning.default_label(df).select("id", "loan_status", "is_default")
+
+
+def grade_ordinal_job(spark, root):
+    from riskmon.operators import cleaning
+
+    return cleaning.grade_ordinal(cleaning.clean_column_names(_raw(spark, root))).select("id", "sub_grade_num")
+
+
+def issue_date_parts_job(spark, root):
+    from riskmon.operators import cleaning
+
+    df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["issue_d"])
+    return cleaning.issue_date_parts(df).select("id", "issue_d", "issue_d_year", "issue_d_quarter")
+
+
+def drop_features_job(spark, root, columns=("description", "grade", "installment", "no_such_column")):
+    from riskmon.operators import cleaning
+
+    return cleaning.drop_features(_raw(spark, root), list(columns))
+
+
+def _training(spark, root) -> DataFrame:
+    from riskmon.plans.training import prepare_training_table
+
+    return prepare_training_table(_raw(spark, root))
+
+
+def prepare_training_table_job(spark, root):
+    """The training table, written to a fresh folder and read back."""
+    from riskmon.session import written
+
+    return written(_training(spark, root), f"{new_run_dir(spark, 'training')}/table")
+
+
+def woe_fit_job(spark, root):
+    from riskmon.operators import encoding
+
+    return encoding.woe_fit(_training(spark, root))
+
+
+def woe_apply_job(spark, root):
+    from riskmon.operators import encoding
+
+    woe = encoding.woe_fit(_training(spark, root))
+    out = encoding.woe_apply(_inputs(spark, root).current, woe)
+    return out.select("app_id", "month", "home_ownership_woe", "purpose_woe")
+
+
+def winsorize_job(spark, root):
+    from riskmon.operators import encoding
+
+    inp = _inputs(spark, root)
+    bounds = encoding.fit_winsor_bounds(inp.baseline)
+    return encoding.winsorize(inp.current, bounds).select("app_id", "month", *encoding.WINSORIZED_FEATURES)
+
+
+def model_input_frame(spark, root) -> DataFrame:
+    """Current rows with derived features, winsorised amounts and WoE columns, plus ``features``."""
+    from riskmon.operators import encoding
+
+    inp = _inputs(spark, root)
+    rows = inp.production_features(M)
+    rows = encoding.winsorize(rows, encoding.fit_winsor_bounds(inp.baseline))
+    rows = encoding.woe_apply(rows, encoding.woe_fit(_training(spark, root)))
+    return encoding.model_input(rows)
+
+
+def model_input_job(spark, root):
+    return model_input_frame(spark, root).select("app_id", "month", "features")
