@@ -1,13 +1,12 @@
 """The shared inputs of the monitoring jobs, built once per data folder.
 
-Each property is a lazy DataFrame; nothing runs until a job writes or returns
-a result. Jobs that use an input several times (the scored table) persist or
-write it, so the scan, deduplication and scoring happen once per run.
+The deduplicated current table and the scored table are written once per run
+(see ``materialize``); everything else is a lazy DataFrame.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +41,7 @@ class MonitorInputs:
     hurdle: float = 0.0
     materialize: bool = True
     work_dir: str | None = None
-    _overrides: dict = field(default_factory=dict)
-
+    file_registry: DataFrame | None = None
     @cached_property
     def work(self) -> str:
         return self.work_dir or new_run_dir(self.spark, "inputs")
@@ -54,7 +52,8 @@ class MonitorInputs:
 
     @cached_property
     def files(self) -> DataFrame:
-        files = self.tables.files
+        """Delivered files: the ``batch_files`` table, or ``file_registry`` when given."""
+        files = self.tables.files if self.file_registry is None else self.file_registry
         if self.arrived_before is not None:
             files = files.filter(F.col("arrived_at") < F.to_timestamp(F.lit(self.arrived_before)))
         return files
@@ -66,8 +65,6 @@ class MonitorInputs:
     @cached_property
     def current(self) -> DataFrame:
         """One current row per application (accepted files, latest arrival)."""
-        if "current" in self._overrides:
-            return self._overrides["current"]
         cur = batches.current_applications(self.tables.loans, self.files, self.file_checks)
         if self.months is not None:
             cur = cur.filter(F.col("month").isin(self.months))
@@ -83,8 +80,6 @@ class MonitorInputs:
     @cached_property
     def scored(self) -> DataFrame:
         """Every current application with PD, LGD, EAD, EL, EP, ratio and approval."""
-        if "scored" in self._overrides:
-            return self._overrides["scored"]
         scored = scoring.score_and_approve(self.current, self.scores, self.hurdle)
         if self.materialize:
             scored = written(scored, f"{self.work}/scored", ["month"])
