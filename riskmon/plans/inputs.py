@@ -28,9 +28,9 @@ class MonitorInputs:
     ``arrived_before`` limits the files to those that arrived before a moment,
     which rebuilds the history as it stood then. ``months`` limits every
     monthly result to the given months. With ``materialize`` the current and
-    scored tables are written once as Parquet (partitioned by month) below the
-    shared checkpoint folder and read back, so every report scans the
-    deduplicated, scored rows instead of redoing that work.
+    scored tables are written once as Parquet below the shared checkpoint
+    folder and read back, so every report scans the deduplicated, scored rows
+    instead of redoing that work, and a lost executor never forces it again.
     """
 
     spark: SparkSession
@@ -69,7 +69,7 @@ class MonitorInputs:
         if self.months is not None:
             cur = cur.filter(F.col("month").isin(self.months))
         if self.materialize:
-            cur = written(cur, f"{self.work}/current", ["month"])
+            cur = written(cur, f"{self.work}/current")
         return cur
 
     @cached_property
@@ -82,7 +82,7 @@ class MonitorInputs:
         """Every current application with PD, LGD, EAD, EL, EP, ratio and approval."""
         scored = scoring.score_and_approve(self.current, self.scores, self.hurdle)
         if self.materialize:
-            scored = written(scored, f"{self.work}/scored", ["month"])
+            scored = written(scored, f"{self.work}/scored")
         return scored
 
     @cached_property

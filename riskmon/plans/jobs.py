@@ -32,11 +32,11 @@ def _inputs(spark: SparkSession, root: str, **kw) -> MonitorInputs:
 
 
 def current_applications_job(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated current applications; also written partitioned by month."""
-    cur = _inputs(spark, root).current
-    out = new_run_dir(spark, "current_applications")
-    cur.write.mode("overwrite").partitionBy("month").parquet(out)
-    return spark.read.parquet(out).select(*batches.APPLICATION_COLUMNS)
+    """Deduplicated current applications, written partitioned by month and read back."""
+    from riskmon.session import written
+
+    cur = _inputs(spark, root, materialize=False).current
+    return written(cur, new_run_dir(spark, "current_applications"), ["month"])
 
 
 def ingest_batch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +71,11 @@ def _with_score(spark, root) -> DataFrame:
 
 def score_and_approve_job(spark: SparkSession, root: str) -> DataFrame:
     """Scores every current application once and writes the scored table by month."""
+    from riskmon.session import written
+
     cols = ["app_id", "month", "partner_id", "is_default", "pd", "lgd", "ead", "el", "ep", "ep_ratio", "approved"]
-    scored = _scored(spark, root).select(*cols)
-    out = new_run_dir(spark, "scored")
-    scored.write.mode("overwrite").partitionBy("month").parquet(out)
-    return spark.read.parquet(out).select(*cols)
+    scored = _inputs(spark, root, materialize=False).scored.select(*cols)
+    return written(scored, new_run_dir(spark, "scored"), ["month"])
 
 
 def expected_loss_job(spark, root):
@@ -602,3 +602,12 @@ def model_input_frame(spark, root) -> DataFrame:
 
 def model_input_job(spark, root):
     return model_input_frame(spark, root).select("app_id", "month", "features")
+
+
+def psi_matrix_job(spark, root):
+    """Feature x month matrix of stored (rounded) PSI values, one column per month."""
+    from riskmon.operators import dashboard
+
+    rep = _psi_report(spark, root)
+    series = rep.select("month", "feature", F.round("psi", 4).alias("psi"))
+    return dashboard.psi_matrix(series)
