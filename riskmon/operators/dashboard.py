@@ -18,7 +18,6 @@ TREND_PSI_FEATURES = ["funded_amnt", "annual_inc", "dti", "int_rate", "emp_lengt
 
 def latest_kpi_deltas(perf: DataFrame) -> DataFrame:
     """Latest month's AUC, KS, Brier and default rate with the change from the month before."""
-    w = Window.orderBy("month")
     long = perf.select("month", *KPI_METRICS).unpivot(["month"], KPI_METRICS, "metric", "value")
     w = Window.partitionBy("metric").orderBy("month")
     with_prev = long.select(

@@ -3,7 +3,7 @@
 A score log holds every scoring of every application by every model version;
 re-scorings happen. The current score of (application, model) is the one with
 the latest ``scored_at`` (ties: larger ``score_id``). It is found with a keyed
-aggregate (``max_by``), which combines repeats map-side and never sorts.
+aggregate (``max_by``), which combines repeats before the shuffle.
 """
 
 from __future__ import annotations
@@ -35,8 +35,19 @@ def current_scores(score_log: DataFrame, model_versions: list[str] | None = None
 
 
 def model_scores(score_log: DataFrame, model_version: str = CHAMPION) -> DataFrame:
-    """app_id -> current pd_score, lgd_hat, ead_ratio of one model version."""
-    return current_scores(score_log, [model_version]).drop("model_version")
+    """app_id -> current pd_score, lgd_hat, ead_ratio of one model version.
+
+    Keyed by app_id alone, so it joins the deduplicated applications (also keyed
+    by app_id) without another shuffle.
+    """
+    log = score_log.filter(F.col("model_version") == model_version)
+    latest = log.groupBy("app_id").agg(
+        F.max_by(
+            F.struct(nan_to_null("pd_score").alias("pd_score"), "lgd_hat", "ead_ratio"),
+            F.struct("scored_at", "score_id"),
+        ).alias("s")
+    )
+    return latest.select("app_id", "s.pd_score", "s.lgd_hat", "s.ead_ratio")
 
 
 def with_scores(apps: DataFrame, scores: DataFrame) -> DataFrame:

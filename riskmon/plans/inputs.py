@@ -27,10 +27,13 @@ class MonitorInputs:
 
     ``arrived_before`` limits the files to those that arrived before a moment,
     which rebuilds the history as it stood then. ``months`` limits every
-    monthly result to the given months. With ``materialize`` the current and
-    scored tables are written once as Parquet below the shared checkpoint
-    folder and read back, so every report scans the deduplicated, scored rows
-    instead of redoing that work, and a lost executor never forces it again.
+    monthly result to the given months. With ``materialize`` the scored table
+    (every current application with its score and economics) is written once
+    as Parquet below the shared checkpoint folder and read back, so every
+    report scans the deduplicated, scored rows instead of redoing that work,
+    and a lost executor never forces it again. The deduplication aggregate and
+    the score aggregate are both keyed by app_id, so their join needs no
+    further shuffle.
     """
 
     spark: SparkSession
@@ -63,15 +66,24 @@ class MonitorInputs:
         return batches.file_checks(self.tables.loans, self.files)
 
     @cached_property
-    def current(self) -> DataFrame:
-        """One current row per application (accepted files, latest arrival)."""
+    def deduplicated(self) -> DataFrame:
+        """Lazy current rows: the keyed aggregate over accepted files, hash-partitioned by app_id."""
         cur = batches.current_applications(self.tables.loans, self.files, self.file_checks)
         if self.months is not None:
             cur = cur.filter(F.col("month").isin(self.months))
-        if self.materialize:
-            cur = written(cur, f"{self.work}/current")
         return cur
 
+    @cached_property
+    def current(self) -> DataFrame:
+        """One current row per application (accepted files, latest arrival).
+
+        When materialised it is read from the written scored table, which carries
+        every application column, so the rows are deduplicated once per run.
+        """
+        if self.materialize:
+            return self.scored.select(*batches.APPLICATION_COLUMNS)
+        return self.deduplicated
+
     @cached_property
     def scores(self) -> DataFrame:
         """app_id -> current pd_score, lgd_hat, ead_ratio of the monitored model."""
@@ -80,7 +92,7 @@ class MonitorInputs:
     @cached_property
     def scored(self) -> DataFrame:
         """Every current application with PD, LGD, EAD, EL, EP, ratio and approval."""
-        scored = scoring.score_and_approve(self.current, self.scores, self.hurdle)
+        scored = scoring.score_and_approve(self.deduplicated, self.scores, self.hurdle)
         if self.materialize:
             scored = written(scored, f"{self.work}/scored")
         return scored

@@ -61,7 +61,8 @@ def read_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark, root) -> DataFrame:
-    return _inputs(spark, root).scored
+    """The scored table, for queries that read it once (no need to write it)."""
+    return _inputs(spark, root, materialize=False).scored
 
 
 def _with_score(spark, root) -> DataFrame:
@@ -98,7 +99,7 @@ def approve_loans_job(spark, root, hurdle: float = 0.0):
 
 
 def interest_income_job(spark, root):
-    cur = _inputs(spark, root).current
+    cur = _inputs(spark, root, materialize=False).current
     return cur.select("app_id", "month", econ.interest_income().alias("income"))
 
 
@@ -116,7 +117,7 @@ def classify_default_job(spark, root, threshold: float = 0.5):
 
 
 def score_formula_job(spark, root):
-    cur = _inputs(spark, root).current
+    cur = _inputs(spark, root, materialize=False).current
     return scoring.score_formula(cur).select("app_id", "month", "pd", "lgd", "ead")
 
 
@@ -124,16 +125,16 @@ def score_formula_job(spark, root):
 
 
 def installment_job(spark, root):
-    return _inputs(spark, root).current.select("app_id", "month", econ.installment().alias("installment"))
+    return _inputs(spark, root, materialize=False).current.select("app_id", "month", econ.installment().alias("installment"))
 
 
 def affordability_features_job(spark, root):
-    cur = features.affordability_features(_inputs(spark, root).current)
+    cur = features.affordability_features(_inputs(spark, root, materialize=False).current)
     return cur.select("app_id", "month", "loan_to_income", "payment_burden", "log_annual_inc")
 
 
 def interaction_features_job(spark, root):
-    cur = features.interaction_features(_inputs(spark, root).current)
+    cur = features.interaction_features(_inputs(spark, root, materialize=False).current)
     return cur.select("app_id", "month", "dti_x_term", "inc_stability")
 
 
@@ -332,7 +333,7 @@ def snapshot_profile_job(spark, root):
 
 
 def cohort_summary_job(spark, root):
-    return portfolio.cohort_summary(_inputs(spark, root).current, M)
+    return portfolio.cohort_summary(_inputs(spark, root, materialize=False).current, M)
 
 
 # ---------------------------------------------------------------- alerts
