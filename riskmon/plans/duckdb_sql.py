@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""DuckDB SQL for queries whose result plain SQL can state.
 
 Each constant computes the same result as the job of the same name in
 ``riskmon.plans.jobs``, written independently and directly from the

@@ -1,10 +1,10 @@
-"""Each query with reference SQL must equal it on the sf0.01 tables."""
+"""Each query that has a DuckDB statement must equal it on the sf0.01 tables."""
 
 import duckdb
 import pytest
 
 from riskmon.plans import jobs
-from riskmon.plans.reference_sql import BY_QUERY
+from riskmon.plans.duckdb_sql import BY_QUERY
 from tests.compare import assert_frames_match
 
 TABLES = ["loan_applications", "batch_files", "score_log", "baseline_snapshot", "backtest_years", "alert_rules", "psi_bin_edges"]
@@ -32,7 +32,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_query_matches_reference_sql(spark, data_root, duck, name):
+def test_query_matches_duckdb_sql(spark, data_root, duck, name):
     got = getattr(jobs, f"{name}_job")(spark, f"{data_root}/sf0.01").toPandas()
     want = duck.sql(BY_QUERY[name]).df()
     assert_frames_match(got, want, KEYS.get(name, ["app_id"]))
