@@ -53,7 +53,9 @@ def group_quantiles(dist: DataFrame, by: list[str], n_bins: int, n_buckets: int
     ).select(*by, "k", "_frac", "t.side", "t.idx")
     cond = [F.col(f"s.{c}") == F.col(f"c.{c}") for c in by]
     cond += [F.col("c._before") <= F.col("s.idx"), F.col("s.idx") < F.col("c.cum_n")]
-    picked = steps.alias("s").join(cum.alias("c"), cond, "inner").select(
+    # The target ranks (groups x 2(n_bins+1) rows) are broadcast, so a group's
+    # distinct scores are never shuffled to one task for this range join.
+    picked = F.broadcast(steps.alias("s")).join(cum.alias("c"), cond, "inner").select(
         *[F.col(f"s.{c}").alias(c) for c in by], "s.k", "s._frac", "s.side", F.col("c.score").alias("v")
     )
     pairs = picked.groupBy(*by, "k", "_frac").agg(
@@ -83,7 +85,7 @@ def reliability_table(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col(label).cast("bigint")).alias("pos"),
     )
-    edges = group_quantiles(dist.select(*by, "score", "n"), by, n_bins, n_buckets)
+    edges = F.broadcast(group_quantiles(dist.select(*by, "score", "n"), by, n_bins, n_buckets))
     binned = join_groups(dist, edges, by).withColumn("bin", right_closed_bin(F.col("score"), F.col("edges"), n_bins))
     agg = binned.groupBy(*by, "bin").agg(
         F.sum("n").alias("n"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import normalise_category, stability_status
-from riskmon.session import checkpointed
+from riskmon.session import broadcast_if_small, checkpointed
 
 NUMERIC_FEATURES = [
     "funded_amnt",
@@ -146,7 +146,10 @@ def _numeric_counts(values: DataFrame, by: list[str], edges: DataFrame, max_bins
 
 
 def _categorical_counts(labels: DataFrame, by: list[str], categories: DataFrame) -> DataFrame:
-    binned = labels.join(categories.select("feature", "label", "bin"), ["feature", "label"], "left")
+    # One category can hold a large share of all rows, so the lookup is broadcast
+    # (after a size check) rather than shuffled on the category.
+    lookup = broadcast_if_small(categories.select("feature", "label", "bin"))
+    binned = labels.join(lookup, ["feature", "label"], "left")
     return binned.groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias("n"), F.count("label").alias("n_values"))
 
 

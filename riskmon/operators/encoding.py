@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import snake_text
-from riskmon.session import checkpointed
+from riskmon.session import broadcast_if_small, checkpointed
 
 WINSORIZED_FEATURES = ["funded_amnt", "annual_inc", "dti", "int_rate"]
 WOE_FEATURES = ["home_ownership", "purpose"]
@@ -88,6 +88,7 @@ def woe_fit(df: DataFrame, features: list[str] | None = None, label: str = "is_d
 def woe_apply(df: DataFrame, woe: DataFrame, features: list[str] | None = None, clean_text: bool = True) -> DataFrame:
     """Adds ``<feature>_woe``: the fitted WoE of the row's (cleaned) category, 0 when unseen or NULL."""
     feats = WOE_FEATURES if features is None else features
+    woe = broadcast_if_small(woe)
     out = df
     for f in feats:
         table = woe.filter(F.col("feature") == f).select(F.col("category").alias(f"_{f}_cat"), F.col("woe").alias(f"_{f}_woe"))

@@ -51,32 +51,49 @@ def table_path(history_dir: str, name: str) -> str:
     return f"{history_dir.rstrip('/')}/{name}"
 
 
-def replace_months(df: DataFrame, path: str, months: list[str]) -> None:
-    """Make ``path`` hold exactly ``df``'s rows for each of ``months``; other months untouched."""
+def _writer(df: DataFrame, fmt: str):
+    writer = df.write.mode("overwrite").format(fmt)
+    return writer.option("header", True) if fmt == "csv" else writer
+
+
+def replace_months(df: DataFrame, path: str, months: list[str], fmt: str = "parquet") -> None:
+    """Make ``path`` hold exactly ``df``'s rows for each of ``months``; other months untouched.
+
+    ``fmt`` is ``parquet`` (default) or ``csv`` (with a header row).
+    """
     df = df.filter(F.col("month").isin(months))
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    _writer(df, fmt).option("partitionOverwriteMode", "dynamic").partitionBy("month").save(path)
     present = {r["month"] for r in df.select("month").distinct().collect()}
     empty = df.sparkSession.createDataFrame([], df.drop("month").schema)
     for month in sorted(set(months) - present):
-        empty.write.mode("overwrite").parquet(f"{path}/month={month}")
+        _writer(empty, fmt).save(f"{path}/month={month}")
 
 
-def write_results(tables: dict[str, DataFrame], history_dir: str, months: list[str]) -> None:
+def write_results(tables: dict[str, DataFrame], history_dir: str, months: list[str], fmt: str = "parquet") -> None:
     """Store the seven result tables for ``months``, alert summary last."""
     for name in RESULT_TABLES:
-        replace_months(conform(tables[name], name), table_path(history_dir, name), months)
+        replace_months(conform(tables[name], name), table_path(history_dir, name), months, fmt)
+
 
+def read_table(spark: SparkSession, history_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A stored result table with its declared schema; empty when never written.
 
-def read_table(spark: SparkSession, history_dir: str, name: str) -> DataFrame:
-    """A stored result table with its declared schema; empty when never written."""
+    CSV tables are read as text by header name and cast, so column order in the
+    files never matters.
+    """
     schema = table_schema(name)
+    path = table_path(history_dir, name)
     try:
-        df = spark.read.schema(schema).parquet(table_path(history_dir, name))
+        if fmt == "csv":
+            raw = (
+                spark.read.option("header", True)
+                .option("inferSchema", False)
+                .option("recursiveFileLookup", False)
+                .option("basePath", path)
+                .csv(path)
+            )
+            return raw.select(*[F.col(f.name).cast("string").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path now, so a missing table is caught here
         return df.select(*schema.fieldNames())
     except AnalysisException:

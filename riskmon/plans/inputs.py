@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import clip_score
 from riskmon.operators import drift, features, scoring
 from riskmon.sources import batches
-from riskmon.session import new_run_dir, written
+from riskmon.session import checkpointed, new_run_dir, written
 from riskmon.sources.tables import LoanTables
 
 BY_MONTH = ["month"]
@@ -63,7 +63,8 @@ class MonitorInputs:
 
     @cached_property
     def file_checks(self) -> DataFrame:
-        return batches.file_checks(self.tables.loans, self.files)
+        """Per-file validation (one row per file), checkpointed once per run."""
+        return checkpointed(batches.file_checks(self.tables.loans, self.files))
 
     @cached_property
     def deduplicated(self) -> DataFrame:

@@ -70,3 +70,21 @@ def written(df, path: str, partition_by: list[str] | None = None):
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# Lookup tables up to this many rows are broadcast to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS):
+    """Broadcast a lookup table after checking its row count; larger tables join normally.
+
+    Meant for checkpointed or written tables (cheap to count), whose size Spark
+    cannot estimate before running them. Above the limit the join is planned by
+    Spark, with adaptive skew-join splitting on.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

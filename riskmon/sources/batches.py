@@ -7,8 +7,8 @@ of its rows. Re-delivered files supersede earlier ones: each application keeps
 the row of its latest-arriving accepted file.
 
 The file table is small (one row per file) while applications are large; the
-per-file aggregate is joined back to the applications, and adaptive execution
-turns that join into a broadcast once it has measured the aggregate's size.
+per-file aggregate is joined back to the applications as a broadcast, after a
+check of its row count, so rows are never shuffled by file.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskmon.session import broadcast_if_small
 from riskmon.sources.tables import REQUIRED_FEATURES
 
 APPLICATION_COLUMNS = [
@@ -80,7 +81,7 @@ def quarantined_rows(loans: DataFrame, checks: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("required features missing: "), F.array_join("missing_columns", ", ")))
         .alias("reason"),
     )
-    return loans.join(rejected, "file_id", "inner")
+    return loans.join(broadcast_if_small(rejected), "file_id", "inner")
 
 
 def accepted_files(checks: DataFrame) -> DataFrame:
@@ -96,7 +97,9 @@ def current_applications(loans: DataFrame, files: DataFrame, checks: DataFrame |
     """
     if checks is None:
         checks = file_checks(loans, files)
-    rows = loans.join(accepted_files(checks), "file_id", "inner")
+    # One row per delivered file: broadcast it (after a size check) so that
+    # application rows are never shuffled by file, however large one file is.
+    rows = loans.join(broadcast_if_small(accepted_files(checks)), "file_id", "inner")
     payload = [c for c in APPLICATION_COLUMNS if c != "app_id"]
     latest = rows.groupBy("app_id").agg(
         F.max_by(F.struct(*payload), F.struct("arrived_at", "file_id")).alias("r")
@@ -107,6 +110,6 @@ def current_applications(loans: DataFrame, files: DataFrame, checks: DataFrame |
 def read_periods(loans: DataFrame, files: DataFrame) -> DataFrame:
     """Every application row of every file that has a month; nothing deduplicated."""
     months = files.select("file_id", month_of_file().alias("month")).filter(F.col("month").isNotNull())
-    return loans.join(months, "file_id", "inner").select(
+    return loans.join(broadcast_if_small(months), "file_id", "inner").select(
         "app_id", "file_id", "month", *REQUIRED_FEATURES, "is_default"
     )
