@@ -122,10 +122,14 @@ class MonitorInputs:
 
     @cached_property
     def baseline_scores(self) -> DataFrame:
-        """Clipped current scores of the baseline rows, as column ``score``."""
+        """Clipped current scores of the baseline rows, as column ``score``.
+
+        The baseline does not grow with the production data, so its scores are
+        checkpointed once and read by every score-drift measure.
+        """
         base = self.baseline.select(F.col("row_id").alias("app_id"))
         joined = base.join(self.scores, "app_id", "inner").filter(F.col("pd_score").isNotNull())
-        return joined.select(clip_score("pd_score").alias("score"))
+        return checkpointed(joined.select(clip_score("pd_score").alias("score")))
 
     @cached_property
     def production_scores(self) -> DataFrame:
