@@ -109,8 +109,12 @@ class MonitorInputs:
 
     @cached_property
     def baseline_features(self) -> DataFrame:
-        """Baseline with derived features; rate residuals against the whole baseline."""
-        return features.drift_features(self.baseline, [])
+        """Baseline with derived features; rate residuals against the whole baseline.
+
+        Read three times while fitting the drift profile, and bounded by the
+        baseline's size, so it is checkpointed once.
+        """
+        return checkpointed(features.drift_features(self.baseline, []))
 
     def production_features(self, by: list[str] | None = None) -> DataFrame:
         """Current rows with derived features; rate residuals within each month."""
