@@ -206,10 +206,14 @@ def psi_timeseries_job(spark, root):
 
 
 def partner_drift_monitor_job(spark, root):
-    """Feature PSI per (partner, month) against the whole baseline."""
+    """Feature PSI per (partner, month) against the whole baseline.
+
+    Derived features are taken within each (partner, month) group, so a
+    partner's rows give the same result whether run with the others or alone.
+    """
     inp = _inputs(spark, root)
     by = ["partner_id", "month"]
-    psi = drift.psi_table(inp.production_features(M), by, inp.profile)
+    psi = drift.psi_table(inp.production_features(by), by, inp.profile)
     return psi.select(*by, "feature", "psi", stability_status("psi").alias("status"))
 
 
