@@ -6,8 +6,9 @@ Per micro-batch:
 
 1. the arrival records are landed under their batch id, so a replayed batch
    overwrites its own landing instead of adding to it;
-2. the months of the newly accepted files are recomputed from every file landed
-   so far (a late or re-delivered file therefore revises its month);
+2. the months of the newly accepted files, and any month an application left
+   because a new file re-delivered it, are recomputed from every file landed so
+   far (a late or re-delivered file therefore revises its month);
 3. those months are upserted into the seven history tables;
 4. application rows of rejected or monthless files are quarantined.
 
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskmon.plans import history
 from riskmon.plans.inputs import MonitorInputs
 from riskmon.plans.monitor import monitor
-from riskmon.session import checkpointed
+from riskmon.session import broadcast_if_small, checkpointed
 from riskmon.sources import batches
 from riskmon.sources.tables import struct_type, typed, SCHEMAS
 
@@ -37,6 +38,21 @@ def landed_files(spark: SparkSession, state_dir: str) -> DataFrame:
     return rows.dropDuplicates(["file_id"])
 
 
+def touched_months(loans: DataFrame, checks: DataFrame, new_checks: DataFrame) -> DataFrame:
+    """Months to recompute: those of newly accepted files, and the months of earlier
+    accepted files holding an application that a new file re-delivers (it may have
+    moved to another month, which then loses it)."""
+    new_accepted = new_checks.filter(F.col("accepted")).select("file_id", "month")
+    earlier = checks.filter(F.col("accepted")).join(new_accepted.select("file_id"), "file_id", "left_anti")
+    new_apps = loans.join(broadcast_if_small(new_accepted.select("file_id")), "file_id", "inner").select("app_id")
+    moved_from = (
+        loans.join(broadcast_if_small(earlier.select("file_id", "month")), "file_id", "inner")
+        .join(new_apps, "app_id", "left_semi")
+        .select("month")
+    )
+    return new_accepted.select("month").unionByName(moved_from).distinct()
+
+
 def process_arrivals(spark: SparkSession, arrivals: DataFrame, batch_id: int, data_root: str, history_dir: str, state_dir: str) -> list[str]:
     """Land one micro-batch of arrivals and refresh the months it touches; returns those months."""
     arrivals = typed(arrivals, SCHEMAS["batch_files"])
@@ -50,9 +66,7 @@ def process_arrivals(spark: SparkSession, arrivals: DataFrame, batch_id: int, da
     batches.quarantined_rows(probe.tables.loans, rejected).write.mode("overwrite").parquet(
         f"{state_dir}/quarantine/batch_id={batch_id}"
     )
-    touched = sorted(
-        r["month"] for r in new_checks.filter(F.col("accepted")).select("month").distinct().collect()
-    )
+    touched = sorted(r["month"] for r in touched_months(probe.tables.loans, checks, new_checks).collect())
     if not touched:
         return []
     inputs = MonitorInputs(
