@@ -254,11 +254,130 @@ FROM norm n JOIN btot b ON b.feature = n.feature JOIN unseen u ON u.month = n.mo
 GROUP BY n.month, n.feature
 """
 
+
+READ_PERIODS = CURRENT_ROWS + """
+SELECT l.app_id, l.file_id, f.month, l.funded_amnt, l.annual_inc, l.dti, l.int_rate, l.emp_length, l.term,
+  l.sub_grade_num, l.home_ownership, l.purpose, l.is_default
+FROM la l JOIN files f ON f.file_id = l.file_id WHERE f.month IS NOT NULL
+"""
+
+READ_SNAPSHOT = """
+SELECT row_id,
+  CASE WHEN lower(CAST(funded_amnt AS VARCHAR)) LIKE '%nan' THEN NULL ELSE funded_amnt END AS funded_amnt,
+  CASE WHEN lower(CAST(annual_inc AS VARCHAR)) LIKE '%nan' THEN NULL ELSE annual_inc END AS annual_inc,
+  CASE WHEN lower(CAST(dti AS VARCHAR)) LIKE '%nan' THEN NULL ELSE dti END AS dti,
+  CASE WHEN lower(CAST(int_rate AS VARCHAR)) LIKE '%nan' THEN NULL ELSE int_rate END AS int_rate,
+  emp_length, term, sub_grade_num, home_ownership, purpose
+FROM baseline_snapshot
+"""
+
+INGEST_BATCH = CURRENT_ROWS + """
+, stats AS (
+  SELECT f.file_id, f.month, count(l.file_id) AS n_rows, b.declared_rows,
+    list_filter([
+      CASE WHEN count(l.funded_amnt) = 0 THEN 'funded_amnt' END,
+      CASE WHEN count(l.annual_inc) = 0 THEN 'annual_inc' END,
+      CASE WHEN count(l.dti) = 0 THEN 'dti' END,
+      CASE WHEN count(l.int_rate) = 0 THEN 'int_rate' END,
+      CASE WHEN count(l.emp_length) = 0 THEN 'emp_length' END,
+      CASE WHEN count(l.term) = 0 THEN 'term' END,
+      CASE WHEN count(l.sub_grade_num) = 0 THEN 'sub_grade_num' END,
+      CASE WHEN count(l.home_ownership) = 0 THEN 'home_ownership' END,
+      CASE WHEN count(l.purpose) = 0 THEN 'purpose' END], lambda x: x IS NOT NULL) AS missing_columns,
+    count(l.is_default) > 0 AS has_labels
+  FROM files f JOIN batch_files b ON b.file_id = f.file_id LEFT JOIN la l ON l.file_id = f.file_id
+  GROUP BY f.file_id, f.month, b.declared_rows
+)
+SELECT file_id, month, n_rows, declared_rows, CAST(9 - len(missing_columns) AS INTEGER) AS n_columns, missing_columns,
+  has_labels, month IS NOT NULL AND len(missing_columns) = 0 AS accepted
+FROM stats
+"""
+
+INSTALLMENT = CURRENT_ROWS + """
+SELECT app_id, month,
+  round(CASE WHEN int_rate = 0 THEN funded_amnt / term
+             ELSE funded_amnt * (int_rate / 1200) / (1 - pow(1 + int_rate / 1200, -term)) END, 2) AS installment
+FROM cur
+"""
+
+AFFORDABILITY_FEATURES = CURRENT_ROWS + """
+, i AS (
+  SELECT *, round(CASE WHEN int_rate = 0 THEN funded_amnt / term
+               ELSE funded_amnt * (int_rate / 1200) / (1 - pow(1 + int_rate / 1200, -term)) END, 2) AS installment
+  FROM cur
+)
+SELECT app_id, month, funded_amnt / (annual_inc + 1) AS loan_to_income,
+  12 * installment / (annual_inc + 1) AS payment_burden, ln(1 + annual_inc) AS log_annual_inc
+FROM i
+"""
+
+SCORE_SHIFT = CURRENT_ROWS + """
+, base AS (
+  SELECT LEAST(GREATEST(c.pd_score, 1e-7), 1 - 1e-7) AS s
+  FROM baseline_snapshot b JOIN champ c ON c.app_id = b.row_id WHERE c.pd_score IS NOT NULL
+),
+prod AS (SELECT month, LEAST(GREATEST(pd, 1e-7), 1 - 1e-7) AS s FROM econ WHERE pd IS NOT NULL),
+b AS (SELECT avg(s) AS mb, avg(CASE WHEN s > 0.30 THEN 1.0 ELSE 0.0 END) AS hb FROM base)
+SELECT p.month, max(b.mb) AS mean_pd_baseline, avg(p.s) AS mean_pd_production, avg(p.s) - max(b.mb) AS mean_pd_shift,
+  max(b.hb) AS high_risk_share_base, avg(CASE WHEN p.s > 0.30 THEN 1.0 ELSE 0.0 END) AS high_risk_share_prod
+FROM prod p CROSS JOIN b GROUP BY p.month
+"""
+
+PERFORMANCE_COUNTS = CURRENT_ROWS + """
+SELECT month, count(*) AS n_samples, sum(is_default) AS n_defaults, sum(is_default) / count(*) AS default_rate,
+  CASE WHEN sum(is_default) = 0 OR sum(is_default) = count(*) THEN 0.25
+       ELSE avg((pd - is_default) * (pd - is_default)) END AS brier,
+  sum(is_default) = 0 OR sum(is_default) = count(*) AS single_class
+FROM labelled GROUP BY month
+"""
+
+_PERFORMANCE_JOINED = (
+    "SELECT c.month, c.n_samples, c.n_defaults, c.default_rate, a.auc, k.ks, c.brier, p.pr_auc, c.single_class FROM ("
+    + PERFORMANCE_COUNTS
+    + ") c JOIN ("
+    + ROC_AUC
+    + ") a ON a.month = c.month JOIN ("
+    + KS_SEPARATION
+    + ") k ON k.month = c.month JOIN ("
+    + AVERAGE_PRECISION
+    + ") p ON p.month = c.month"
+)
+
+_STATUSES = """
+  CASE WHEN single_class THEN 'action' WHEN auc >= 0.75 THEN 'good' WHEN auc >= 0.70 THEN 'watch' ELSE 'action' END AS auc_status,
+  CASE WHEN single_class THEN 'action' WHEN ks >= 0.40 THEN 'good' WHEN ks >= 0.30 THEN 'watch' ELSE 'action' END AS ks_status,
+  CASE WHEN single_class THEN 'action' WHEN brier <= 0.16 THEN 'good' WHEN brier <= 0.22 THEN 'watch' ELSE 'action' END AS brier_status
+"""
+
+PERFORMANCE_REPORT = (
+    "WITH j AS (" + _PERFORMANCE_JOINED + "), s AS (SELECT *, " + _STATUSES + " FROM j) "
+    "SELECT month, n_samples, n_defaults, default_rate, auc, ks, brier, pr_auc, auc_status, ks_status, brier_status, "
+    "CASE WHEN 'action' IN (auc_status, ks_status, brier_status) THEN 'action' "
+    "WHEN 'watch' IN (auc_status, ks_status, brier_status) THEN 'watch' ELSE 'good' END AS overall FROM s"
+)
+
+PERFORMANCE_STATUS = (
+    "WITH j AS (" + _PERFORMANCE_JOINED + "), s AS (SELECT *, " + _STATUSES + " FROM j) "
+    "SELECT month, auc_status, ks_status, brier_status, "
+    "CASE WHEN 'action' IN (auc_status, ks_status, brier_status) THEN 'action' "
+    "WHEN 'watch' IN (auc_status, ks_status, brier_status) THEN 'watch' ELSE 'good' END AS overall, "
+    "auc < 0.70 OR ks < 0.30 AS needs_retraining FROM s"
+)
+
 BACKTEST_MEANS = """
 SELECT round(avg(approval_rate), 4) AS bt_mean_approval_rate, round(avg(obs_default_rate), 4) AS bt_mean_default_rate,
   round(avg(pred_ep_ratio), 4) AS bt_mean_ep_ratio FROM backtest_years
 """
 
+BACKTEST_COMPARISON = (
+    "SELECT pm.month, pm.approval_rate, pm.observed_default_rate, pm.mean_ep_ratio, bt.bt_mean_approval_rate, "
+    "bt.bt_mean_default_rate, bt.bt_mean_ep_ratio FROM ("
+    + PORTFOLIO_METRICS
+    + ") pm CROSS JOIN ("
+    + BACKTEST_MEANS
+    + ") bt"
+)
+
 BY_QUERY = {
     "current_applications": CURRENT_APPLICATIONS,
     "expected_loss": EXPECTED_LOSS,
@@ -281,4 +400,13 @@ BY_QUERY = {
     "average_precision": AVERAGE_PRECISION,
     "snapshot_profile": SNAPSHOT_PROFILE,
     "psi_categorical": PSI_CATEGORICAL,
+    "read_periods": READ_PERIODS,
+    "read_snapshot": READ_SNAPSHOT,
+    "ingest_batch": INGEST_BATCH,
+    "installment": INSTALLMENT,
+    "affordability_features": AFFORDABILITY_FEATURES,
+    "score_shift": SCORE_SHIFT,
+    "backtest_comparison": BACKTEST_COMPARISON,
+    "performance_report": PERFORMANCE_REPORT,
+    "performance_status": PERFORMANCE_STATUS,
 }

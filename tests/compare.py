@@ -34,4 +34,8 @@ def assert_frames_match(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, key: lis
             elif isinstance(x, float) or isinstance(y, float):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), f"{c} row {i}: {x!r} vs {y!r}"
             else:
+                if hasattr(x, "tolist"):
+                    x = x.tolist()
+                if hasattr(y, "tolist"):
+                    y = y.tolist()
                 assert x == y, f"{c} row {i}: {x!r} vs {y!r}"

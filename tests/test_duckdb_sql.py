@@ -19,6 +19,13 @@ KEYS = {
     "average_precision": ["month"],
     "snapshot_profile": ["feature"],
     "psi_categorical": ["month", "feature"],
+    "read_periods": ["app_id", "file_id", "funded_amnt", "is_default"],
+    "read_snapshot": ["row_id"],
+    "ingest_batch": ["file_id"],
+    "score_shift": ["month"],
+    "backtest_comparison": ["month"],
+    "performance_report": ["month"],
+    "performance_status": ["month"],
 }
 
 
