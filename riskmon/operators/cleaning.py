@@ -88,7 +88,7 @@ def grade_ordinal(df: DataFrame, column: str = "sub_grade", drop: tuple[str, ...
     if column not in df.columns:
         return df
     codes = F.array(*[F.lit(g) for g in SUB_GRADES])
-    num = F.coalesce(F.array_position(codes, F.lower(F.trim(F.col(column)))), F.lit(0)).cast("int")
+    num = F.coalesce(F.array_position(codes, F.lower(F.col(column))), F.lit(0)).cast("int")
     out = df.withColumn("sub_grade_num", num)
     return out.drop(*[c for c in drop if c in out.columns])
 

@@ -49,7 +49,10 @@ def file_checks(loans: DataFrame, files: DataFrame) -> DataFrame:
     Columns: file_id, month, n_rows, declared_rows, n_columns, missing_columns,
     has_labels, accepted, arrived_at.
     """
-    stats = loans.groupBy("file_id").agg(
+    # Only rows of the files asked about are aggregated (a stream's landed files,
+    # or the files that had arrived by some moment).
+    wanted = loans.join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
+    stats = wanted.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count(F.col(c)).alias(f"_n_{c}") for c in REQUIRED_FEATURES],
         F.count(F.col("is_default")).alias("_n_labels"),
