@@ -2,8 +2,8 @@
 
 ``int_rate_residual`` compares a loan's rate with the mean rate of its
 sub-grade within the same batch. The means come from a keyed aggregate over
-(batch, sub-grade) joined back, not from a window, so a large batch is never
-sent to a single task.
+(batch, sub-grade), broadcast back onto the rows, not from a window, so a large
+batch is never sent to a single task.
 """
 
 from __future__ import annotations
@@ -53,8 +53,10 @@ def rate_residual(df: DataFrame, by: list[str] | None = None, grade: str = "sub_
     """int_rate minus the mean non-null int_rate of the same (by..., sub-grade)."""
     by = list(by or [])
     keys = [*by, grade]
-    means = df.groupBy(*keys).agg(F.avg("int_rate").alias("_grade_rate"))
-    joined = df.join(means, keys, "left") if keys else df.crossJoin(means)
+    # At most (groups x 35 sub-grades) rows: broadcast, so the loan rows are never
+    # shuffled by a (month, grade) key that one popular grade would dominate.
+    means = F.broadcast(df.groupBy(*keys).agg(F.avg("int_rate").alias("_grade_rate")))
+    joined = df.join(means, keys, "left")
     return joined.withColumn("int_rate_residual", col("int_rate") - F.col("_grade_rate")).drop("_grade_rate")
 
 

@@ -131,8 +131,8 @@ class MonitorInputs:
         The baseline does not grow with the production data, so its scores are
         checkpointed once and read by every score-drift measure.
         """
-        base = self.baseline.select(F.col("row_id").alias("app_id"))
-        joined = base.join(self.scores, "app_id", "inner").filter(F.col("pd_score").isNotNull())
+        base = F.broadcast(self.baseline.select(F.col("row_id").alias("app_id")))
+        joined = self.scores.join(base, "app_id", "inner").filter(F.col("pd_score").isNotNull())
         return checkpointed(joined.select(clip_score("pd_score").alias("score")))
 
     @cached_property
