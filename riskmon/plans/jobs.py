@@ -12,14 +12,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskmon.functions import economics as econ
-from riskmon.functions.columns import clip, stability_status
-from riskmon.operators import alerts, calibration, drift, features, performance, portfolio, score_drift, scoring
+from riskmon.functions.columns import stability_status
+from riskmon.operators import (
+    alerts,
+    calibration,
+    cleaning,
+    dashboard,
+    drift,
+    encoding,
+    features,
+    performance,
+    portfolio,
+    score_drift,
+    scoring,
+)
 from riskmon.plans import history
 from riskmon.plans.inputs import BY_MONTH, MonitorInputs
 from riskmon.plans.monitor import MonitorResults, monitor
-from riskmon.session import checkpointed, new_run_dir
+from riskmon.plans.training import prepare_training_table
+from riskmon.session import checkpointed, new_run_dir, written
 from riskmon.sources import batches
-from riskmon.sources.tables import LoanTables, REQUIRED_FEATURES
+from riskmon.sources.tables import LoanTables
 
 M = BY_MONTH
 
@@ -33,8 +46,6 @@ def _inputs(spark: SparkSession, root: str, **kw) -> MonitorInputs:
 
 def current_applications_job(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated current applications, written partitioned by month and read back."""
-    from riskmon.session import written
-
     cur = _inputs(spark, root, materialize=False).current
     return written(cur, new_run_dir(spark, "current_applications"), ["month"])
 
@@ -72,8 +83,6 @@ def _with_score(spark, root) -> DataFrame:
 
 def score_and_approve_job(spark: SparkSession, root: str) -> DataFrame:
     """Scores every current application once and writes the scored table by month."""
-    from riskmon.session import written
-
     cols = ["app_id", "month", "partner_id", "is_default", "pd", "lgd", "ead", "el", "ep", "ep_ratio", "approved"]
     scored = _inputs(spark, root, materialize=False).scored.select(*cols)
     return written(scored, new_run_dir(spark, "scored"), ["month"])
@@ -465,34 +474,24 @@ def upsert_period_job(spark: SparkSession, root: str, month: str = "2018-06", as
 
 
 def latest_kpi_deltas_job(spark, root):
-    from riskmon.operators import dashboard
-
     return dashboard.latest_kpi_deltas(performance.performance_report(_labelled(spark, root), M))
 
 
 def latest_portfolio_job(spark, root):
-    from riskmon.operators import dashboard
-
     return dashboard.latest_portfolio(portfolio.portfolio_metrics(_scored(spark, root), M))
 
 
 def metric_trends_job(spark, root):
-    from riskmon.operators import dashboard
-
     res = _monitor(spark, root)
     return dashboard.metric_trends(res.performance, res.calibration, res.portfolio, res.prediction_drift, res.psi_report)
 
 
 def active_alerts_job(spark, root):
-    from riskmon.operators import dashboard
-
     res = _monitor(spark, root)
     return dashboard.active_alerts(res.alert_summary, res.alert_log)
 
 
 def ingested_periods_job(spark, root, cutoff: str = "2019-01-01 00:00:00"):
-    from riskmon.operators import dashboard
-
     t = LoanTables(spark, root)
     return dashboard.ingested_periods(batches.file_checks(t.loans, t.files), cutoff)
 
@@ -506,89 +505,63 @@ def _raw(spark, root) -> DataFrame:
 
 def clean_column_names_job(spark, root):
     """(position, original, cleaned) for each raw column; fails on a collision."""
-    from riskmon.operators import cleaning
-
     rows = cleaning.column_name_map(_raw(spark, root).columns)
     return spark.createDataFrame(rows, "position int, original string, cleaned string")
 
 
 def clean_categories_job(spark, root):
-    from riskmon.operators import cleaning
-
     df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)))
     return df.select("id", *cleaning.TEXT_COLUMNS)
 
 
 def employment_years_job(spark, root):
-    from riskmon.operators import cleaning
-
     df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["emp_length"])
     return cleaning.employment_years(df).select("id", "emp_length")
 
 
 def term_months_job(spark, root):
-    from riskmon.operators import cleaning
-
     df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["term"])
     return cleaning.term_months(df).select("id", "term")
 
 
 def default_label_job(spark, root):
-    from riskmon.operators import cleaning
-
     df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["loan_status"])
     return cleaning.default_label(df).select("id", "loan_status", "is_default")
 
 
 def grade_ordinal_job(spark, root):
-    from riskmon.operators import cleaning
-
     return cleaning.grade_ordinal(cleaning.clean_column_names(_raw(spark, root))).select("id", "sub_grade_num")
 
 
 def issue_date_parts_job(spark, root):
-    from riskmon.operators import cleaning
-
     df = cleaning.clean_categories(cleaning.clean_column_names(_raw(spark, root)), ["issue_d"])
     return cleaning.issue_date_parts(df).select("id", "issue_d", "issue_d_year", "issue_d_quarter")
 
 
 def drop_features_job(spark, root, columns=("description", "grade", "installment", "no_such_column")):
-    from riskmon.operators import cleaning
-
     return cleaning.drop_features(_raw(spark, root), list(columns))
 
 
 def _training(spark, root) -> DataFrame:
-    from riskmon.plans.training import prepare_training_table
-
     return prepare_training_table(_raw(spark, root))
 
 
 def prepare_training_table_job(spark, root):
     """The training table, written to a fresh folder and read back."""
-    from riskmon.session import written
-
     return written(_training(spark, root), f"{new_run_dir(spark, 'training')}/table")
 
 
 def woe_fit_job(spark, root):
-    from riskmon.operators import encoding
-
     return encoding.woe_fit(_training(spark, root))
 
 
 def woe_apply_job(spark, root):
-    from riskmon.operators import encoding
-
     woe = encoding.woe_fit(_training(spark, root))
     out = encoding.woe_apply(_inputs(spark, root).current, woe)
     return out.select("app_id", "month", "home_ownership_woe", "purpose_woe")
 
 
 def winsorize_job(spark, root):
-    from riskmon.operators import encoding
-
     inp = _inputs(spark, root)
     bounds = encoding.fit_winsor_bounds(inp.baseline)
     return encoding.winsorize(inp.current, bounds).select("app_id", "month", *encoding.WINSORIZED_FEATURES)
@@ -596,8 +569,6 @@ def winsorize_job(spark, root):
 
 def model_input_frame(spark, root) -> DataFrame:
     """Current rows with derived features, winsorised amounts and WoE columns, plus ``features``."""
-    from riskmon.operators import encoding
-
     inp = _inputs(spark, root)
     rows = inp.production_features(M)
     rows = encoding.winsorize(rows, encoding.fit_winsor_bounds(inp.baseline))
@@ -611,8 +582,6 @@ def model_input_job(spark, root):
 
 def psi_matrix_job(spark, root):
     """Feature x month matrix of stored (rounded) PSI values, one column per month."""
-    from riskmon.operators import dashboard
-
     rep = _psi_report(spark, root)
     series = rep.select("month", "feature", F.round("psi", 4).alias("psi"))
     return dashboard.psi_matrix(series)

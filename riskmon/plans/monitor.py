@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import stability_status
 from riskmon.operators import alerts, calibration, drift, performance, portfolio, score_drift
 from riskmon.plans.inputs import MonitorInputs
-from riskmon.session import checkpointed
 
 MONTH = ["month"]
 

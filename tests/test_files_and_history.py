@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskmon.plans import history
 from riskmon.sources.files import read_period_csvs, read_snapshot_csv
