@@ -6,17 +6,30 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC timestamps, adaptive execution (runtime
-# coalescing, skew-join splitting and size-checked broadcast conversion).
+# Settings the jobs are designed for: UTC timestamps, adaptive execution
+# (runtime coalescing, skew-join splitting and size-checked broadcast
+# conversion), and partition sizes that keep every task's input and shuffle
+# block well inside executor memory. ``configure`` applies them on request.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def cluster_shuffle_partitions(input_bytes: int, target_bytes: int = 256 * 1024**2) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions at run time, so it is safe to
+    start from about one partition per ``target_bytes`` of input.
+    """
+    return max(1, -(-input_bytes // target_bytes))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
     for key, value in SESSION_DEFAULTS.items():
