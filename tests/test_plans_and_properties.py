@@ -74,3 +74,30 @@ def test_auc_and_ks_survive_increasing_transform(spark):
     b = {r["month"]: (r["auc"], r["ks"]) for r in performance.performance_report(df.withColumn("pd", F.col("pd") * F.col("pd") * 0.5), ["month"]).collect()}
     for m in a:
         assert a[m] == pytest.approx(b[m], abs=1e-12)
+
+
+def test_drift_plan_does_not_grow_with_features(spark):
+    rows = [(f"2018-0{1 + i % 3}", float(i % 7), float(i % 5), float(i % 11), float(i % 13), float(i % 3), float(i % 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "month string, a double, b double, c double, d double, e double, f double")
+
+    def shape(feats):
+        profile = drift.fit_profile(df, feats, [], n_bins=4)
+        plan = drift.psi_table(df, ["month"], profile)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("LogicalRDD"), plan.count("Aggregate"), plan.count("Join"), plan.count("Expand")
+
+    assert shape(["a", "b"]) == shape(["a", "b", "c", "d", "e", "f"])
+
+
+def test_no_cartesian_products_in_report_plans(spark):
+    df = loans(spark, 4)
+    base = df.select(F.col("pd").alias("score"))
+    prod = df.select("month", F.col("pd").alias("score"))
+    profile = drift.fit_profile(df.select("x", "cat"), ["x"], ["cat"])
+    for result in [
+        performance.performance_report(df, ["month"]),
+        calibration.calibration_report(df, ["month"]),
+        score_drift.score_drift_report(prod, base, ["month"]),
+        drift.psi_table(df, ["month"], profile),
+    ]:
+        plan = executed_plan(result)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
