@@ -51,15 +51,6 @@ def clip_score(c: str | Column, eps: float = SCORE_EPS) -> Column:
     return clip(c, eps, 1.0 - eps)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    return F.try_divide(num, den)
-
-
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round half away from zero (Spark's ``round``)."""
-    return F.round(col(c), places)
-
-
 def stability_status(psi: str | Column) -> Column:
     """'stable' below 0.10, 'moderate' below 0.25, else 'severe'."""
     psi = col(psi)

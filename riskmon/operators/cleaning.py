@@ -16,8 +16,6 @@ from riskmon.functions.columns import snake_text
 
 # Text columns of the raw export that the category cleaner normalises.
 TEXT_COLUMNS = ["term", "emp_length", "home_ownership", "purpose", "sub_grade", "issue_d", "loan_status"]
-# Columns holding numbers as text.
-NUMERIC_TEXT_COLUMNS = ["loan_amnt", "funded_amnt", "int_rate", "installment", "annual_inc", "dti"]
 # Sub-grades a1..a5, b1..b5, ..., g1..g5 map to 1..35 in this order.
 SUB_GRADES = [f"{letter}{n}" for letter in ascii_lowercase[:7] for n in range(1, 6)]
 FINISHED_STATUS = {"fully_paid": 0, "charged_off": 1}

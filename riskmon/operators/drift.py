@@ -222,12 +222,6 @@ def fit_score_profile(base_scores: DataFrame, score_col: str = "score", n_bins:
     return fit_profile(base_scores.select(F.col(score_col).alias(score_col)), [score_col], [], n_bins)
 
 
-def profile_with_max_bins(profile: BaselineProfile, max_bins: int) -> BaselineProfile:
-    return BaselineProfile(
-        profile.edges, profile.categories, profile.expected, max_bins, profile.numeric, profile.categorical
-    )
-
-
 def production_counts(df: DataFrame, by: list[str], profile: BaselineProfile) -> DataFrame:
     """(by..., feature, bin, n, n_values) counts of production rows; bin NULL = outside bins."""
     parts = []

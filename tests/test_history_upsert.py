@@ -1,5 +1,7 @@
 """Upserting a month into a stored history is repeatable and leaves other months alone."""
 
+import json
+
 from riskmon.plans import history, jobs
 from riskmon.plans.inputs import MonitorInputs
 from riskmon.session import new_run_dir
@@ -26,3 +28,8 @@ def test_upsert_twice_equals_once(spark, data_root):
         assert others_before == others_after, name
     summary_months = [r[0] for r in twice["alert_summary"]]
     assert "2018-06" in summary_months and len(summary_months) == len(set(summary_months))
+    report = json.loads(history.read_report(spark, hist).first()["report"])
+    assert report["month"] == max(summary_months)
+    assert [a["rule_id"] for a in report["alerts"]] == [
+        r[2] for r in sorted(r for r in twice["alerts"] if r[0] == report["month"])
+    ]
