@@ -50,6 +50,21 @@ def model_scores(score_log: DataFrame, model_version: str = CHAMPION) -> DataFra
     return latest.select("app_id", "s.pd_score", "s.lgd_hat", "s.ead_ratio")
 
 
+def paired_scores(score_log: DataFrame, models: list[str]) -> DataFrame:
+    """app_id -> each model's current pd_score, side by side (column ``pd_<i>`` per model).
+
+    One aggregate keyed by app_id; a model's rows are picked by masking the
+    ordering key of the other models' rows to NULL, which ``max_by`` skips.
+    """
+    log = score_log.filter(F.col("model_version").isin(models))
+    order = F.struct("scored_at", "score_id")
+    picks = [
+        F.max_by(nan_to_null("pd_score"), F.when(F.col("model_version") == m, order)).alias(f"pd_{i}")
+        for i, m in enumerate(models)
+    ]
+    return log.groupBy("app_id").agg(*picks)
+
+
 def with_scores(apps: DataFrame, scores: DataFrame) -> DataFrame:
     """Left-join one model's current scores onto applications by app_id."""
     return apps.join(scores, "app_id", "left")

@@ -8,7 +8,7 @@ shared folder named by ``spark.checkpoint.dir``, in a fresh folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmon.functions import economics as econ
@@ -284,14 +284,20 @@ def brier_score_job(spark, root):
 
 def performance_by_model_job(spark, root):
     """Champion and challenger on the same labelled applications, per month."""
-    inp = _inputs(spark, root)
-    both = scoring.current_scores(inp.tables.scores, [scoring.CHAMPION, scoring.CHALLENGER]).filter(
-        F.col("pd_score").isNotNull()
+    inp = _inputs(spark, root, materialize=False)
+    models = [scoring.CHAMPION, scoring.CHALLENGER]
+    paired = scoring.paired_scores(inp.tables.scores, models).filter(
+        F.col("pd_0").isNotNull() & F.col("pd_1").isNotNull()
+    )
+    labelled = inp.deduplicated.filter(F.col("is_default").isNotNull()).select("app_id", "month", "is_default")
+    both = labelled.join(paired, "app_id", "inner")
+    rows = both.select(
+        "month",
+        "is_default",
+        F.inline(
+            F.array(*[F.struct(F.lit(m).alias("model_version"), F.col(f"pd_{i}").alias("pd_score")) for i, m in enumerate(models)])
+        ),
     )
-    labelled = inp.current.filter(F.col("is_default").isNotNull()).select("app_id", "month", "is_default")
-    rows = labelled.join(both.select("app_id", "model_version", "pd_score"), "app_id", "inner")
-    n_models = F.count(F.lit(1)).over(Window.partitionBy("app_id"))
-    rows = rows.withColumn("_n", n_models).filter(F.col("_n") == 2)
     by = ["model_version", "month"]
     base = performance.counts_and_brier(rows, by, "pd_score")
     ranks = performance.ranking_metrics(performance.score_curve(rows, by, "pd_score"), by)
