@@ -364,6 +364,58 @@ PERFORMANCE_STATUS = (
     "auc < 0.70 OR ks < 0.30 AS needs_retraining FROM s"
 )
 
+# PSI on the caller's edges (left-closed bins, open outer bins, both sides).
+PSI_FIXED_EDGES = CURRENT_ROWS + """
+, ed AS (SELECT DISTINCT feature, edge_no, edge FROM psi_bin_edges),
+e AS (SELECT feature, list(edge ORDER BY edge_no) AS edges, count(*) - 1 AS k FROM ed GROUP BY feature),
+b AS (
+  SELECT
+    CASE WHEN lower(CAST(funded_amnt AS VARCHAR)) LIKE '%nan' THEN NULL ELSE funded_amnt END AS funded_amnt,
+    CASE WHEN lower(CAST(annual_inc AS VARCHAR)) LIKE '%nan' THEN NULL ELSE annual_inc END AS annual_inc,
+    CASE WHEN lower(CAST(dti AS VARCHAR)) LIKE '%nan' THEN NULL ELSE dti END AS dti,
+    CASE WHEN lower(CAST(int_rate AS VARCHAR)) LIKE '%nan' THEN NULL ELSE int_rate END AS int_rate
+  FROM baseline_snapshot
+),
+bl AS (UNPIVOT b ON funded_amnt, annual_inc, dti, int_rate INTO NAME feature VALUE x),
+pl AS (UNPIVOT (SELECT month, funded_amnt, annual_inc, dti, int_rate FROM cur) ON funded_amnt, annual_inc, dti, int_rate INTO NAME feature VALUE x),
+bb AS (
+  SELECT bl.feature, 1 + len(list_filter(e.edges[2:e.k], lambda t: bl.x >= t)) AS bin
+  FROM bl JOIN e ON e.feature = bl.feature WHERE bl.x IS NOT NULL
+),
+pb AS (
+  SELECT pl.month, pl.feature, 1 + len(list_filter(e.edges[2:e.k], lambda t: pl.x >= t)) AS bin
+  FROM pl JOIN e ON e.feature = pl.feature WHERE pl.x IS NOT NULL
+),
+bc AS (SELECT feature, bin, count(*) AS n FROM bb GROUP BY ALL),
+bt AS (SELECT feature, count(*) AS n FROM bb GROUP BY ALL),
+pc AS (SELECT month, feature, bin, count(*) AS n FROM pb GROUP BY ALL),
+pt AS (SELECT month, feature, count(*) AS n FROM pb GROUP BY ALL),
+months AS (SELECT DISTINCT month FROM cur),
+grid AS (
+  SELECT m.month, e.feature, g.bin, e.k FROM months m CROSS JOIN e CROSS JOIN LATERAL (SELECT unnest(range(1, e.k + 1)) AS bin) g
+),
+cells AS (
+  SELECT g.month, g.feature, g.k,
+    greatest(coalesce(bc.n, 0) / nullif(bt.n, 0), 1e-6) AS es,
+    greatest(coalesce(pc.n, 0) / nullif(pt.n, 0), 1e-6) AS ac,
+    bt.n AS nb, pt.n AS np
+  FROM grid g
+  LEFT JOIN bc ON bc.feature = g.feature AND bc.bin = g.bin
+  LEFT JOIN bt ON bt.feature = g.feature
+  LEFT JOIN pc ON pc.month = g.month AND pc.feature = g.feature AND pc.bin = g.bin
+  LEFT JOIN pt ON pt.month = g.month AND pt.feature = g.feature
+),
+norm AS (
+  SELECT month, feature, k, nb, np,
+    ac / sum(ac) OVER (PARTITION BY month, feature) AS a, es / sum(es) OVER (PARTITION BY month, feature) AS e
+  FROM cells
+)
+SELECT month, feature,
+  CASE WHEN max(nb) IS NULL OR max(np) IS NULL THEN 0.0 ELSE sum((a - e) * ln(a / e)) END AS psi,
+  CAST(max(k) AS INTEGER) AS n_bins
+FROM norm GROUP BY month, feature
+"""
+
 BACKTEST_MEANS = """
 SELECT round(avg(approval_rate), 4) AS bt_mean_approval_rate, round(avg(obs_default_rate), 4) AS bt_mean_default_rate,
   round(avg(pred_ep_ratio), 4) AS bt_mean_ep_ratio FROM backtest_years
@@ -409,4 +461,5 @@ BY_QUERY = {
     "backtest_comparison": BACKTEST_COMPARISON,
     "performance_report": PERFORMANCE_REPORT,
     "performance_status": PERFORMANCE_STATUS,
+    "psi_fixed_edges": PSI_FIXED_EDGES,
 }

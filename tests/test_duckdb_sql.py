@@ -26,6 +26,7 @@ KEYS = {
     "backtest_comparison": ["month"],
     "performance_report": ["month"],
     "performance_status": ["month"],
+    "psi_fixed_edges": ["month", "feature"],
 }
 
 
