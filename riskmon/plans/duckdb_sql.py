@@ -416,6 +416,64 @@ SELECT month, feature,
 FROM norm GROUP BY month, feature
 """
 
+# Raw-export cleaning: lower snake case with leading '_' removed.
+_SNAKE = "regexp_replace(translate(lower({c}), ' -', '__'), '^_+', '')"
+
+RAW_CLEAN = (
+    "WITH raw AS (SELECT id, "
+    + ", ".join(
+        f"{_SNAKE.format(c=c)} AS {c}"
+        for c in ["term", "emp_length", "home_ownership", "purpose", "sub_grade", "issue_d", "loan_status"]
+    )
+    + " FROM raw_loan_records)\n"
+)
+
+CLEAN_CATEGORIES = RAW_CLEAN + "SELECT id, term, emp_length, home_ownership, purpose, sub_grade, issue_d, loan_status FROM raw"
+
+TERM_MONTHS = RAW_CLEAN + "SELECT id, CAST(nullif(regexp_extract(term, '([0-9]+)', 1), '') AS INTEGER) AS term FROM raw"
+
+DEFAULT_LABEL = RAW_CLEAN + """
+SELECT id, loan_status, CASE WHEN loan_status = 'charged_off' THEN 1 ELSE 0 END AS is_default
+FROM raw WHERE loan_status IN ('fully_paid', 'charged_off')
+"""
+
+# Sub-grade letter a..g and digit 1..5 give (letter index) * 5 + digit.
+GRADE_ORDINAL = """
+SELECT id,
+  CAST(CASE WHEN regexp_matches(lower(sub_grade), '^[a-g][1-5]$')
+       THEN (ascii(lower(sub_grade)[1]) - 97) * 5 + CAST(sub_grade[2] AS INTEGER) ELSE 0 END AS INTEGER) AS sub_grade_num
+FROM raw_loan_records
+"""
+
+ISSUE_DATE_PARTS = RAW_CLEAN + """
+, p AS (
+  SELECT id,
+    CASE WHEN regexp_matches(issue_d, '^[a-z]{3}_[0-9]{4}$')
+      THEN list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], issue_d[1:3]) END AS m,
+    CASE WHEN regexp_matches(issue_d, '^[a-z]{3}_[0-9]{4}$') THEN CAST(issue_d[5:8] AS INTEGER) END AS y
+  FROM raw
+)
+SELECT id,
+  CASE WHEN m > 0 THEN make_date(y, m, 1) END AS issue_d,
+  CASE WHEN m > 0 THEN y END AS issue_d_year,
+  CASE WHEN m > 0 THEN CAST(y AS VARCHAR) || 'Q' || CAST((m - 1) // 3 + 1 AS VARCHAR) END AS issue_d_quarter
+FROM p
+"""
+
+WOE_FIT = RAW_CLEAN + """
+, t AS (SELECT home_ownership, purpose, CASE WHEN loan_status = 'charged_off' THEN 1 ELSE 0 END AS y
+        FROM raw WHERE loan_status IN ('fully_paid', 'charged_off')),
+l AS (
+  SELECT 'home_ownership' AS feature, home_ownership AS category, y FROM t
+  UNION ALL SELECT 'purpose', purpose, y FROM t
+),
+tot AS (SELECT feature, sum(y) AS ev, count(*) - sum(y) AS ne FROM l GROUP BY feature),
+c AS (SELECT feature, category, sum(y) AS n_events, count(*) - sum(y) AS n_non_events FROM l WHERE category IS NOT NULL GROUP BY ALL)
+SELECT c.feature, c.category, c.n_events, c.n_non_events,
+  ln(((c.n_non_events + 0.5) / (tot.ne + 0.5)) / ((c.n_events + 0.5) / (tot.ev + 0.5) + 1e-6)) AS woe
+FROM c JOIN tot ON tot.feature = c.feature
+"""
+
 BACKTEST_MEANS = """
 SELECT round(avg(approval_rate), 4) AS bt_mean_approval_rate, round(avg(obs_default_rate), 4) AS bt_mean_default_rate,
   round(avg(pred_ep_ratio), 4) AS bt_mean_ep_ratio FROM backtest_years
@@ -462,4 +520,10 @@ BY_QUERY = {
     "performance_report": PERFORMANCE_REPORT,
     "performance_status": PERFORMANCE_STATUS,
     "psi_fixed_edges": PSI_FIXED_EDGES,
+    "clean_categories": CLEAN_CATEGORIES,
+    "term_months": TERM_MONTHS,
+    "default_label": DEFAULT_LABEL,
+    "grade_ordinal": GRADE_ORDINAL,
+    "issue_date_parts": ISSUE_DATE_PARTS,
+    "woe_fit": WOE_FIT,
 }

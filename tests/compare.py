@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a pandas frame."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -13,6 +14,13 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def as_date(value, other):
+    """A pandas Timestamp compared with a date becomes that date."""
+    if isinstance(value, pd.Timestamp) and isinstance(other, datetime.date) and not isinstance(other, datetime.datetime):
+        return value.date()
+    return value
+
+
 def is_null(x) -> bool:
     if isinstance(x, (list, tuple, dict)) or hasattr(x, "__len__") and not isinstance(x, str):
         return False
@@ -38,4 +46,5 @@ def assert_frames_match(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, key: lis
                     x = x.tolist()
                 if hasattr(y, "tolist"):
                     y = y.tolist()
+                x, y = as_date(x, y), as_date(y, x)
                 assert x == y, f"{c} row {i}: {x!r} vs {y!r}"

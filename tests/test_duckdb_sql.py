@@ -7,7 +7,16 @@ from riskmon.plans import jobs
 from riskmon.plans.duckdb_sql import BY_QUERY
 from tests.compare import assert_frames_match
 
-TABLES = ["loan_applications", "batch_files", "score_log", "baseline_snapshot", "backtest_years", "alert_rules", "psi_bin_edges"]
+TABLES = [
+    "loan_applications",
+    "batch_files",
+    "score_log",
+    "baseline_snapshot",
+    "backtest_years",
+    "alert_rules",
+    "psi_bin_edges",
+    "raw_loan_records",
+]
 
 KEYS = {
     "cohort_summary": ["month"],
@@ -27,6 +36,12 @@ KEYS = {
     "performance_report": ["month"],
     "performance_status": ["month"],
     "psi_fixed_edges": ["month", "feature"],
+    "clean_categories": ["id"],
+    "term_months": ["id"],
+    "default_label": ["id"],
+    "grade_ordinal": ["id"],
+    "issue_date_parts": ["id"],
+    "woe_fit": ["feature", "category"],
 }
 
 
