@@ -460,6 +460,16 @@ SELECT id,
 FROM p
 """
 
+EMPLOYMENT_YEARS = RAW_CLEAN + """
+, p AS (
+  SELECT id, CASE WHEN emp_length IN ('<_1_year', '<1_year') THEN 0
+                  ELSE CAST(nullif(regexp_extract(emp_length, '([0-9]+)', 1), '') AS INTEGER) END AS v
+  FROM raw
+),
+m AS (SELECT v FROM p WHERE v IS NOT NULL GROUP BY v ORDER BY count(*) DESC, v ASC LIMIT 1)
+SELECT id, CAST(coalesce(v, (SELECT v FROM m)) AS INTEGER) AS emp_length FROM p
+"""
+
 WOE_FIT = RAW_CLEAN + """
 , t AS (SELECT home_ownership, purpose, CASE WHEN loan_status = 'charged_off' THEN 1 ELSE 0 END AS y
         FROM raw WHERE loan_status IN ('fully_paid', 'charged_off')),
@@ -526,4 +536,5 @@ BY_QUERY = {
     "grade_ordinal": GRADE_ORDINAL,
     "issue_date_parts": ISSUE_DATE_PARTS,
     "woe_fit": WOE_FIT,
+    "employment_years": EMPLOYMENT_YEARS,
 }

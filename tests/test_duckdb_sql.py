@@ -42,6 +42,7 @@ KEYS = {
     "grade_ordinal": ["id"],
     "issue_date_parts": ["id"],
     "woe_fit": ["feature", "category"],
+    "employment_years": ["id"],
 }
 
 
