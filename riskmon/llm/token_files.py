@@ -15,9 +15,12 @@ A reader looks up the seek table and decompresses only the frames it wants.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +40,17 @@ CACHED_PIECES = 600_000
 LONGEST_CACHED = 64
 
 
+# Latin letters, perhaps with a full stop or comma after them.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+
+
 class PieceEncoder:
     """Encodes whole texts, keeping the ids of space-separated pieces it has seen.
 
     Right for tokenizers that never join characters across a space or newline,
-    which holds for those that drop white space.
+    which holds for those that drop white space. Whether a tokenizer also ignores
+    case, cuts words from punctuation and hands plain words to its model as they
+    are is tried once; if so, the forms of a word are encoded only once.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -50,30 +59,60 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
+        probes = [*string.ascii_lowercase, "thering", "quickly", "zqxjkv"]
+        self.folds = all(ids(x.upper() + end) == ids(x) + ids(end) for x in [*probes, "éàü"] for end in ".,")
+        self.direct = all(ids(x) == self._model_ids(x) for x in probes)
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [x.id for x in self.tokenizer.model.tokenize(word)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add the ids of new pieces to those known."""
+        known, split, whole = self.known, [], set()
+        for piece in pieces:
+            if self.folds and (m := PLAIN.fullmatch(piece)):
+                stem, end = m[1].lower(), m[2]
+                split.append((piece, stem, end))
+                whole.update(x for x in (stem, end) if x not in known)
+            else:
+                whole.add(piece)
+        rest = []
+        for x in whole:
+            if self.direct and x.isascii() and x.isalpha() and x.islower():
+                ids = self._model_ids(x)
+                known[x] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                rest.append(x)
+        for x, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            known[x] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for piece, stem, end in split:
+            known[piece] = known[stem] + known[end]
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
         pieces = (text or "").replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[x] for x in pieces])
-        except KeyError:
-            new = [x for x in set(pieces) if x not in known]
-        if len(known) > CACHED_PIECES:
-            self.known = known = {"": b""}
-            new = list(set(pieces) - {""})
-        once = dict(zip(new, self._encode(new), strict=True))
-        known.update((k, v) for k, v in once.items() if len(k) <= LONGEST_CACHED)
-        return b"".join([known[x] if x in known else once[x] for x in pieces])
+        if new := set(pieces).difference(self.known):
+            if len(self.known) > CACHED_PIECES:
+                self.known = {"": b""}
+                new = set(pieces) - {""}
+            self._learn(sorted(new))
+            ids = b"".join([self.known[x] for x in pieces])
+            for long in [x for x in new if len(x) > LONGEST_CACHED]:
+                del self.known[long]
+            return ids
+        return b"".join([self.known[x] for x in pieces])
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return PieceEncoder(tokenizer_file)
 
 
 def frames(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """One file's records: a frame per document, then the seek table."""
-    encode, pack = PieceEncoder(tokenizer_file), zstandard.ZstdCompressor(level=1)
+    encode, pack = piece_encoder(tokenizer_file), zstandard.ZstdCompressor(level=1)
     entries, offset, end = [], 0, struct.pack("<I", end_id)
     for batch in batches:
         records = []
@@ -84,7 +123,7 @@ def frames(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
             offset += len(records[-1]) + len(SEPARATOR)
         yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
     if entries:
-        table = np.array(entries, ENTRY).tobytes() 
+        table = np.array(entries, ENTRY).tobytes()
         body = table + FOOTER.pack(len(table), FOOTER_MAGIC)
         yield pa.RecordBatch.from_arrays([pa.array([TABLE_MAGIC + struct.pack("<I", len(body)) + body], pa.binary())], ["record"])
 
