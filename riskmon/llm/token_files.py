@@ -40,8 +40,8 @@ CACHED_PIECES = 600_000
 LONGEST_CACHED = 64
 
 
-# Latin letters, perhaps with a full stop or comma after them.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,]?)")
+# Western European letters, perhaps with a full stop or comma after them.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 class PieceEncoder:
