@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,24 @@ BLOCK_CHARS = 6_000_000
 COUNTS = "block long, size int, part long, grams binary, counts binary"
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed byte by byte: what small ones leave empty costs nothing."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def packed_grams(grams: np.ndarray) -> bytes:
+    """Sorted hashes as their differences."""
+    return packed(np.diff(grams, prepend=np.uint64(0)).view(np.int64))
+
+
+def unpacked_grams(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data).view(np.uint64))
+
+
 def block_grams(texts: list[str | None], order: int) -> tuple[list[np.ndarray], dict[int, tuple[np.ndarray, ...]]]:
     """Word hashes per text; for each n-gram size, the distinct n-grams, each occurrence's position among them, and counts."""
     hashes = [word_hashes(words(x)) for x in texts]
@@ -41,17 +60,17 @@ def ask(pdf: pd.DataFrame, order: int, parts: int) -> pd.DataFrame:
     block, rows = int(pdf["block"].iloc[0]), []
     for size, (grams, _, counts) in block_grams(pdf["text"].tolist(), order)[1].items():
         cuts = [0, *np.searchsorted(grams, _edges(parts)), len(grams)]
-        rows += [(block, size, part, grams[a:b].tobytes(), counts[a:b].astype("<i8").tobytes()) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        rows += [(block, size, part, packed_grams(grams[a:b]), packed(counts[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
     return pd.DataFrame(rows, columns=["block", "size", "part", "grams", "counts"])
 
 
 def answer(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replace each block's own counts in one part of a table by those of the whole corpus."""
-    grams = [np.frombuffer(x, "<u8") for x in pdf["grams"]]
+    grams = [unpacked_grams(x) for x in pdf["grams"]]
     _, where = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(where, np.concatenate([np.frombuffer(x, "<i8") for x in pdf["counts"]]).astype(np.float64)).astype("<i8")[where]
+    totals = np.bincount(where, np.concatenate([unpacked(x) for x in pdf["counts"]])).astype(np.int64)[where]
     ends = np.cumsum([len(x) for x in grams])
-    return pdf.assign(grams=b"", counts=[x.tobytes() for x in np.split(totals, ends[:-1])])
+    return pdf.assign(grams=b"", counts=[packed(x) for x in np.split(totals, ends[:-1])])
 
 
 def score_block(pdf: pd.DataFrame, replies: pd.DataFrame, order: int, total: int) -> pd.DataFrame:
@@ -59,7 +78,7 @@ def score_block(pdf: pd.DataFrame, replies: pd.DataFrame, order: int, total: int
     hashes, found = block_grams(pdf["text"].tolist(), order)
     corpus = {}
     for size, own in replies.sort_values("part").groupby("size"):
-        corpus[size] = np.frombuffer(b"".join(own["counts"]), "<i8")
+        corpus[size] = np.concatenate([unpacked(x) for x in own["counts"]])
     at, sums = dict.fromkeys(found, 0), []
     for text in hashes:
         n, elsewhere = len(text), {}
