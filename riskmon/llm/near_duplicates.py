@@ -39,15 +39,19 @@ def sketches(text: str | None, count: int = SKETCHES) -> np.ndarray:
         occurrence = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
         runs = runs.copy()
         runs[order] += occurrence.astype(np.uint64) * MIX
-    take = min(SAMPLED, len(runs))
-    out = np.empty(count, np.uint64)
-    for i in range(count):
-        ranks = scrambled(runs ^ np.uint64((i + 1) * 0x5851F42D4C957F2D % 2**64))
-        key = np.full(1, i, np.uint64)
-        for at in np.sort(np.argpartition(ranks, take - 1)[:take]):
-            key = scrambled(key * MIX ^ runs[at : at + 1])
-        out[i] = key[0]
-    return out.view(np.int64)
+    seeds = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2D)
+    keys = []
+    for some in np.array_split(seeds, 1 + count * len(runs) // 1_000_000):  # bounds memory for very long texts
+        ranks = scrambled(runs ^ some[:, None])
+        rows, chosen = np.arange(len(some)), []
+        for _ in range(min(SAMPLED, len(runs))):
+            chosen.append(ranks.argmin(1))
+            ranks[rows, chosen[-1]] = np.iinfo(np.uint64).max
+        key = some
+        for at in np.sort(chosen, axis=0):
+            key = scrambled(key * MIX ^ runs[at])
+        keys.append(key)
+    return np.concatenate(keys).view(np.int64)
 
 
 def similar(a: list[int], b: list[int], similarity: float) -> bool:
@@ -60,20 +64,31 @@ def similar(a: list[int], b: list[int], similarity: float) -> bool:
     if abs(len(a) - len(b)) > limit:
         return False
     n, m, goal = len(a), len(b), len(a) - len(b)
-    reach = {0: 0}
+    base = limit + 1  # diagonal k, where a is k words ahead of b, is kept at base + k
+    last = [-2] * (2 * base + 1)
     for edits in range(limit + 1):
-        if edits:
-            last, reach = reach, {}
-            for k in range(-edits, edits + 1):
-                if abs(k - goal) <= limit - edits:
-                    reach[k] = min(n, m + k, max(last.get(k, -2) + 1, last.get(k - 1, -2) + 1, last.get(k + 1, -2)))
-        for k, i in reach.items():
-            if i >= max(0, k):
-                while i < n and i - k < m and a[i] == b[i - k]:
+        reach = [-2] * (2 * base + 1)
+        spare = limit - edits
+        for k in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
+            at = base + k
+            i = last[at] + 1 if edits else 0
+            if last[at - 1] >= i:
+                i = last[at - 1] + 1
+            if last[at + 1] > i:
+                i = last[at + 1]
+            if i > n:
+                i = n
+            if i > m + k:
+                i = m + k
+            if i >= 0 and i >= k:
+                j = i - k
+                while i < n and j < m and a[i] == b[j]:
                     i += 1
-                reach[k] = i
-        if reach.get(goal, -1) >= n:
+                    j += 1
+                reach[at] = i
+        if reach[base + goal] >= n:
             return True
+        last = reach
     return False
 
 
@@ -160,7 +175,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFra
     per_copy = checkpointed(per_id.groupBy("copy").agg(F.min(first).alias("first"), F.sum("repeats").alias("n")))
     linked = per_copy.join(broadcast_if_small(roots), "copy", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "copy"))
     linked = checkpointed(linked)
-    named = linked.groupBy("root").agg(F.min(F.struct("first", "copy")).alias("least"))
+    named = broadcast_if_small(checkpointed(linked.groupBy("root").agg(F.min(F.struct("first", "copy")).alias("least"))))
     classes = linked.join(named, "root").select("copy", F.col("least.first.doc_id").alias("class_id"), F.col("least.first.repeats").alias("repeats"), F.col("least.copy").alias("kept"))
     return rows.select("doc_id", "copy"), checkpointed(classes)
 
