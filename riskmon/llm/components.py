@@ -13,16 +13,19 @@ from riskmon.session import checkpointed
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, root`` for every end of ``links`` (``a, b``): ids with equal roots are connected.
 
-    Each round gives every vertex its smallest neighbour, or itself, as parent and
-    joins both ends of the remaining links to their parents. Vertices merge by
-    whole neighbourhoods, so few rounds are needed and the links shrink from one
-    to the next. Nothing but their number reaches the driver.
+    Each round puts the vertices in a new random order, gives each its first
+    neighbour, or itself, as parent and moves both ends of the remaining links to
+    their parents. Whole neighbourhoods merge and the links shrink by a share each
+    time, for stars and long chains alike. Only whether links remain reaches the
+    driver.
     """
     links = checkpointed(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     steps = []
     while not links.isEmpty():
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = checkpointed(both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("parent")))
+        drawn = lambda v: F.struct(F.xxhash64(F.lit(len(steps)), v).alias("draw"), F.col(v).alias("id"))
+        first = both.select("a", drawn("b").alias("near")).groupBy("a").agg(F.min("near").alias("near"))
+        parents = checkpointed(first.select(F.col("a").alias("id"), F.least(drawn("a"), "near")["id"].alias("parent")))
         steps.append(parents)
         moved = (links.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b").where("new_a != new_b")
                  .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")))
