@@ -81,7 +81,7 @@ def psi_matrix(psi_timeseries: DataFrame, months: list[str] | None = None) -> Da
 
 def ingested_periods(checks: DataFrame, cutoff: str) -> DataFrame:
     """For each accepted file arriving at or after ``cutoff``: would it overwrite a stored month?"""
-    t = F.to_timestamp(F.lit(cutoff))
+    t = F.to_timestamp(F.lit(f"{cutoff}+00:00"))
     accepted = checks.filter(F.col("accepted"))
     stored = accepted.filter(F.col("arrived_at") < t).select("month").distinct().withColumn("_stored", F.lit(True))
     incoming = accepted.filter(F.col("arrived_at") >= t).select("file_id", "month")

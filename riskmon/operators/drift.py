@@ -57,6 +57,7 @@ class BaselineProfile:
     expected: (feature, bin, label, base_n, n_base) baseline counts per bin and the
     feature's non-null baseline count.
     max_bins: upper bound on bins per numeric feature (None when unknown).
+    totals: (feature, n_base) non-null baseline values, in bins or not.
     """
 
     edges: DataFrame
@@ -65,6 +66,7 @@ class BaselineProfile:
     max_bins: int | None
     numeric: list[str]
     categorical: list[str]
+    totals: DataFrame
 
 
 def long_values(df: DataFrame, by: list[str], features: list[str], cast: str = "double") -> DataFrame:
@@ -214,7 +216,8 @@ def _with_expected(baseline, fitted, categories, cats, max_bins, numeric, catego
             F.coalesce("n_base", F.lit(0)).alias("n_base"),
         )
     )
-    return BaselineProfile(fitted, categories, checkpointed(expected), max_bins, numeric, categorical)
+    values = checkpointed(counts.groupBy("feature").agg(F.sum("n_values").alias("n_base")))
+    return BaselineProfile(fitted, categories, checkpointed(expected), max_bins, numeric, categorical, values)
 
 
 def fit_score_profile(base_scores: DataFrame, score_col: str = "score", n_bins: int = 20) -> BaselineProfile:
@@ -302,15 +305,15 @@ def psi_table(df: DataFrame, by: list[str], profile: BaselineProfile) -> DataFra
     counts = checkpointed(production_counts(df, by, profile))
     shares = bin_shares(df, by, profile, counts)
     psi = psi_from_shares(shares, by)
-    groups = counts.select(*by, "feature").distinct()
+    # Values are counted whether or not their feature has bins.
+    groups = counts.groupBy(*by, "feature").agg(F.sum("n_values").alias("_np"))
     out = groups.join(psi, [*by, "feature"], "left")
     numeric = F.col("feature").isin(profile.numeric) if profile.numeric else F.lit(False)
-    n_prod = F.coalesce("n_prod", F.lit(0))
+    n_prod = F.coalesce("_np", F.lit(0))
     n_base = F.coalesce("n_base", F.lit(0))
     zero = numeric & ((n_prod == 0) | (n_base == 0))
     psi_value = F.when(zero, F.lit(0.0)).otherwise(F.coalesce("psi", F.lit(0.0)))
-    base_totals = profile.expected.groupBy("feature").agg(F.max("n_base").alias("_nb"))
-    out = out.join(base_totals, "feature", "left")
+    out = out.join(profile.totals.withColumnRenamed("n_base", "_nb"), "feature", "left")
     return out.select(
         *by,
         "feature",

@@ -97,9 +97,9 @@ FROM econ WHERE pd IS NOT NULL
 
 INTEREST_INCOME = CURRENT_ROWS + "SELECT app_id, month, income FROM econ"
 
-SCORE_LGD = CURRENT_ROWS + "SELECT app_id, month, lgd FROM econ"
+SCORE_LGD = CURRENT_ROWS + "SELECT app_id, month, CASE WHEN lgd_hat IS NOT NULL THEN LEAST(GREATEST(lgd_hat, 0), 1) END AS lgd FROM cur LEFT JOIN champ USING (app_id)"
 
-SCORE_EAD = CURRENT_ROWS + "SELECT app_id, month, ead FROM econ"
+SCORE_EAD = CURRENT_ROWS + "SELECT app_id, month, CASE WHEN ead_ratio IS NOT NULL THEN LEAST(GREATEST(ead_ratio, 0), 1) * funded_amnt END AS ead FROM cur LEFT JOIN champ USING (app_id)"
 
 CLASSIFY_DEFAULT = CURRENT_ROWS + """
 SELECT app_id, month, pd AS pd_score, CAST(pd >= 0.5 AS INTEGER) AS predicted_default FROM econ

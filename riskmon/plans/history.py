@@ -96,7 +96,9 @@ def read_table(spark: SparkSession, history_dir: str, name: str, fmt: str = "par
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path now, so a missing table is caught here
         return df.select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -159,10 +161,21 @@ def read_report(spark: SparkSession, history_dir: str) -> DataFrame:
         df = spark.read.text(f"{history_dir.rstrip('/')}/{REPORT_DIR}")
         df.schema
         return df.select(F.col("value").alias("report"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "report string")
 
 
+def clear_month(spark: SparkSession, history_dir: str, month: str) -> None:
+    """Leave no rows of a month in any table; the saved report goes back to the latest month left."""
+    empty = {name: spark.createDataFrame([], table_schema(name)) for name in RESULT_TABLES}
+    write_results(empty, history_dir, [month])
+    summary = read_table(spark, history_dir, "alert_summary")
+    if summary.take(1):
+        save_report(alert_report(summary, read_table(spark, history_dir, "alerts")), history_dir)
+
+
 def upsert_month(tables: dict[str, DataFrame], history_dir: str, month: str, report: DataFrame | None = None) -> None:
     """Replace one month in all seven tables; rewrite the report if it is now the latest."""
     write_results(tables, history_dir, [month])

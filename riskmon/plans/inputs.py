@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import clip_score
 from riskmon.operators import drift, features, scoring
 from riskmon.sources import batches
-from riskmon.session import checkpointed, new_run_dir, written
+from riskmon.session import broadcast_if_small, checkpointed, new_run_dir, written
 from riskmon.sources.tables import LoanTables
 
 BY_MONTH = ["month"]
@@ -45,6 +45,7 @@ class MonitorInputs:
     materialize: bool = True
     work_dir: str | None = None
     file_registry: DataFrame | None = None
+
     @cached_property
     def work(self) -> str:
         return self.work_dir or new_run_dir(self.spark, "inputs")
@@ -58,7 +59,7 @@ class MonitorInputs:
         """Delivered files: the ``batch_files`` table, or ``file_registry`` when given."""
         files = self.tables.files if self.file_registry is None else self.file_registry
         if self.arrived_before is not None:
-            files = files.filter(F.col("arrived_at") < F.to_timestamp(F.lit(self.arrived_before)))
+            files = files.filter(F.col("arrived_at") < F.to_timestamp(F.lit(f"{self.arrived_before}+00:00")))
         return files
 
     @cached_property
@@ -69,7 +70,11 @@ class MonitorInputs:
     @cached_property
     def deduplicated(self) -> DataFrame:
         """Lazy current rows: the keyed aggregate over accepted files, hash-partitioned by app_id."""
-        cur = batches.current_applications(self.tables.loans, self.files, self.file_checks)
+        return self.rows()
+
+    def rows(self, *columns: str) -> DataFrame:
+        """Lazy current rows with app_id, month and the named columns (all, if none are named)."""
+        cur = batches.current_applications(self.tables.loans, self.files, self.file_checks, list(columns) or None)
         if self.months is not None:
             cur = cur.filter(F.col("month").isin(self.months))
         return cur
@@ -78,12 +83,14 @@ class MonitorInputs:
     def current(self) -> DataFrame:
         """One current row per application (accepted files, latest arrival).
 
-        When materialised it is read from the written scored table, which carries
-        every application column, so the rows are deduplicated once per run.
+        When materialised it is read from the written scored table if a report has
+        asked for that already, and otherwise written without any scores.
         """
-        if self.materialize:
+        if not self.materialize:
+            return self.deduplicated
+        if "scored" in self.__dict__:
             return self.scored.select(*batches.APPLICATION_COLUMNS)
-        return self.deduplicated
+        return written(self.deduplicated, f"{self.work}/current")
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -100,8 +107,21 @@ class MonitorInputs:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Scored rows with a known outcome and a usable PD."""
-        return self.scored.filter(F.col("is_default").isNotNull() & F.col("pd").isNotNull())
+        """Month, outcome and PD of current rows where both are known."""
+        return self.outcomes.filter(F.col("is_default").isNotNull() & F.col("pd").isNotNull())
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """``month, is_default, pd`` of every current application.
+
+        Read from the scored table if that exists; otherwise these columns alone
+        are read, joined and written.
+        """
+        columns = ["month", "is_default", "pd"]
+        if "scored" in self.__dict__:
+            return self.scored.select(*columns)
+        pairs = self.rows("is_default").join(self.scores.select("app_id", F.col("pd_score").alias("pd")), "app_id", "left").select(*columns)
+        return written(pairs, f"{self.work}/outcomes") if self.materialize else pairs
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -131,11 +151,13 @@ class MonitorInputs:
         The baseline does not grow with the production data, so its scores are
         checkpointed once and read by every score-drift measure.
         """
-        base = F.broadcast(self.baseline.select(F.col("row_id").alias("app_id")))
-        joined = self.scores.join(base, "app_id", "inner").filter(F.col("pd_score").isNotNull())
-        return checkpointed(joined.select(clip_score("pd_score").alias("score")))
+        ids = broadcast_if_small(self.baseline.select(F.col("row_id").alias("app_id")))
+        # Only the baseline's own log rows are aggregated.
+        log = self.tables.scores.join(ids, "app_id", "left_semi")
+        scores = scoring.model_scores(log, self.model_version).filter(F.col("pd_score").isNotNull())
+        return checkpointed(scores.select(clip_score("pd_score").alias("score")))
 
     @cached_property
     def production_scores(self) -> DataFrame:
         """(month, score) clipped scores of current rows with a usable PD."""
-        return self.scored.filter(F.col("pd").isNotNull()).select("month", clip_score("pd").alias("score"))
+        return self.outcomes.filter(F.col("pd").isNotNull()).select("month", clip_score("pd").alias("score"))

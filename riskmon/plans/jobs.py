@@ -41,6 +41,15 @@ def _inputs(spark: SparkSession, root: str, **kw) -> MonitorInputs:
     return MonitorInputs(spark, root, **kw)
 
 
+def _stored(report: DataFrame, table: str) -> DataFrame:
+    """Keep a monthly report as the named result table of a fresh history; returns the report."""
+    report = checkpointed(report)
+    months = [r["month"] for r in report.select("month").distinct().collect()]
+    path = history.table_path(new_run_dir(report.sparkSession, "history"), table)
+    history.replace_months(history.conform(report, table), path, months)
+    return report
+
+
 # ---------------------------------------------------------------- sources
 
 
@@ -53,7 +62,7 @@ def current_applications_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-file validation; rows of rejected files are written to a quarantine table."""
     t = LoanTables(spark, root)
-    checks = batches.file_checks(t.loans, t.files)
+    checks = checkpointed(batches.file_checks(t.loans, t.files))
     out = new_run_dir(spark, "quarantine")
     batches.quarantined_rows(t.loans, checks).write.mode("overwrite").parquet(out)
     return checks.drop("arrived_at")
@@ -113,11 +122,15 @@ def interest_income_job(spark, root):
 
 
 def score_lgd_job(spark, root):
-    return _scored(spark, root).select("app_id", "month", "lgd")
+    """Loss given default of every application with a score row, whether or not its PD is usable."""
+    inp = _inputs(spark, root, materialize=False)
+    return scoring.score_lgd(inp.rows("file_id").join(inp.scores, "app_id", "left")).select("app_id", "month", "lgd")
 
 
 def score_ead_job(spark, root):
-    return _scored(spark, root).select("app_id", "month", "ead")
+    """Exposure at default of every application with a score row, whether or not its PD is usable."""
+    inp = _inputs(spark, root, materialize=False)
+    return scoring.score_ead(inp.rows("funded_amnt").join(inp.scores, "app_id", "left")).select("app_id", "month", "ead")
 
 
 def classify_default_job(spark, root, threshold: float = 0.5):
@@ -243,7 +256,7 @@ def score_ks_test_job(spark, root):
 
 def score_drift_report_job(spark, root):
     inp = _inputs(spark, root)
-    return score_drift.score_drift_report(inp.production_scores, inp.baseline_scores, M)
+    return _stored(score_drift.score_drift_report(inp.production_scores, inp.baseline_scores, M), "prediction_drift")
 
 
 # ---------------------------------------------------------------- performance and calibration
@@ -254,7 +267,7 @@ def _labelled(spark, root):
 
 
 def performance_report_job(spark, root):
-    return performance.performance_report(_labelled(spark, root), M).drop("needs_retraining")
+    return _stored(performance.performance_report(_labelled(spark, root), M).drop("needs_retraining"), "performance")
 
 
 def performance_status_job(spark, root):
@@ -322,14 +335,14 @@ def hosmer_lemeshow_job(spark, root):
 
 
 def calibration_report_job(spark, root):
-    return calibration.calibration_report(_labelled(spark, root), M)
+    return _stored(calibration.calibration_report(_labelled(spark, root), M), "calibration")
 
 
 # ---------------------------------------------------------------- portfolio
 
 
 def portfolio_metrics_job(spark, root):
-    return portfolio.portfolio_metrics(_scored(spark, root), M)
+    return _stored(portfolio.portfolio_metrics(_scored(spark, root), M), "portfolio")
 
 
 def backtest_comparison_job(spark, root):
@@ -352,7 +365,7 @@ def snapshot_profile_job(spark, root):
 
 
 def cohort_summary_job(spark, root):
-    return portfolio.cohort_summary(_inputs(spark, root, materialize=False).current, M)
+    return portfolio.cohort_summary(_inputs(spark, root, materialize=False).rows("is_default", "sub_grade_num"), M)
 
 
 # ---------------------------------------------------------------- alerts
@@ -388,7 +401,7 @@ def retrain_decision_job(spark, root):
 
 
 def alert_summary_job(spark, root):
-    return _monitor(spark, root).alert_summary
+    return _stored(_monitor(spark, root).alert_summary, "alert_summary")
 
 
 def first_retrain_period_job(spark, root):
@@ -455,6 +468,7 @@ def monitor_month(spark: SparkSession, root: str, month: str, history_dir: str,
     """Monitor one month and merge it into the stored history; returns its summary row."""
     inputs = _inputs(spark, root, months=[month], work_dir=work_dir)
     if not inputs.scored.take(1):
+        history.clear_month(spark, history_dir, month)
         return spark.createDataFrame([], history.table_schema("alert_summary"))
     res = monitor(inputs, keep=checkpointed)
     report = history.alert_report(res.alert_summary, res.alert_log, spark.createDataFrame([(month,)], "month string"))

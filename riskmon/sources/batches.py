@@ -91,19 +91,22 @@ def accepted_files(checks: DataFrame) -> DataFrame:
     return checks.filter(F.col("accepted")).select("file_id", "month", "arrived_at")
 
 
-def current_applications(loans: DataFrame, files: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+def current_applications(
+    loans: DataFrame, files: DataFrame, checks: DataFrame | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """One current row per application, from accepted files, with the file's month.
 
     The latest-arriving accepted file wins (ties: larger file_id); exact repeats
     collapse. Deduplication is an aggregate keyed by app_id, so repeats are
-    combined map-side before the shuffle.
+    combined map-side before the shuffle. Name the ``columns`` that are needed
+    beside app_id and month: only those are read and shuffled.
     """
     if checks is None:
         checks = file_checks(loans, files)
     # One row per delivered file: broadcast it (after a size check) so that
     # application rows are never shuffled by file, however large one file is.
     rows = loans.join(broadcast_if_small(accepted_files(checks)), "file_id", "inner")
-    payload = [c for c in APPLICATION_COLUMNS if c != "app_id"]
+    payload = [c for c in APPLICATION_COLUMNS if c != "app_id" and (columns is None or c in ("month", *columns))]
     latest = rows.groupBy("app_id").agg(
         F.max_by(F.struct(*payload), F.struct("arrived_at", "file_id")).alias("r")
     )

@@ -1,8 +1,8 @@
 """CSV sources: a baseline file and a folder of monthly batch files.
 
 CSV headers are read as text and every declared column is bound **by name**
-and cast with ``try_cast``, so reordered columns never swap values and a bad
-cell becomes NULL instead of failing the job. A monthly batch file's month
+and cast with ``try_cast``, so a bad cell becomes NULL instead of failing the job.
+Files of one folder must order their columns alike; otherwise reading them fails. A monthly batch file's month
 comes from its ``YYYY_MM`` name stem, taken from the file metadata of a single
 directory scan (no loop over files).
 """
@@ -40,6 +40,8 @@ def bind_by_name(raw: DataFrame, columns: dict[str, str], required: list[str] |
 
 def read_csv_text(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+    # Headers of all files are compared: a folder whose files order their columns differently raises an error.
+    reader = reader.option("enforceSchema", False)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.csv(path)
