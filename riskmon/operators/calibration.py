@@ -37,34 +37,24 @@ def group_quantiles(dist: DataFrame, by: list[str], n_bins: int, n_buckets: int
     the score whose running count range holds i.
     """
     cum = running_sums(dist, by, "score", ["n"], n_buckets=n_buckets)
-    cum = cum.withColumn("_before", F.col("cum_n") - F.col("n"))
-    totals = cum.groupBy(*by).agg(F.max("tot_n").alias("_tot"))
-    steps = totals.select(*by, "_tot", F.explode(F.sequence(F.lit(0), F.lit(n_bins))).alias("k"))
-    position = (F.col("_tot") - F.lit(1)).cast("double") * (F.col("k").cast("double") / F.lit(float(n_bins)))
-    steps = steps.select(*by, "k", position.alias("_pos"))
-    steps = steps.select(
-        *by,
-        "k",
-        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-        F.explode(F.array(
-            F.struct(F.lit("lo").alias("side"), F.floor("_pos").cast("bigint").alias("idx")),
-            F.struct(F.lit("hi").alias("side"), F.ceil("_pos").cast("bigint").alias("idx")),
-        )).alias("t"),
-    ).select(*by, "k", "_frac", "t.side", "t.idx")
-    cond = [F.col(f"s.{c}") == F.col(f"c.{c}") for c in by]
-    cond += [F.col("c._before") <= F.col("s.idx"), F.col("s.idx") < F.col("c.cum_n")]
-    # The target ranks (groups x 2(n_bins+1) rows) are broadcast, so a group's
-    # distinct scores are never shuffled to one task for this range join.
-    picked = F.broadcast(steps.alias("s")).join(cum.alias("c"), cond, "inner").select(
-        *[F.col(f"s.{c}").alias(c) for c in by], "s.k", "s._frac", "s.side", F.col("c.score").alias("v")
-    )
-    pairs = picked.groupBy(*by, "k", "_frac").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi"),
-    )
-    value = F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("_frac")
-    edges = pairs.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("k", value.alias("e")))).alias("_e"))
-    return edges.select(*by, F.array_distinct(F.transform("_e", lambda s: s["e"])).alias("edges"))
+    first, end = F.col("cum_n") - F.col("n"), F.col("cum_n")
+
+    def score_at(position):
+        return F.max(F.when((first <= position) & (position < end), F.col("score")))
+
+    # Ranks are whole numbers and remainders, so a percentile that falls on a row is that row's score.
+    picked = []
+    for k in range(n_bins + 1):
+        rank = (F.col("tot_n") - 1) * k
+        below, part = F.floor(rank / n_bins), rank % n_bins
+        picked.append(F.struct(
+            score_at(below).alias("lo"),
+            score_at(below + F.when(part > 0, 1).otherwise(0)).alias("hi"),
+            (F.max(part) / n_bins).alias("part"),
+        ))
+    edges = cum.groupBy(*by).agg(F.array(*picked).alias("_e"))
+    value = lambda e: e["lo"] + (e["hi"] - e["lo"]) * e["part"]
+    return edges.select(*by, F.array_distinct(F.transform("_e", value)).alias("edges"))
 
 
 def right_closed_bin(score, edges, max_bins: int):
@@ -85,7 +75,7 @@ def reliability_table(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col(label).cast("bigint")).alias("pos"),
     )
-    edges = F.broadcast(group_quantiles(dist.select(*by, "score", "n"), by, n_bins, n_buckets))
+    edges = group_quantiles(dist.select(*by, "score", "n"), by, n_bins, n_buckets)
     binned = join_groups(dist, edges, by).withColumn("bin", right_closed_bin(F.col("score"), F.col("edges"), n_bins))
     agg = binned.groupBy(*by, "bin").agg(
         F.sum("n").alias("n"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import snake_text
@@ -55,15 +55,22 @@ def parsed_emp_length(c="emp_length"):
     return F.when(below_one, F.lit(0)).otherwise(F.when(digits != "", digits.try_cast("int")))
 
 
-def employment_years(df: DataFrame, column: str = "emp_length", strategy: str = "mode") -> DataFrame:
+def most_common(df: DataFrame, column: str) -> Column:
+    """The column's most common non-null value (the smallest on ties), as a scalar subquery."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(F.min_by(column, F.struct(-F.col("_n"), F.col(column)))).scalar()
+
+
+def employment_years(df: DataFrame, column: str = "emp_length", strategy: str | None = "mode") -> DataFrame:
     """Whole years of employment; gaps take the table's most common value (the smallest on ties).
 
-    Any other ``strategy`` fills gaps with 0.
+    With ``strategy`` None gaps stay NULL; any other strategy fills them with 0.
     """
     parsed = df.withColumn(column, parsed_emp_length(column))
+    if strategy is None:
+        return parsed
     if strategy == "mode":
-        counts = parsed.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-        fill = counts.select(F.min_by(column, F.struct(-F.col("_n"), F.col(column)))).scalar()
+        fill = most_common(parsed, column)
     else:
         fill = F.lit(0)
     return parsed.withColumn(column, F.coalesce(F.col(column), fill).cast("int"))

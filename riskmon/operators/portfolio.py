@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmon.functions.economics import ratio_to_amount
+from riskmon.functions.economics import approve, expected_profit, ratio_to_amount
+from riskmon.operators.scoring import formula_scores
 
 BACKTEST_COLUMNS = {
     "approval_rate": "bt_mean_approval_rate",
@@ -69,6 +70,33 @@ def backtest_comparison(portfolio: DataFrame, backtest: DataFrame) -> DataFrame:
     return portfolio.withColumns(extra)
 
 
+def policy_backtest(loans: DataFrame, hurdle: float = 0.0) -> DataFrame:
+    """Per issue year: what the scorecard's approvals were predicted to earn, and what they earned.
+
+    ``loans`` are finished loans. Realised profit puts the outcome in place of the
+    probability. A year without approvals has totals 0 and NULL means.
+    """
+    priced = loans.filter(F.col("issue_d_year").isNotNull()).withColumns(formula_scores())
+    priced = priced.withColumns({"ep": expected_profit(), "real_ep": expected_profit(pd=F.col("is_default").cast("double"))})
+    priced = priced.withColumn("approved", approve(ratio_to_amount(F.col("ep")), hurdle))
+    bought = lambda c: F.when(F.col("approved"), c)
+    total = lambda c: F.coalesce(F.sum(bought(F.col(c))), F.lit(0.0))
+    return (
+        priced.groupBy(F.col("issue_d_year").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_loans"),
+            F.count(bought(F.lit(1))).alias("n_approved"),
+            F.avg(F.col("approved").cast("double")).alias("approval_rate"),
+            F.avg(bought(F.col("is_default").cast("double"))).alias("obs_default_rate"),
+            total("ep").alias("pred_ep_total"),
+            F.avg(bought(ratio_to_amount(F.col("ep")))).alias("pred_ep_ratio"),
+            total("real_ep").alias("real_ep_total"),
+            F.avg(bought(ratio_to_amount(F.col("real_ep")))).alias("real_ep_ratio"),
+        )
+        .withColumn("forecast_error", F.col("pred_ep_total") - F.col("real_ep_total"))
+    )
+
+
 def snapshot_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """(feature, n, mean, std, min, max) of each numeric column over non-null values."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "feature", "value")

@@ -65,6 +65,24 @@ def paired_scores(score_log: DataFrame, models: list[str]) -> DataFrame:
     return log.groupBy("app_id").agg(*picks)
 
 
+def scores_side_by_side(score_log: DataFrame, models: dict[str, str]) -> DataFrame:
+    """app_id -> each model's current score row, as one struct per name in ``models`` (name: version)."""
+    log = score_log.filter(F.col("model_version").isin(list(models.values())))
+    row = F.struct(nan_to_null("pd_score").alias("pd_score"), "lgd_hat", "ead_ratio")
+    order = F.struct("scored_at", "score_id")
+    return log.groupBy("app_id").agg(
+        *[F.max_by(row, F.when(F.col("model_version") == version, order)).alias(name) for name, version in models.items()]
+    )
+
+
+def outcomes_by_model(apps: DataFrame, score_log: DataFrame, models: tuple[str, ...] = (CHAMPION, CHALLENGER)) -> DataFrame:
+    """``model_version, month, is_default, pd_score`` of labelled applications that every model scored."""
+    paired = paired_scores(score_log, list(models)).dropna()
+    labelled = apps.filter(F.col("is_default").isNotNull()).select("app_id", "month", "is_default")
+    per_model = [F.struct(F.lit(m).alias("model_version"), F.col(f"pd_{i}").alias("pd_score")) for i, m in enumerate(models)]
+    return labelled.join(paired, "app_id").select("month", "is_default", F.inline(F.array(*per_model)))
+
+
 def with_scores(apps: DataFrame, scores: DataFrame) -> DataFrame:
     """Left-join one model's current scores onto applications by app_id."""
     return apps.join(scores, "app_id", "left")

@@ -298,19 +298,7 @@ def brier_score_job(spark, root):
 def performance_by_model_job(spark, root):
     """Champion and challenger on the same labelled applications, per month."""
     inp = _inputs(spark, root, materialize=False)
-    models = [scoring.CHAMPION, scoring.CHALLENGER]
-    paired = scoring.paired_scores(inp.tables.scores, models).filter(
-        F.col("pd_0").isNotNull() & F.col("pd_1").isNotNull()
-    )
-    labelled = inp.deduplicated.filter(F.col("is_default").isNotNull()).select("app_id", "month", "is_default")
-    both = labelled.join(paired, "app_id", "inner")
-    rows = both.select(
-        "month",
-        "is_default",
-        F.inline(
-            F.array(*[F.struct(F.lit(m).alias("model_version"), F.col(f"pd_{i}").alias("pd_score")) for i, m in enumerate(models)])
-        ),
-    )
+    rows = scoring.outcomes_by_model(inp.rows("is_default"), inp.tables.scores)
     by = ["model_version", "month"]
     base = performance.counts_and_brier(rows, by, "pd_score")
     ranks = performance.ranking_metrics(performance.score_curve(rows, by, "pd_score"), by)

@@ -29,17 +29,17 @@ TRAINING_COLUMNS = [
 ]
 
 
-def prepare_training_table(raw: DataFrame) -> DataFrame:
+def prepare_training_table(raw: DataFrame, employment: str | None = "mode") -> DataFrame:
     """Clean names and text, parse numbers, dates and grades, keep finished loans, add features.
 
     The employment-length mode is fitted over the whole export, before the
-    unfinished loans are dropped.
+    unfinished loans are dropped; ``employment`` is how its gaps are filled (None: not at all).
     """
     df = cleaning.clean_column_names(raw)
     df = cleaning.clean_categories(df)
     numeric = [c for c in ["funded_amnt", "annual_inc", "dti", "int_rate", "installment"] if c in df.columns]
     df = df.withColumns({c: cleaning.numeric_text(c) for c in numeric})
-    df = cleaning.employment_years(df)
+    df = cleaning.employment_years(df, strategy=employment)
     df = cleaning.term_months(df)
     df = cleaning.grade_ordinal(df)
     df = cleaning.issue_date_parts(df)

@@ -113,6 +113,21 @@ def current_applications(
     return latest.select("app_id", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
+def rows_before_and_after(loans: DataFrame, files: DataFrame, checks: DataFrame, first: Column) -> DataFrame:
+    """``app_id, before, after``: current rows from the files where ``first`` holds alone, and from all files.
+
+    Both come from one aggregate. The rows are structs of month, partner, time,
+    features and outcome; ``before`` is NULL for applications that only later files hold.
+    """
+    accepted = accepted_files(checks).join(files.select("file_id", first.alias("_first")), "file_id")
+    rows = loans.join(broadcast_if_small(accepted), "file_id")
+    row = F.struct(*[c for c in APPLICATION_COLUMNS if c not in ("app_id", "file_id")])
+    order = F.struct("arrived_at", "file_id")
+    return rows.groupBy("app_id").agg(
+        F.max_by(row, F.when(F.col("_first"), order)).alias("before"), F.max_by(row, order).alias("after")
+    )
+
+
 def read_periods(loans: DataFrame, files: DataFrame) -> DataFrame:
     """Every application row of every file that has a month; nothing deduplicated."""
     months = files.select("file_id", month_of_file().alias("month")).filter(F.col("month").isNotNull())
