@@ -154,17 +154,17 @@ def score_pd(df: DataFrame, model, features_col: str = "features", output_col: s
     raise TypeError("model must be a Column, a fitted Spark ML transformer or a function")
 
 
+def priced(scored: DataFrame, hurdle: float = 0.0) -> DataFrame:
+    """Adds EL, EP, ratio and approval to rows that have PD, LGD and EAD."""
+    out = scored.withColumns({"el": econ.expected_loss(), "ep": econ.expected_profit()})
+    out = out.withColumn("ep_ratio", econ.ratio_to_amount(F.col("ep")))
+    return out.withColumn("approved", econ.approve("ep_ratio", hurdle))
+
+
 def score_and_approve(apps: DataFrame, scores: DataFrame, hurdle: float = 0.0) -> DataFrame:
     """Score every current application once: PD, LGD, EAD, EL, EP, ratio and approval.
 
     Applications without a usable PD keep their row with NULL economics and are
     not approved.
     """
-    joined = with_scores(apps, scores)
-    comp = loss_components()
-    scored = joined.withColumns(comp)
-    el = econ.expected_loss()
-    ep = econ.expected_profit()
-    scored = scored.withColumns({"el": el, "ep": ep})
-    scored = scored.withColumn("ep_ratio", econ.ratio_to_amount(F.col("ep")))
-    return scored.withColumn("approved", econ.approve("ep_ratio", hurdle))
+    return priced(with_scores(apps, scores).withColumns(loss_components()), hurdle)

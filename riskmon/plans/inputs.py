@@ -54,6 +54,10 @@ class MonitorInputs:
     def tables(self) -> LoanTables:
         return LoanTables(self.spark, self.root)
 
+    @property
+    def rules(self) -> DataFrame:
+        return self.tables.rules
+
     @cached_property
     def files(self) -> DataFrame:
         """Delivered files: the ``batch_files`` table, or ``file_registry`` when given."""

@@ -29,6 +29,7 @@ from riskmon.operators import (
 from riskmon.plans import history
 from riskmon.plans.inputs import BY_MONTH, MonitorInputs
 from riskmon.plans.monitor import MonitorResults, monitor
+from riskmon.plans.own_data import OwnInputs
 from riskmon.plans.training import prepare_training_table
 from riskmon.session import checkpointed, new_run_dir, written
 from riskmon.sources import batches
@@ -404,7 +405,7 @@ def _months(res: MonitorResults) -> list[str]:
     return sorted(r["month"] for r in res.months.collect())
 
 
-def run_history(spark: SparkSession, inputs: MonitorInputs, history_dir: str) -> MonitorResults:
+def run_history(spark: SparkSession, inputs: MonitorInputs | OwnInputs, history_dir: str) -> MonitorResults:
     """Score once, monitor every month, store all seven tables and the latest report."""
     res = monitor(inputs, keep=checkpointed)
     months = _months(res)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskmon.functions.columns import stability_status
 from riskmon.operators import alerts, calibration, drift, performance, portfolio, score_drift
 from riskmon.plans.inputs import MonitorInputs
+from riskmon.plans.own_data import OwnInputs
 
 MONTH = ["month"]
 
@@ -74,7 +75,7 @@ def keep_as_is(df: DataFrame) -> DataFrame:
 
 
 def monitor(
-    inputs: MonitorInputs,
+    inputs: MonitorInputs | OwnInputs,
     rules: DataFrame | None = None,
     feed_feature_psi: bool = False,
     keep: Callable[[DataFrame], DataFrame] = keep_as_is,
@@ -86,7 +87,7 @@ def monitor(
     report is computed once.
     """
     by = MONTH
-    rules = inputs.tables.rules if rules is None else rules
+    rules = inputs.rules if rules is None else rules
     months = keep(inputs.scored.select(*by).distinct())
     psi = drift.psi_table(inputs.production_features(by), by, inputs.profile)
     report = keep(drift.psi_report(psi, by))

@@ -9,6 +9,8 @@ directory scan (no loop over files).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def bind_by_name(raw: DataFrame, columns: dict[str, str], required: list[str] |
     out = []
     for name, dtype in columns.items():
         if name in names:
-            c = F.trim(F.col(f"`{names[name]}`")).try_cast(dtype)
+            c = F.col(f"`{names[name]}`")
+            c = c if dtype == "string" else F.trim(c).try_cast(dtype)
         else:
             c = F.lit(None).cast(dtype)
         if dtype == "double":
@@ -62,3 +65,16 @@ def read_period_csvs(spark: SparkSession, directory: str, glob: str = "*.csv") -
     rows = bind_by_name(raw, {**columns, "_file_name": "string"}, REQUIRED_FEATURES)
     month = month_of_file(F.col("_file_name"), F.lit(None).cast("string"))
     return rows.withColumn("month", month).filter(F.col("month").isNotNull()).drop("_file_name")
+
+
+def read_named_csvs(spark: SparkSession, months: dict[str, str]) -> DataFrame:
+    """CSVs whose months the caller names (path: ``YYYY-MM``), as one table with ``app_id`` and ``month``.
+
+    Each file may order its columns in its own way; one without a required column is refused.
+    """
+    columns = {"app_id": "bigint", **FEATURE_TYPES, "is_default": "int"}
+    parts = [
+        bind_by_name(read_csv_text(spark, path), columns, ["app_id", *REQUIRED_FEATURES]).withColumn("month", F.lit(month))
+        for path, month in months.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
