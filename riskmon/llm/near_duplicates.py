@@ -24,7 +24,10 @@ from riskmon.session import broadcast_if_small, checkpointed, new_run_dir, writt
 SKETCHES = 12
 SAMPLED = 2
 SHINGLE = 5
-GROUP = 128
+GROUP = 256
+BINS = 1024
+FEW = 16
+STRIDE = 32
 
 
 def sketches(text: str | None, count: int = SKETCHES) -> np.ndarray:
@@ -54,69 +57,94 @@ def sketches(text: str | None, count: int = SKETCHES) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def similar(a: list[int], b: list[int], similarity: float) -> bool:
-    """Whether edits (insert, delete, replace a word) are at most 1 - similarity of the longer text.
+def within(a: list[int], b: list[int], limit: int) -> bool:
+    """Whether at most ``limit`` edits turn ``b`` into ``a``, which is no shorter.
 
-    Follows the furthest point reached on each diagonal for a growing number of
-    edits, within the band that many edits can reach.
+    Aligns one word of ``b`` at a time with the band of words of ``a`` that so many
+    edits can reach. The band's differences are bits of one integer (Hyyrö, 2003).
     """
-    limit = int((1 - similarity) * max(len(a), len(b)) + 1e-9)
-    if abs(len(a) - len(b)) > limit:
+    ahead = len(a) - len(b)
+    if ahead > limit:
         return False
-    n, m, goal = len(a), len(b), len(a) - len(b)
-    base = limit + 1  # diagonal k, where a is k words ahead of b, is kept at base + k
-    last = [-2] * (2 * base + 1)
+    above = (limit - ahead) // 2
+    width = ahead + 2 * above + 1
+    full, goal = (1 << width) - 1, above + ahead
+    rises, falls = full >> above << above, 0  # from one row of the band to the next
+    seen: dict[int, tuple[int, int]] = {}  # word: the column it was last moved to, its places in the band there
+    for row, word in enumerate(a[:goal]):
+        column, places = seen.get(word, (0, 0))
+        seen[word] = 0, places | 1 << (row + above + 1)
+    edits = ahead
+    for column, word in enumerate(b, 1):
+        if column + goal <= len(a):
+            entering = a[column + goal - 1]
+            then, places = seen.get(entering, (column, 0))
+            seen[entering] = column, places >> (column - then) | 1 << (width - 1)
+        then, places = seen.get(word, (column, 0))
+        match = places >> (column - then)
+        kept = ((((match & rises) + rises) ^ rises) | match | falls) & full  # no edit along the diagonal
+        if not kept >> goal & 1:
+            edits += 1
+            if edits > limit:
+                return False
+        more, less = falls | full ^ (kept | rises), kept & rises
+        kept >>= 1
+        rises, falls = less | full ^ (kept | more), kept & more
+    return True
+
+
+def few_edits(a: list[int], b: list[int], limit: int) -> bool:
+    """Like ``within``, by the furthest point on each diagonal; fast for a small ``limit``."""
+    n, m = len(a), len(b)
+    last: dict[int, int] = {}
     for edits in range(limit + 1):
-        reach = [-2] * (2 * base + 1)
-        spare = limit - edits
-        for k in range(max(-edits, goal - spare), min(edits, goal + spare) + 1):
-            at = base + k
-            i = last[at] + 1 if edits else 0
-            if last[at - 1] >= i:
-                i = last[at - 1] + 1
-            if last[at + 1] > i:
-                i = last[at + 1]
-            if i > n:
-                i = n
-            if i > m + k:
-                i = m + k
-            if i >= 0 and i >= k:
-                j = i - k
-                while i < n and j < m and a[i] == b[j]:
-                    i += 1
-                    j += 1
-                reach[at] = i
-        if reach[base + goal] >= n:
+        reach = {}
+        for k in range(-edits, edits + 1):  # on diagonal k, a is k words ahead of b
+            i = max(last.get(k, -1) + 1, last.get(k - 1, -1) + 1, last.get(k + 1, -1)) if edits else 0
+            i = min(i, n, m + k)
+            if i < max(0, k):
+                continue
+            while i < n and a[i : i + STRIDE] == b[i - k : i - k + STRIDE]:
+                i = min(i + STRIDE, n)
+            while i < n and i - k < m and a[i] == b[i - k]:
+                i += 1
+            reach[k] = i
+        if reach.get(n - m, -1) >= n:
             return True
         last = reach
     return False
 
 
+def similar(a: list[int], b: list[int], similarity: float) -> bool:
+    """Whether edits (insert, delete, replace a word) are at most 1 - similarity of the longer text."""
+    if len(a) < len(b):
+        a, b = b, a
+    limit = int((1 - similarity) * len(a) + 1e-9)
+    return few_edits(a, b, min(limit, FEW)) or (limit > FEW and within(a, b, limit))
+
+
 def link_group(texts: list[str], similarity: float) -> list[int]:
     """For each text, the position of its cluster's first text.
 
-    Every text is compared with those of other clusters until one is similar; only
-    pairs that are connected already are left out.
+    Every text is aligned with each earlier one that is not connected to it already,
+    unless their lengths or words differ too much. Words are first compared in
+    bins, for all earlier texts at once, which never gives less than they have in common.
     """
-    tokens = [word_hashes(words(x)).tolist() for x in texts]
-    bags = [Counter(x) for x in tokens]
-    clusters: list[list[int]] = []
-    for i, own in enumerate(tokens):
-        joined, rest = [i], []
-        for cluster in clusters:
-            for j in cluster:
-                longer = max(len(own), len(tokens[j]))
-                if min(len(own), len(tokens[j])) >= similarity * longer - 1e-9 and (bags[i] & bags[j]).total() >= similarity * longer - 1e-9 and similar(own, tokens[j], similarity):
-                    joined = cluster + joined
-                    break
-            else:
-                rest.append(cluster)
-        clusters = [*rest, joined]
-    out = [0] * len(texts)
-    for cluster in clusters:
-        for i in cluster:
-            out[i] = min(cluster)
-    return out
+    tokens = [word_hashes(words(x)) for x in texts]
+    bags = [Counter(x.tolist()) for x in tokens]
+    sizes = np.array([len(x) for x in tokens])
+    counts = np.array([np.bincount((x % BINS).astype(np.int64), minlength=BINS) for x in tokens], np.int32)
+    first = np.arange(len(texts))
+    for i in range(1, len(texts)):
+        needed = similarity * np.maximum(sizes[:i], sizes[i]) - 1e-9
+        near = np.flatnonzero(np.minimum(sizes[:i], sizes[i]) >= needed)
+        near = near[np.minimum(counts[near], counts[i]).sum(1) >= needed[near]]
+        own = tokens[i].tolist()
+        for j in near:
+            if first[i] != first[j] and (bags[i] & bags[j]).total() >= needed[j] and similar(own, tokens[j].tolist(), similarity):
+                low, high = sorted((first[i], first[j]))
+                first[first == high] = low
+    return first.tolist()
 
 
 def _compared(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -126,7 +154,9 @@ def _compared(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFr
         first = link_group(pdf["text"].tolist(), similarity)
         return pd.DataFrame({"sketch": pdf["sketch"], "split": pdf["split"], "a": pdf["copy"].to_numpy()[first], "b": pdf["copy"]})
 
-    grouped = entries.join(texts, "copy").select("sketch", "part", "split", "copy", "text").groupBy("sketch", "part")
+    # A set number of partitions, since adaptive execution would merge them by size, and few bytes can take long to align.
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = entries.join(texts, "copy").select("sketch", "part", "split", "copy", "text").repartition(partitions, "sketch", "part").groupBy("sketch", "part")
     return written(grouped.applyInPandas(compare, "sketch long, split boolean, a binary, b binary"), new_run_dir(entries.sparkSession, "links"))
 
 
