@@ -10,8 +10,6 @@ a class.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,7 +23,8 @@ SKETCHES = 12
 SAMPLED = 2
 SHINGLE = 5
 GROUP = 256
-BINS = 1024
+DRAWN = 8
+COLUMNS = 8192
 FEW = 16
 STRIDE = 32
 
@@ -123,61 +122,105 @@ def similar(a: list[int], b: list[int], similarity: float) -> bool:
     return few_edits(a, b, min(limit, FEW)) or (limit > FEW and within(a, b, limit))
 
 
-def link_group(texts: list[str], similarity: float) -> list[int]:
+def pairs_in_common(tokens: list[np.ndarray]) -> np.ndarray:
+    """How many pairs of adjacent words every two texts have in common; a repeated pair counts as often as both have it."""
+    runs = [shingles(x, 2) for x in tokens]
+    owner, runs = np.repeat(np.arange(len(runs)), [len(x) for x in runs]), np.concatenate(runs)
+    order = np.lexsort((owner, runs))
+    owner, runs = owner[order], runs[order]
+    first = np.flatnonzero(np.concatenate([[True], (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])])[: len(runs)])
+    occurrence = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
+    _, column, texts = np.unique(runs + occurrence.astype(np.uint64) * MIX, return_inverse=True, return_counts=True)
+    column = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[column]  # a run of one text alone is in common with none
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(tokens), len(tokens)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):  # bounds memory for long texts
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(tokens), int(column[b - 1]) - start + 1), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def link_group(texts: list[str], similarity: float, roots: list | None = None, sides: list | None = None) -> list[int]:
     """For each text, the position of its cluster's first text.
 
-    Every text is aligned with each earlier one that is not connected to it already,
-    unless their lengths or words differ too much. Words are first compared in
-    bins, for all earlier texts at once, which never gives less than they have in common.
+    Every two texts are aligned that are not connected already, unless they have too
+    few pairs of adjacent words in common: an edit changes two pairs at most. The most
+    alike come first, since they connect most of the others. Texts with equal
+    ``roots`` are connected from the start; if there are several ``sides``, only
+    texts of different ones are compared.
     """
     tokens = [word_hashes(words(x)) for x in texts]
-    bags = [Counter(x.tolist()) for x in tokens]
     sizes = np.array([len(x) for x in tokens])
-    counts = np.array([np.bincount((x % BINS).astype(np.int64), minlength=BINS) for x in tokens], np.int32)
-    first = np.arange(len(texts))
-    for i in range(1, len(texts)):
-        needed = similarity * np.maximum(sizes[:i], sizes[i]) - 1e-9
-        near = np.flatnonzero(np.minimum(sizes[:i], sizes[i]) >= needed)
-        near = near[np.minimum(counts[near], counts[i]).sum(1) >= needed[near]]
-        own = tokens[i].tolist()
-        for j in near:
-            if first[i] != first[j] and (bags[i] & bags[j]).total() >= needed[j] and similar(own, tokens[j].tolist(), similarity):
+    longer = np.maximum(sizes[:, None], sizes)
+    limits = ((1 - similarity) * longer + 1e-9).astype(np.int64)
+    _, first, cluster = np.unique(np.arange(len(texts)) if roots is None else pd.factorize(np.array(roots, object))[0], return_index=True, return_inverse=True)
+    first = first[cluster]
+    near = np.triu(first[:, None] != first, 1) & (np.minimum(sizes[:, None], sizes) >= longer - limits)
+    if sides is not None and len(set(sides)) > 1:
+        near &= np.array(sides)[:, None] != np.array(sides)
+    if near.any():
+        pairs = pairs_in_common(tokens)
+        near &= pairs >= longer - 1 - 2 * limits
+        one, other = np.nonzero(near)
+        order = np.argsort(-pairs[one, other] / np.maximum(longer[one, other], 1), kind="stable")
+        listed = [x.tolist() for x in tokens]
+        for i, j in zip(one[order].tolist(), other[order].tolist(), strict=True):
+            if first[i] != first[j] and similar(listed[i], listed[j], similarity):
                 low, high = sorted((first[i], first[j]))
                 first[first == high] = low
     return first.tolist()
 
 
 def _compared(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Cluster the texts of every ``sketch, part``: ``sketch, split, a, b``, where ``a`` leads the cluster of ``b``."""
+    """Links ``a, b`` between the roots of texts that are found alike within a ``sketch, part``."""
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("copy", ignore_index=True)
-        first = link_group(pdf["text"].tolist(), similarity)
-        return pd.DataFrame({"sketch": pdf["sketch"], "split": pdf["split"], "a": pdf["copy"].to_numpy()[first], "b": pdf["copy"]})
+        first = link_group(pdf["text"].tolist(), similarity, pdf["root"].tolist(), pdf["side"].tolist())
+        found = pd.DataFrame({"a": pdf["root"].to_numpy()[first], "b": pdf["root"]})
+        return found[found["a"] != found["b"]].drop_duplicates()
 
     # A set number of partitions, since adaptive execution would merge them by size, and few bytes can take long to align.
     partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = entries.join(texts, "copy").select("sketch", "part", "split", "copy", "text").repartition(partitions, "sketch", "part").groupBy("sketch", "part")
-    return written(grouped.applyInPandas(compare, "sketch long, split boolean, a binary, b binary"), new_run_dir(entries.sparkSession, "links"))
+    grouped = entries.join(texts, "copy").select("sketch", "part", "side", "copy", "root", "text").repartition(partitions, "sketch", "part").groupBy("sketch", "part")
+    return written(grouped.applyInPandas(compare, "a binary, b binary"), new_run_dir(entries.sparkSession, "links"))
 
 
-def _links(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a, b`` between texts that share a sketch.
+def _connected(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``id, root`` of the texts that are connected by pairs which share a sketch.
 
-    A sketch's texts are clustered in groups of bounded size. Where there are
-    several, the clusters' first texts meet once more, group by group, so that each
-    of them is compared with those of every other group.
+    Groups of bounded size are compared first, each with a few texts drawn from the
+    whole sketch, which connects most near copies. Where a sketch has several groups,
+    every two of its texts that are still not connected are compared after that.
+    Those of its largest cluster only need to meet the rest.
     """
-    def parts(rows: DataFrame) -> DataFrame:
-        sizes = checkpointed(rows.groupBy("sketch").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts")).where("parts > 1"))
-        return (rows.join(broadcast_if_small(sizes), "sketch", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-                .withColumn("own", F.pmod(F.xxhash64("copy"), "parts")))
-
-    first = _compared(parts(entries).withColumn("part", F.col("own")).withColumn("split", F.col("parts") > 1), texts, similarity)
-    leaders = first.where("split and a = b").select("sketch", F.col("a").alias("copy"))
-    meeting = parts(leaders).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    pairs = meeting.withColumn("part", F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).withColumn("split", F.lit(False))
-    second = _compared(pairs, texts, similarity)
-    return first.union(second).where("a != b").select("a", "b")
+    parts = lambda n: F.ceil(n / GROUP)
+    deal = lambda n: F.pmod(F.xxhash64("copy"), n)
+    sizes = checkpointed(entries.groupBy("sketch").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP))
+    rows = entries.join(broadcast_if_small(sizes), "sketch", "left").withColumn("parts", F.coalesce(parts(F.col("n")), F.lit(1)))
+    drawn = F.pmod(F.xxhash64("copy", "sketch"), F.col("n")) < DRAWN
+    own = F.when(drawn, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(deal(F.col("parts"))))
+    grouped = rows.select("sketch", "copy", F.col("copy").alias("root"), F.explode(own).alias("part"), F.lit(0).cast("long").alias("side"))
+    roots = connected_components(_compared(grouped, texts, similarity))
+    if sizes.isEmpty():
+        return roots
+
+    split = (entries.join(broadcast_if_small(sizes.select("sketch")), "sketch").join(broadcast_if_small(roots.toDF("copy", "root")), "copy", "left")
+             .select("sketch", "copy", F.coalesce("root", "copy").alias("root")))
+    split = written(split, new_run_dir(entries.sparkSession, "split"))
+    clusters = (split.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("sketch")
+                .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+                .select("sketch", F.col("main.root").alias("main"), parts(F.col("main.n")).alias("main_parts"), parts(F.col("n") - F.col("main.n")).alias("rest_parts")))
+    all_parts, is_main = F.col("main_parts") + F.col("rest_parts"), F.col("root") == F.col("main")
+    side = F.when(is_main, F.col("rest_parts") + deal(F.col("main_parts"))).otherwise(deal(F.col("rest_parts")))
+    met = F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("rest_parts")).otherwise(all_parts) - 1)
+    meeting = (split.join(broadcast_if_small(checkpointed(clusters)), "sketch").withColumn("side", side).withColumn("met", F.explode(met))
+               .select("sketch", "copy", "root", "side", (F.least("side", "met") * all_parts + F.greatest("side", "met")).alias("part")))
+    merged = connected_components(_compared(meeting, texts, similarity))
+    moved = roots.join(merged.toDF("root", "new_root"), "root", "left").select("id", F.coalesce("new_root", "root").alias("root"))
+    return checkpointed(moved.union(merged.join(roots.select("id"), "id", "left_anti")))
 
 
 def _copy(text: Column) -> Column:
@@ -197,7 +240,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFra
     candidates = written(entries.join(broadcast_if_small(checkpointed(shared)), "sketch"), new_run_dir(spark, "candidates"))
     wanted = broadcast_if_small(checkpointed(candidates.select("copy").distinct()))
     texts = written(docs.select(_copy(F.col("text")).alias("copy"), F.col("text").cast("string").alias("text")).join(wanted, "copy", "left_semi").dropDuplicates(["copy"]), new_run_dir(spark, "texts"))
-    roots = connected_components(_links(candidates, texts, similarity)).toDF("copy", "root")
+    roots = _connected(candidates, texts, similarity).toDF("copy", "root")
 
     # The class is named for its smallest id; a null id only if there is no other.
     per_id = rows.groupBy("copy", "doc_id").agg(F.count(F.lit(1)).alias("repeats"))

@@ -163,6 +163,21 @@ def test_near_copies_share_a_class(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_unlike_copies_meet_their_original(spark):
+    """Copies with different insertions are like their original only, which no other group of comparisons holds."""
+    original = prose(13, 60)
+    copies = []
+    for i in range(2 * near_duplicates.GROUP + 100):
+        at = random.Random(i).randrange(61)
+        copy = " ".join([*original[:at], *(f"own{i}x{k}" for k in range(12)), *original[at:]])
+        if np.isin(near_duplicates.sketches(copy), near_duplicates.sketches(" ".join(original))).any():
+            copies.append((i + 1, copy))
+    assert len(copies) > 2 * near_duplicates.GROUP
+    table = spark.createDataFrame([(0, " ".join(original)), *copies], "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicates(table).collect()} == {0}
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(table).collect()] == [0]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
