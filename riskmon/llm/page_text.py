@@ -38,53 +38,113 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 ASIDE = frozenset("nav footer aside form head title button dialog menu".split())
 OUTER = frozenset(["header"])
 ARTICLE = frozenset(["article", "main"])
-# Words in class, id or role attributes that mark surroundings.
+# Class names, ids and roles that mark surroundings.
 SURROUNDINGS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus footer gdpr menu modal nav navbar "
     "navigation newsletter notice notification paywall popup promo promotion related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Start tags that end an open paragraph, those that end an open element of their kind, and what bounds these.
+ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+LISTS = frozenset("ul ol menu dl table".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def names_of(m: re.Match) -> list[str]:
+    """Whole class names, id and role of a start tag."""
+    return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[4])).lower().split() if m[4] else []
+
+
+def elements(marks: list[re.Match], length: int) -> tuple[list[tuple[int, int]], list[bool]]:
+    """For every start tag, the next markup and text position after its element, and whether it holds an article.
+
+    An end tag that may be left out is where HTML implies it.
+    """
+    ends, holds = [(len(marks), length)] * len(marks), [False] * len(marks)
+    path: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+
+    def close(depth: int, end: tuple[int, int]) -> None:
+        while len(path) > depth:
+            tag, at = path.pop()
+            opened[tag] -= 1
+            ends[at] = end
+
+    for i, m in enumerate(marks):
+        tag = (m[3] or "").lower()
+        if not tag or tag in VOID and tag != "hr":
+            continue
+        if m[2]:
+            if opened[tag]:
+                depth = len(path) - 1
+                while path[depth][0] != tag:
+                    depth -= 1
+                close(depth + 1, (i, m.start()))
+                close(depth, (i + 1, m.end()))
+            continue
+        ended = ("p",) if tag in ENDS_P else ENDS.get(tag, ())
+        if any(opened[x] for x in ended):
+            depth = len(path) - 1
+            while depth >= 0 and path[depth][0] not in ended and (path[depth][0] in INLINE if tag in ENDS_P else path[depth][0] not in LISTS):
+                depth -= 1
+            if depth >= 0 and path[depth][0] in ended:
+                close(depth, (i, m.start()))
+        if tag in VOID or m[4].endswith("/"):
+            ends[i] = i + 1, m.end()
+            continue
+        if tag in ARTICLE and SURROUNDINGS.isdisjoint(names_of(m)):
+            for _, at in reversed(path):
+                if holds[at]:
+                    break
+                holds[at] = True
+        path.append((tag, i))
+        opened[tag] += 1
+    return ends, holds
+
+
 def blocks(page: str | None) -> list[tuple[str, str, bool]]:
-    """(container path, text, within the article) of every block of text outside of surroundings, in order."""
-    page, at, found, line = page or "", 0, [], []
-    path: list[str] = []
-    inside = passed = 0  # open article elements; depth within a passed-over element
-    passing = ""
+    """(container path, text, within the article) of every block of text outside of surroundings, in order.
+
+    Where all articles are within elements named like surroundings, those wrap the page and are not passed over.
+    """
+    page = page or ""
+    marks = list(MARKUP.finditer(page))
+    ends, holds = elements(marks, len(page))
+    found = _blocks(page, marks, ends, [False] * len(marks))
+    return found if any(x[2] for x in found) or not any(holds) else _blocks(page, marks, ends, holds)
+
+
+def _blocks(page: str, marks: list[re.Match], ends: list[tuple[int, int]], kept: list[bool]) -> list[tuple[str, str, bool]]:
+    at, i, inside = 0, 0, 0  # inside: open article elements
+    found, line, path = [], [], []
 
     def finish() -> None:
         if text := " ".join(html.unescape("".join(line)).split()):
             found.append(("/".join(path), text, inside > 0))
         line.clear()
 
-    for m in MARKUP.finditer(page):
-        if not passed and m.start() > at:
-            line.append(page[at : m.start()])
-        at = m.end()
+    while i < len(marks):
+        m = marks[i]
+        line.append(page[at : m.start()])
+        at, i = m.end(), i + 1
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if passed:
-            if tag == passing and not m[4].endswith("/"):
-                passed += -1 if m[2] else 1
-            continue
-        names = () if m[2] or not m[4] else WORD.findall(" ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m[4])).lower())
-        if not m[2] and tag not in VOID and tag not in ("html", "body") and tag not in ARTICLE and (tag in ASIDE or (tag in OUTER and not inside) or not SURROUNDINGS.isdisjoint(names)):
+        names = [] if m[2] else names_of(m)
+        if not m[2] and tag not in VOID and tag not in ("html", "body") and tag not in ARTICLE and not kept[i - 1] and (tag in ASIDE or (tag in OUTER and not inside) or not SURROUNDINGS.isdisjoint(names)):
             finish()
-            passing, passed = tag, 1
+            i, at = ends[i - 1]
         elif tag not in INLINE:
             finish()
             if tag in ARTICLE:
                 inside = max(0, inside + (-1 if m[2] else 1))
             if tag in ("div", "section", "table", *ARTICLE):
                 if not m[2]:
-                    path.append(".".join([tag, *names[:3]]))
+                    path.append(".".join([tag, *WORD.findall(" ".join(names))[:3]]))
                 elif any(x.split(".")[0] == tag for x in path):
                     while path.pop().split(".")[0] != tag:
                         pass
-    if not passed:
-        line.append(page[at:])
-        finish()
+    line.append(page[at:])
+    finish()
     return found
 
 

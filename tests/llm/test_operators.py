@@ -143,6 +143,20 @@ def test_page_template_is_deduced(spark):
     assert [r["text"] for r in found] == [f"Story number {i}" for i in range(12)]
 
 
+@pytest.mark.parametrize(("page", "expected"), [
+    ("<div class='page has-sidebar'><article>Story</article></div>", "Story"),
+    ("<div class='page sidebar'>Menu<article>Story</article></div>", "Story"),
+    ("<form id=f><main>Story</main></form>", "Story"),
+    ("<article>Story</article><div class=related><article>Other</article></div>", "Story"),
+    ("<p class=ad>Buy<p>Story", "Story"),
+    ("<p class=ad>Buy <b>now</b><div>Story</div>", "Story"),
+    ("<ul><li class=share>Send<ul><li>it</ul><li>Story</ul>end", "Story end"),
+    ("<div class=ad>Buy<div>now</div></div>Story", "Story"),
+])
+def test_surroundings_end_before_the_article(page, expected):
+    assert page_text.main_text(page, set()) == expected
+
+
 def test_near_copies_share_a_class(spark, odd, none):
     original = prose(11, 400)
     copies = []
