@@ -148,20 +148,22 @@ def _blocks(page: str, marks: list[re.Match], ends: list[tuple[int, int]], kept:
     return found
 
 
-def token(path: str, text: str = "") -> int:
-    """A signed 64-bit name for a container or for a text within it."""
-    return int(pd.util.hash_array(np.array([f"{path}\n{text}"], object), categorize=False).view(np.int64)[0])
+def tokens(found: list[tuple[str, str]]) -> list[int]:
+    """Signed 64-bit names for containers (with an empty text) and for texts within them."""
+    return pd.util.hash_array(np.array([f"{path}\n{text}" for path, text in found], object), categorize=False).view(np.int64).tolist() if found else []
 
 
 def main_text(page: str | None, template: set[int]) -> str:
     """The blocks in the slots of a page's template, joined by spaces.
 
-    If there is an article element, only its blocks count, and all of them do.
+    If there is an article element, only the slots within it count. Where it has
+    none, the host's pages are copies of one article, which is kept.
     """
     found = blocks(page)
-    if any(x[2] for x in found):
-        return " ".join(text for _, text, inside in found if inside)
-    return " ".join(text for path, text, _ in found if not template or token(path, text) not in template)
+    article = [x for x in found if x[2]]
+    chosen = article or found
+    own = [x[1] for x, key in zip(chosen, tokens([x[:2] for x in chosen]), strict=True) if key not in template] if template else []
+    return " ".join(own if own or (template and not article) else [x[1] for x in chosen])
 
 
 def host_templates(pages: DataFrame, host: Column, least_pages: int = 8, least_tokens: int = 3, share: float = 0.5) -> DataFrame:
@@ -170,17 +172,17 @@ def host_templates(pages: DataFrame, host: Column, least_pages: int = 8, least_t
     An occurrence vector is kept as a hash that adds up over pages in any order, so
     a host of any size needs one row per token and task. A class is valid if it has
     ``least_tokens`` tokens, a container among them, on at least ``least_pages``
-    pages and ``share`` of the host's. Text within an article element is no token.
+    pages and ``share`` of the host's.
     """
     def count(batches):
         for batch in batches:
             rows: dict[tuple[str, int, bool], list[int]] = {}
             for name, page_id, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                found = [x for x in blocks(page) if not x[2]]
-                tokens = Counter((token(p), False) for p in {x[0] for x in found})
-                tokens.update((token(p, text), True) for p, text, _ in found)
-                tokens[(0, False)] = 1  # the page itself
-                for (key, is_text), n in tokens.items():
+                found = [x[:2] for x in blocks(page)]
+                seen = Counter((key, False) for key in tokens([(p, "") for p in {x[0] for x in found}]))
+                seen.update((key, True) for key in tokens(found))
+                seen[(0, False)] = 1  # the page itself
+                for (key, is_text), n in seen.items():
                     row = rows.setdefault((name, key, is_text), [0, 0])
                     row[0] += 1
                     row[1] ^= hash((page_id, n))  # integers hash alike in every process

@@ -143,6 +143,14 @@ def test_page_template_is_deduced(spark):
     assert [r["text"] for r in found] == [f"Story number {i}" for i in range(12)]
 
 
+def test_page_template_reaches_into_articles(spark):
+    page = "<body><article><div class=x1>Read this in our app</div><div class=x2>{}</div><div class=x3>Written by our desk</div></article>"
+    rows = [(i, f"http://h.example/{i}", page.format(f"Story number {i}")) for i in range(12)]
+    rows += [(i, f"http://copies.example/{i}", page.format("One story")) for i in range(12, 24)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [f"Story number {i}" for i in range(12)] + ["Read this in our app One story Written by our desk"] * 12
+
+
 @pytest.mark.parametrize(("page", "expected"), [
     ("<div class='page has-sidebar'><article>Story</article></div>", "Story"),
     ("<div class='page sidebar'>Menu<article>Story</article></div>", "Story"),
