@@ -104,4 +104,4 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
-    return backoff_lm.score_documents(read(spark, sf_dir, "documents"))
+    return backoff_lm.score_documents(read(spark, sf_dir, "documents"), order=3)

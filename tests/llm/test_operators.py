@@ -22,6 +22,7 @@ from riskmon.llm import (
     page_text,
     personal_data,
     quality_knn,
+    queries,
     source_mix,
     text,
     token_files,
@@ -273,6 +274,13 @@ def test_token_files_round_trip(spark, odd, none):
     assert token_files.token_index(spark, empty).count() == 0
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    folder = new_run_dir(spark, "test-documents")
+    spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "x b d d")], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r["doc_id"]: r["log10_sum"] for r in queries.language_model_scores(spark, folder).collect()}
+    assert found[1] == pytest.approx(np.log10(0.4**2 * 1 / 10) + np.log10(0.4) + np.log10(1))
+
+
 def test_backoff_scores_equal_brute_force(spark, odd, none):
     texts = [" ".join(prose(30 + i, 40, vocabulary=12)) for i in range(12)] + ["w1 unheard w2", None, ""]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
