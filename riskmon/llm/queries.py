@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskmon.llm import (
     backoff_lm,
     decontaminate,
+    filter_audit,
     language_id,
     near_duplicates,
     page_text,
@@ -105,3 +106,22 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's words."""
     return backoff_lm.score_documents(read(spark, sf_dir, "documents"), order=3)
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order in which they can run.
+
+    A: under 200 words; B: under half of the words distinct; C: over 2% capitals;
+    D: holds a symbol such as # or $; E: repeats the text of an earlier document.
+    """
+    checks = filter_audit.repeated_texts(filter_audit.text_checks(read(spark, sf_dir, "documents")))
+    labels = read(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failures = {
+        "A": F.col("words") < 200,
+        "B": 100 * F.col("distinct_words") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 2 * F.col("chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("repeated"),
+    }
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.audit_filters(checks.join(labels, "doc_id", "left"), failures, F.col("source"), losses)
