@@ -16,6 +16,7 @@ from riskmon.llm import (
     page_text,
     personal_data,
     quality_knn,
+    simhash,
     source_mix,
     token_files,
     vector_search,
@@ -125,3 +126,8 @@ def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     }
     losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
     return filter_audit.audit_filters(checks.join(labels, "doc_id", "left"), failures, F.col("source"), losses)
+
+
+def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its fingerprint and the component of near copies it belongs to."""
+    return simhash.near_copies(read(spark, sf_dir, "documents"))
