@@ -15,6 +15,7 @@ from riskmon.llm import (
     near_duplicates,
     page_text,
     personal_data,
+    prefix_trie,
     quality_knn,
     simhash,
     source_mix,
@@ -131,3 +132,13 @@ def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its fingerprint and the component of near copies it belongs to."""
     return simhash.near_copies(read(spark, sf_dir, "documents"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """One row for every distinct beginning of the conversations, with what sharing it would save."""
+    paths = prefix_trie.conversation_paths(turns, conversations)
+    nodes = prefix_trie.prefix_trie(paths).join(prefix_trie.ending_digests(paths), "node", "left")
+    whole = lambda name: F.col(name).cast("long").alias(name)
+    return nodes.select(
+        *[whole(c) for c in ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves")],
+        F.col("saved_chars").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
