@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskmon.functions import economics as econ
 from riskmon.functions.columns import col
+from riskmon.session import broadcast_if_small, checkpointed
 
 DERIVED_FEATURES = [
     "loan_to_income",
@@ -53,9 +54,13 @@ def rate_residual(df: DataFrame, by: list[str] | None = None, grade: str = "sub_
     """int_rate minus the mean non-null int_rate of the same (by..., sub-grade)."""
     by = list(by or [])
     keys = [*by, grade]
-    # At most (groups x 35 sub-grades) rows: broadcast, so the loan rows are never
+    # 35 sub-grades per group: usually few enough to broadcast, so the loan rows are not
     # shuffled by a (month, grade) key that one popular grade would dominate.
-    means = F.broadcast(df.groupBy(*keys).agg(F.avg("int_rate").alias("_grade_rate")))
+    means = df.groupBy(*keys).agg(F.avg("int_rate").alias("_grade_rate"))
+    if by and by != ["month"]:
+        means = broadcast_if_small(checkpointed(means))
+    else:
+        means = F.broadcast(means)
     joined = df.join(means, keys, "left")
     return joined.withColumn("int_rate_residual", col("int_rate") - F.col("_grade_rate")).drop("_grade_rate")
 

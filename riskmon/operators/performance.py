@@ -25,13 +25,20 @@ KS_LIMITS = (0.40, 0.30)
 BRIER_LIMITS = (0.16, 0.22)
 
 
-def score_curve(df: DataFrame, by: list[str], score: str = "pd", label: str = "is_default", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """(by..., score, pos, neg, cum_pos, cum_neg, tot_pos, tot_neg), descending scores."""
-    dist = df.groupBy(*by, F.col(score).alias("score")).agg(
+def score_counts(df: DataFrame, by: list[str], score: str = "pd", label: str = "is_default") -> DataFrame:
+    """(by..., score, pos, neg): defaults and non-defaults at each distinct score.
+
+    Counts of several tables can be added up, and those of withdrawn rows taken off.
+    """
+    return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"),
     )
-    return running_sums(dist, by, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
+
+
+def score_curve(df: DataFrame, by: list[str], score: str = "pd", label: str = "is_default", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """(by..., score, pos, neg, cum_pos, cum_neg, tot_pos, tot_neg), descending scores."""
+    return running_sums(score_counts(df, by, score, label), by, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
 
 
 def ranking_metrics(curve: DataFrame, by: list[str]) -> DataFrame:
@@ -103,3 +110,22 @@ def performance_report(df: DataFrame, by: list[str], score: str = "pd", label: s
     rep = join_groups(base, ranks, by)
     cols = [*by, "n_samples", "n_defaults", "default_rate", "auc", "ks", "brier", "pr_auc"]
     return with_statuses(rep.select(*cols))
+
+
+def report_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """The performance report from :func:`score_counts` alone, without the rows behind them."""
+    squares = F.col("pos") * F.pow(F.col("score") - 1, 2) + F.col("neg") * F.pow("score", 2)
+    totals = counts.groupBy(*by).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n_samples"), F.sum("pos").alias("n_defaults"), F.sum(squares).alias("_squares")
+    )
+    single = (F.col("n_defaults") == 0) | (F.col("n_defaults") == F.col("n_samples"))
+    base = totals.select(
+        *by,
+        "n_samples",
+        "n_defaults",
+        (F.col("n_defaults") / F.col("n_samples")).alias("default_rate"),
+        F.when(single, F.lit(0.25)).otherwise(F.col("_squares") / F.col("n_samples")).alias("brier"),
+    )
+    ranks = ranking_metrics(running_sums(counts, by, "score", ["pos", "neg"], descending=True), by)
+    cols = [*by, "n_samples", "n_defaults", "default_rate", "auc", "ks", "brier", "pr_auc"]
+    return with_statuses(join_groups(base, ranks, by).select(*cols))

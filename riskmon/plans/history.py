@@ -1,22 +1,23 @@
-"""The stored monitoring history: seven tables partitioned by month, and a report.
+"""The stored monitoring history: seven result tables and an alert report for every month.
 
-Writing a run replaces every processed month in every table, including months
-for which a table now has no rows (a quiet month's old alerts must go).
-Months with new rows are replaced by dynamic partition overwrite; a processed
-month without new rows gets its partition overwritten with an empty frame.
-Each table write can be repeated safely, and the alert summary is written last.
+A run's tables are published together (see :mod:`riskmon.sources.published`): readers see
+each month as one run left it, in every table, and a run that fails changes nothing. A
+processed month is replaced everywhere, also where a table has no rows for it now (a quiet
+month's old alerts go). The latest report is that of the latest month stored.
 
 Reading a table that was never written gives an empty frame with its schema.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmon.plans.monitor import RESULT_TABLES
+from riskmon.sources.published import PublishedTables, new_run
 
 TABLE_SCHEMAS = {
     "performance": "month string, n_samples bigint, n_defaults bigint, default_rate double, auc double, ks double, "
@@ -35,7 +36,7 @@ TABLE_SCHEMAS = {
     "alert_summary": "month string, n_critical bigint, n_warnings bigint, retrain boolean, overall_status string",
 }
 
-REPORT_DIR = "latest_report"
+REPORTS = "reports"
 
 
 def table_schema(name: str) -> T.StructType:
@@ -47,68 +48,41 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table_schema(name).fields])
 
 
-def table_path(history_dir: str, name: str) -> str:
-    return f"{history_dir.rstrip('/')}/{name}"
-
-
-def _writer(df: DataFrame, fmt: str):
-    writer = df.write.mode("overwrite").format(fmt)
-    return writer.option("header", True) if fmt == "csv" else writer
-
+def write_tables(tables: dict[str, DataFrame], history: PublishedTables, run: str) -> None:
+    """Write result tables for a run, several at a time; publishing is left to the caller.
 
-def replace_months(df: DataFrame, path: str, months: list[str], fmt: str = "parquet") -> None:
-    """Make ``path`` hold exactly ``df``'s rows for each of ``months``; other months untouched.
-
-    ``fmt`` is ``parquet`` (default) or ``csv`` (with a header row).
+    With alerts and their summary among them, the months' reports are written too.
     """
-    df = df.filter(F.col("month").isin(months))
-    _writer(df, fmt).option("partitionOverwriteMode", "dynamic").partitionBy("month").save(path)
-    present = {r["month"] for r in df.select("month").distinct().collect()}
-    empty = df.sparkSession.createDataFrame([], df.drop("month").schema)
-    for month in sorted(set(months) - present):
-        _writer(empty, fmt).save(f"{path}/month={month}")
+    frames = {name: conform(df, name) for name, df in tables.items()}
+    if {"alerts", "alert_summary"} <= frames.keys():
+        reports = alert_report(frames["alert_summary"], frames["alerts"], frames["alert_summary"].select("month"))
+        frames[REPORTS] = reports.select("month", "report")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: history.write(frames[name], name, run), frames))
 
 
 def write_results(tables: dict[str, DataFrame], history_dir: str, months: list[str], fmt: str = "parquet") -> None:
-    """Store the seven result tables for ``months``, alert summary last."""
-    for name in RESULT_TABLES:
-        replace_months(conform(tables[name], name), table_path(history_dir, name), months, fmt)
+    """Store result tables (all seven, or fewer) so that they hold exactly these rows for ``months``."""
+    if not months:
+        return
+    history = PublishedTables(next(iter(tables.values())).sparkSession, history_dir, fmt)
+    run = new_run()
+    write_tables({name: df.filter(F.col("month").isin(months)) for name, df in tables.items()}, history, run)
+    history.publish(run, months)
 
 
 def read_table(spark: SparkSession, history_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A stored result table with its declared schema; empty when never written.
+    """A stored result table with its declared schema; empty when never written."""
+    return PublishedTables(spark, history_dir, fmt).read(name, table_schema(name))
 
-    CSV tables are read as text by header name and cast, so column order in the
-    files never matters.
-    """
-    schema = table_schema(name)
-    path = table_path(history_dir, name)
-    try:
-        if fmt == "csv":
-            raw = (
-                spark.read.option("header", True)
-                .option("inferSchema", False)
-                .option("recursiveFileLookup", False)
-                .option("basePath", path)
-                .csv(path)
-            )
-            return raw.select(*[F.col(f.name).cast("string").try_cast(f.dataType).alias(f.name) for f in schema.fields])
-        df = spark.read.schema(schema).parquet(path)
-        df.schema  # resolves the path now, so a missing table is caught here
-        return df.select(*schema.fieldNames())
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def stored_months(spark: SparkSession, history_dir: str) -> DataFrame:
-    """Months present in the stored alert summary (every processed month has a row)."""
-    return read_table(spark, history_dir, "alert_summary").select("month").distinct()
+
+def clear_month(spark: SparkSession, history_dir: str, month: str) -> None:
+    """Leave no rows of a month in any table."""
+    PublishedTables(spark, history_dir).publish(new_run(), [month])
 
 
 def alert_report(summary: DataFrame, log: DataFrame, month: DataFrame | None = None) -> DataFrame:
-    """One row for the latest month (or ``month``'s single row): counts and a JSON report.
+    """One row for the latest month, or for each of the months in ``month``: counts and a JSON report.
 
     The report nests the month's status, counts, retrain flag, generation time
     (UTC, ISO-8601) and its alerts in position order.
@@ -151,37 +125,7 @@ def alert_report(summary: DataFrame, log: DataFrame, month: DataFrame | None = N
     )
 
 
-def save_report(report: DataFrame, history_dir: str) -> None:
-    report.select("report").coalesce(1).write.mode("overwrite").text(f"{history_dir.rstrip('/')}/{REPORT_DIR}")
-
-
-def read_report(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The saved latest report as a single ``report`` string column (empty when absent)."""
-    try:
-        df = spark.read.text(f"{history_dir.rstrip('/')}/{REPORT_DIR}")
-        df.schema
-        return df.select(F.col("value").alias("report"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "report string")
-
-
-def clear_month(spark: SparkSession, history_dir: str, month: str) -> None:
-    """Leave no rows of a month in any table; the saved report goes back to the latest month left."""
-    empty = {name: spark.createDataFrame([], table_schema(name)) for name in RESULT_TABLES}
-    write_results(empty, history_dir, [month])
-    summary = read_table(spark, history_dir, "alert_summary")
-    if summary.take(1):
-        save_report(alert_report(summary, read_table(spark, history_dir, "alerts")), history_dir)
-
-
-def upsert_month(tables: dict[str, DataFrame], history_dir: str, month: str, report: DataFrame | None = None) -> None:
-    """Replace one month in all seven tables; rewrite the report if it is now the latest."""
-    write_results(tables, history_dir, [month])
-    if report is None:
-        return
-    spark = report.sparkSession
-    latest = stored_months(spark, history_dir).agg(F.max("month")).first()[0]
-    if latest == month:
-        save_report(report.filter(F.col("month") == month), history_dir)
+def read_report(spark: SparkSession, history_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The latest month's report as a single ``report`` string column (empty when there is none)."""
+    reports = PublishedTables(spark, history_dir, fmt).read(REPORTS, "month string, report string")
+    return reports.orderBy(F.desc("month")).limit(1).select("report")

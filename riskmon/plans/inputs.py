@@ -1,7 +1,7 @@
 """The shared inputs of the monitoring jobs, built once per data folder.
 
-The deduplicated current table and the scored table are written once per run
-(see ``materialize``); everything else is a lazy DataFrame.
+The scored table is written once per run (see ``materialize``); everything else is a
+lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from riskmon.functions.columns import clip_score
 from riskmon.operators import drift, features, scoring
 from riskmon.sources import batches
 from riskmon.session import broadcast_if_small, checkpointed, new_run_dir, written
-from riskmon.sources.tables import LoanTables
+from riskmon.sources.tables import REQUIRED_FEATURES, LoanTables
 
 BY_MONTH = ["month"]
 
@@ -27,7 +27,8 @@ class MonitorInputs:
 
     ``arrived_before`` limits the files to those that arrived before a moment,
     which rebuilds the history as it stood then. ``months`` limits every
-    monthly result to the given months. With ``materialize`` the scored table
+    monthly result to the given months. ``current_rows`` are current rows that the
+    caller keeps up to date; without them they are found in the loan table. With ``materialize`` the scored table
     (every current application with its score and economics) is written once
     as Parquet below the shared checkpoint folder and read back, so every
     report scans the deduplicated, scored rows instead of redoing that work,
@@ -45,6 +46,7 @@ class MonitorInputs:
     materialize: bool = True
     work_dir: str | None = None
     file_registry: DataFrame | None = None
+    current_rows: DataFrame | None = None
 
     @cached_property
     def work(self) -> str:
@@ -68,8 +70,11 @@ class MonitorInputs:
 
     @cached_property
     def file_checks(self) -> DataFrame:
-        """Per-file validation (one row per file), checkpointed once per run."""
-        return checkpointed(batches.file_checks(self.tables.loans, self.files))
+        """Per-file validation, one row for each of the files in question."""
+        checks = batches.registered_checks(self.tables)
+        if self.file_registry is None and self.arrived_before is None:
+            return checks
+        return checkpointed(checks.join(broadcast_if_small(self.files.select("file_id")), "file_id", "left_semi"))
 
     @cached_property
     def deduplicated(self) -> DataFrame:
@@ -78,28 +83,24 @@ class MonitorInputs:
 
     def rows(self, *columns: str) -> DataFrame:
         """Lazy current rows with app_id, month and the named columns (all, if none are named)."""
-        cur = batches.current_applications(self.tables.loans, self.files, self.file_checks, list(columns) or None)
+        if self.current_rows is not None:
+            return self.current_rows.select("app_id", "month", *[c for c in columns if c not in ("app_id", "month")]) if columns else self.current_rows
         if self.months is not None:
-            cur = cur.filter(F.col("month").isin(self.months))
-        return cur
-
-    @cached_property
-    def current(self) -> DataFrame:
-        """One current row per application (accepted files, latest arrival).
-
-        When materialised it is read from the written scored table if a report has
-        asked for that already, and otherwise written without any scores.
-        """
-        if not self.materialize:
-            return self.deduplicated
-        if "scored" in self.__dict__:
-            return self.scored.select(*batches.APPLICATION_COLUMNS)
-        return written(self.deduplicated, f"{self.work}/current")
+            return batches.current_in_months(self.tables.loans, self.file_checks, self.months, list(columns) or None)
+        return batches.current_applications(self.tables.loans, self.files, self.file_checks, list(columns) or None)
 
     @cached_property
     def scores(self) -> DataFrame:
         """app_id -> current pd_score, lgd_hat, ead_ratio of the monitored model."""
-        return scoring.model_scores(self.tables.scores, self.model_version)
+        log = self.tables.scores
+        if self.months is not None or self.current_rows is not None:
+            # A few months' applications: the other scores are left out before the shuffle where Spark can.
+            log = log.join(self.rows("file_id").select("app_id"), "app_id", "left_semi")
+        return scoring.model_scores(log, self.model_version)
+
+    def priced(self, *columns: str) -> DataFrame:
+        """Lazy scores, economics and approval of current rows, with the named columns; no others are read."""
+        return scoring.score_and_approve(self.rows("funded_amnt", "int_rate", "term", *columns), self.scores, self.hurdle)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -141,8 +142,17 @@ class MonitorInputs:
         return checkpointed(features.drift_features(self.baseline, []))
 
     def production_features(self, by: list[str] | None = None) -> DataFrame:
-        """Current rows with derived features; rate residuals within each month."""
-        return features.drift_features(self.current, by if by is not None else BY_MONTH)
+        """Current rows with derived features; rate residuals within each month.
+
+        Read from the scored table if that exists; otherwise the features alone are
+        read, and written once.
+        """
+        by = BY_MONTH if by is None else by
+        columns = ["app_id", "month", *REQUIRED_FEATURES, *[c for c in by if c != "month"]]
+        if "scored" in self.__dict__:
+            return features.drift_features(self.scored.select(*columns), by)
+        rows = self.rows(*columns[2:])
+        return features.drift_features(written(rows, f"{self.work}/features_{'_'.join(by)}") if self.materialize else rows, by)
 
     @cached_property
     def profile(self) -> drift.BaselineProfile:

@@ -46,8 +46,7 @@ def _stored(report: DataFrame, table: str) -> DataFrame:
     """Keep a monthly report as the named result table of a fresh history; returns the report."""
     report = checkpointed(report)
     months = [r["month"] for r in report.select("month").distinct().collect()]
-    path = history.table_path(new_run_dir(report.sparkSession, "history"), table)
-    history.replace_months(history.conform(report, table), path, months)
+    history.write_results({table: report}, new_run_dir(report.sparkSession, "history"), months)
     return report
 
 
@@ -56,14 +55,14 @@ def _stored(report: DataFrame, table: str) -> DataFrame:
 
 def current_applications_job(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated current applications, written partitioned by month and read back."""
-    cur = _inputs(spark, root, materialize=False).current
+    cur = _inputs(spark, root).rows()
     return written(cur, new_run_dir(spark, "current_applications"), ["month"])
 
 
 def ingest_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-file validation; rows of rejected files are written to a quarantine table."""
     t = LoanTables(spark, root)
-    checks = checkpointed(batches.file_checks(t.loans, t.files))
+    checks = batches.registered_checks(t)
     out = new_run_dir(spark, "quarantine")
     batches.quarantined_rows(t.loans, checks).write.mode("overwrite").parquet(out)
     return checks.drop("arrived_at")
@@ -81,20 +80,20 @@ def read_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring and economics
 
 
-def _scored(spark, root) -> DataFrame:
-    """The scored table, for queries that read it once (no need to write it)."""
-    return _inputs(spark, root, materialize=False).scored
-
-
 def _with_score(spark, root) -> DataFrame:
     """Current rows that have a usable champion PD, with loss components."""
-    return _scored(spark, root).filter(F.col("pd").isNotNull())
+    return _inputs(spark, root).priced().filter(F.col("pd").isNotNull())
+
+
+def _rows(spark, root, *columns: str) -> DataFrame:
+    """Current rows with the named columns; no others are read."""
+    return _inputs(spark, root).rows(*columns)
 
 
 def score_and_approve_job(spark: SparkSession, root: str) -> DataFrame:
     """Scores every current application once and writes the scored table by month."""
     cols = ["app_id", "month", "partner_id", "is_default", "pd", "lgd", "ead", "el", "ep", "ep_ratio", "approved"]
-    scored = _inputs(spark, root, materialize=False).scored.select(*cols)
+    scored = _inputs(spark, root).priced("partner_id", "is_default").select(*cols)
     return written(scored, new_run_dir(spark, "scored"), ["month"])
 
 
@@ -118,7 +117,7 @@ def approve_loans_job(spark, root, hurdle: float = 0.0):
 
 
 def interest_income_job(spark, root):
-    cur = _inputs(spark, root, materialize=False).current
+    cur = _rows(spark, root, "funded_amnt", "int_rate", "term")
     return cur.select("app_id", "month", econ.interest_income().alias("income"))
 
 
@@ -135,12 +134,13 @@ def score_ead_job(spark, root):
 
 
 def classify_default_job(spark, root, threshold: float = 0.5):
-    s = _scored(spark, root).select("app_id", "month", F.col("pd").alias("pd_score"))
+    inp = _inputs(spark, root)
+    s = inp.rows("file_id").join(inp.scores, "app_id", "left").select("app_id", "month", "pd_score")
     return scoring.classify_default(s, threshold)
 
 
 def score_formula_job(spark, root):
-    cur = _inputs(spark, root, materialize=False).current
+    cur = _rows(spark, root, "sub_grade_num", "dti", "funded_amnt")
     return scoring.score_formula(cur).select("app_id", "month", "pd", "lgd", "ead")
 
 
@@ -148,21 +148,23 @@ def score_formula_job(spark, root):
 
 
 def installment_job(spark, root):
-    return _inputs(spark, root, materialize=False).current.select("app_id", "month", econ.installment().alias("installment"))
+    cur = _rows(spark, root, "funded_amnt", "int_rate", "term")
+    return cur.select("app_id", "month", econ.installment().alias("installment"))
 
 
 def affordability_features_job(spark, root):
-    cur = features.affordability_features(_inputs(spark, root, materialize=False).current)
+    cur = features.affordability_features(_rows(spark, root, "funded_amnt", "int_rate", "term", "annual_inc"))
     return cur.select("app_id", "month", "loan_to_income", "payment_burden", "log_annual_inc")
 
 
 def interaction_features_job(spark, root):
-    cur = features.interaction_features(_inputs(spark, root, materialize=False).current)
+    cur = features.interaction_features(_rows(spark, root, "dti", "term", "annual_inc", "emp_length"))
     return cur.select("app_id", "month", "dti_x_term", "inc_stability")
 
 
 def rate_residual_job(spark, root):
-    cur = features.rate_residual(_inputs(spark, root).current, M)
+    rows = written(_rows(spark, root, "int_rate", "sub_grade_num"), new_run_dir(spark, "rates"))
+    cur = features.rate_residual(rows, M)
     return cur.select("app_id", "month", "int_rate_residual")
 
 
@@ -331,11 +333,11 @@ def calibration_report_job(spark, root):
 
 
 def portfolio_metrics_job(spark, root):
-    return _stored(portfolio.portfolio_metrics(_scored(spark, root), M), "portfolio")
+    return _stored(portfolio.portfolio_metrics(_inputs(spark, root).priced("is_default"), M), "portfolio")
 
 
 def backtest_comparison_job(spark, root):
-    book = portfolio.portfolio_metrics(_scored(spark, root), M)
+    book = portfolio.portfolio_metrics(_inputs(spark, root).priced("is_default"), M)
     cmp = portfolio.backtest_comparison(book, LoanTables(spark, root).backtest)
     return cmp.select(
         "month",
@@ -380,8 +382,7 @@ def alert_log_job(spark, root):
     """All alerts; stored as the alerts result table of a fresh history."""
     res = _monitor(spark, root)
     out = new_run_dir(spark, "history")
-    months = _months(res)
-    history.replace_months(history.conform(res.alert_log, "alerts"), history.table_path(out, "alerts"), months)
+    history.write_results({"alerts": res.alert_log}, out, _months(res))
     return history.read_table(spark, out, "alerts")
 
 
@@ -406,12 +407,10 @@ def _months(res: MonitorResults) -> list[str]:
 
 
 def run_history(spark: SparkSession, inputs: MonitorInputs | OwnInputs, history_dir: str) -> MonitorResults:
-    """Score once, monitor every month, store all seven tables and the latest report."""
+    """Score once, monitor every month, publish all seven tables and the months' reports."""
     res = monitor(inputs, keep=checkpointed)
     months = _months(res)
     history.write_results(res.tables(), history_dir, months)
-    if months:
-        history.save_report(history.alert_report(res.alert_summary, res.alert_log), history_dir)
     return res
 
 
@@ -459,9 +458,7 @@ def monitor_month(spark: SparkSession, root: str, month: str, history_dir: str,
     if not inputs.scored.take(1):
         history.clear_month(spark, history_dir, month)
         return spark.createDataFrame([], history.table_schema("alert_summary"))
-    res = monitor(inputs, keep=checkpointed)
-    report = history.alert_report(res.alert_summary, res.alert_log, spark.createDataFrame([(month,)], "month string"))
-    history.upsert_month(res.tables(), history_dir, month, report)
+    history.write_results(monitor(inputs, keep=checkpointed).tables(), history_dir, [month])
     return history.read_table(spark, history_dir, "alert_summary").filter(F.col("month") == month)
 
 
@@ -487,7 +484,7 @@ def latest_kpi_deltas_job(spark, root):
 
 
 def latest_portfolio_job(spark, root):
-    return dashboard.latest_portfolio(portfolio.portfolio_metrics(_scored(spark, root), M))
+    return dashboard.latest_portfolio(portfolio.portfolio_metrics(_inputs(spark, root).priced("is_default"), M))
 
 
 def metric_trends_job(spark, root):
@@ -502,7 +499,7 @@ def active_alerts_job(spark, root):
 
 def ingested_periods_job(spark, root, cutoff: str = "2019-01-01 00:00:00"):
     t = LoanTables(spark, root)
-    return dashboard.ingested_periods(batches.file_checks(t.loans, t.files), cutoff)
+    return dashboard.ingested_periods(batches.registered_checks(t), cutoff)
 
 
 # ---------------------------------------------------------------- raw exports and model input
@@ -566,14 +563,13 @@ def woe_fit_job(spark, root):
 
 def woe_apply_job(spark, root):
     woe = encoding.woe_fit(_training(spark, root))
-    out = encoding.woe_apply(_inputs(spark, root).current, woe)
+    out = encoding.woe_apply(_rows(spark, root, "home_ownership", "purpose"), woe)
     return out.select("app_id", "month", "home_ownership_woe", "purpose_woe")
 
 
 def winsorize_job(spark, root):
-    inp = _inputs(spark, root)
-    bounds = encoding.fit_winsor_bounds(inp.baseline)
-    return encoding.winsorize(inp.current, bounds).select("app_id", "month", *encoding.WINSORIZED_FEATURES)
+    bounds = encoding.fit_winsor_bounds(LoanTables(spark, root).baseline)
+    return encoding.winsorize(_rows(spark, root, *encoding.WINSORIZED_FEATURES), bounds).select("app_id", "month", *encoding.WINSORIZED_FEATURES)
 
 
 def model_input_frame(spark, root) -> DataFrame:

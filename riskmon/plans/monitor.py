@@ -9,7 +9,9 @@ features: adding months adds rows, not jobs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ from riskmon.plans.inputs import MonitorInputs
 from riskmon.plans.own_data import OwnInputs
 
 MONTH = ["month"]
+REPORTS = ["psi_report", "performance", "calibration", "portfolio", "prediction_drift"]
 
-# The seven stored result tables, in the order they are written; the alert
-# summary goes last so that a reader never sees a summary without its details.
+# The seven stored result tables.
 RESULT_TABLES = [
     "performance",
     "calibration",
@@ -34,22 +36,90 @@ RESULT_TABLES = [
 ]
 
 
+def keep_as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 @dataclass
 class MonitorResults:
-    months: DataFrame
-    psi: DataFrame
-    psi_report: DataFrame
-    performance: DataFrame
-    calibration: DataFrame
-    portfolio: DataFrame
-    prediction_drift: DataFrame
-    metrics: DataFrame
-    threshold_alerts: DataFrame
-    suppressed: DataFrame
-    feature_alerts: DataFrame
-    alert_log: DataFrame
-    retrain: DataFrame
-    alert_summary: DataFrame
+    """Every monthly report, alert and decision for the months in ``inputs``, each built on first use.
+
+    ``keep`` is applied to each per-month report before others read it; pass
+    :func:`checkpointed` when several outputs are written, so each report is computed
+    once. ``score_counts`` (``month, score, pos, neg``) can stand in for the labelled
+    rows of the performance report.
+    """
+
+    inputs: MonitorInputs | OwnInputs
+    rules: DataFrame | None = None
+    feed_feature_psi: bool = False
+    keep: Callable[[DataFrame], DataFrame] = keep_as_is
+    score_counts: DataFrame | None = None
+
+    @cached_property
+    def months(self) -> DataFrame:
+        return self.keep(self.inputs.scored.select("month").distinct())
+
+    @cached_property
+    def psi(self) -> DataFrame:
+        return drift.psi_table(self.inputs.production_features(MONTH), MONTH, self.inputs.profile)
+
+    @cached_property
+    def psi_report(self) -> DataFrame:
+        return self.keep(drift.psi_report(self.psi, MONTH))
+
+    @cached_property
+    def performance(self) -> DataFrame:
+        if self.score_counts is not None:
+            return self.keep(performance.report_from_counts(self.score_counts, MONTH))
+        return self.keep(performance.performance_report(self.inputs.labelled, MONTH))
+
+    @cached_property
+    def calibration(self) -> DataFrame:
+        return self.keep(calibration.calibration_report(self.inputs.labelled, MONTH))
+
+    @cached_property
+    def portfolio(self) -> DataFrame:
+        return self.keep(portfolio.portfolio_metrics(self.inputs.scored, MONTH))
+
+    @cached_property
+    def prediction_drift(self) -> DataFrame:
+        return self.keep(score_drift.score_drift_report(self.inputs.production_scores, self.inputs.baseline_scores, MONTH))
+
+    def build_reports(self) -> None:
+        """Compute the five reports side by side: each is small and leaves most of a cluster idle."""
+        self.months  # the scored table that they all read
+        with ThreadPoolExecutor(len(REPORTS)) as pool:
+            list(pool.map(lambda name: getattr(self, name), REPORTS))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        rollup = drift.psi_rollup(self.psi_report, MONTH) if self.feed_feature_psi else None
+        return alerts.metric_rows(MONTH, self.performance, self.calibration, self.prediction_drift, self.portfolio, rollup)
+
+    @cached_property
+    def threshold_alerts(self) -> DataFrame:
+        return alerts.threshold_alerts(self.metrics, self.inputs.rules if self.rules is None else self.rules, MONTH)
+
+    @cached_property
+    def suppressed(self) -> DataFrame:
+        return alerts.suppress_warnings(self.threshold_alerts, MONTH)
+
+    @cached_property
+    def feature_alerts(self) -> DataFrame:
+        return alerts.feature_drift_alerts(self.psi_report, MONTH)
+
+    @cached_property
+    def alert_log(self) -> DataFrame:
+        return self.keep(alerts.alert_log(self.suppressed, self.feature_alerts, MONTH))
+
+    @cached_property
+    def retrain(self) -> DataFrame:
+        return alerts.retrain_decision(self.months, self.alert_log, self.performance, MONTH)
+
+    @cached_property
+    def alert_summary(self) -> DataFrame:
+        return self.keep(alerts.alert_summary(self.months, self.alert_log, self.retrain, MONTH))
 
     def psi_timeseries(self) -> DataFrame:
         """psi rounded to 4 places for storage; status from the unrounded value."""
@@ -59,6 +129,7 @@ class MonitorResults:
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven result tables as stored."""
+        self.build_reports()
         return {
             "performance": self.performance.drop("needs_retraining"),
             "calibration": self.calibration.drop("is_alert"),
@@ -70,52 +141,12 @@ class MonitorResults:
         }
 
 
-def keep_as_is(df: DataFrame) -> DataFrame:
-    return df
-
-
 def monitor(
     inputs: MonitorInputs | OwnInputs,
     rules: DataFrame | None = None,
     feed_feature_psi: bool = False,
     keep: Callable[[DataFrame], DataFrame] = keep_as_is,
+    score_counts: DataFrame | None = None,
 ) -> MonitorResults:
-    """Every monthly report, alert and decision for the months in ``inputs``.
-
-    ``keep`` is applied to each per-month report before the alert stage reads
-    it; pass :func:`checkpointed` when several outputs are written, so each
-    report is computed once.
-    """
-    by = MONTH
-    rules = inputs.rules if rules is None else rules
-    months = keep(inputs.scored.select(*by).distinct())
-    psi = drift.psi_table(inputs.production_features(by), by, inputs.profile)
-    report = keep(drift.psi_report(psi, by))
-    perf = keep(performance.performance_report(inputs.labelled, by))
-    calib = keep(calibration.calibration_report(inputs.labelled, by))
-    book = keep(portfolio.portfolio_metrics(inputs.scored, by))
-    pred = keep(score_drift.score_drift_report(inputs.production_scores, inputs.baseline_scores, by))
-    rollup = drift.psi_rollup(report, by) if feed_feature_psi else None
-    metrics = alerts.metric_rows(by, perf, calib, pred, book, rollup)
-    fired = alerts.threshold_alerts(metrics, rules, by)
-    kept = alerts.suppress_warnings(fired, by)
-    feat = alerts.feature_drift_alerts(report, by)
-    log = keep(alerts.alert_log(kept, feat, by))
-    retrain = alerts.retrain_decision(months, log, perf, by)
-    summary = alerts.alert_summary(months, log, retrain, by)
-    return MonitorResults(
-        months=months,
-        psi=psi,
-        psi_report=report,
-        performance=perf,
-        calibration=calib,
-        portfolio=book,
-        prediction_drift=pred,
-        metrics=metrics,
-        threshold_alerts=fired,
-        suppressed=kept,
-        feature_alerts=feat,
-        alert_log=log,
-        retrain=retrain,
-        alert_summary=summary,
-    )
+    """The reports, alerts and decisions of ``inputs``; nothing is computed before it is asked for."""
+    return MonitorResults(inputs, rules, feed_feature_psi, keep, score_counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for: UTC timestamps, adaptive execution
 # (runtime coalescing, skew-join splitting and size-checked broadcast
@@ -78,10 +79,12 @@ def checkpointed(df):
 
 def written(df, path: str, partition_by: list[str] | None = None):
     """Write ``df`` as Parquet at ``path`` (a folder this run created) and read it back."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Rows of one partition come together first, or each task would write a file for every partition.
+        by_value = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        by_value.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -96,8 +99,6 @@ def broadcast_if_small(df, max_rows: int = MAX_BROADCAST_ROWS):
     cannot estimate before running them. Above the limit the join is planned by
     Spark, with adaptive skew-join splitting on.
     """
-    from pyspark.sql import functions as F
-
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmon.session import broadcast_if_small
-from riskmon.sources.tables import REQUIRED_FEATURES
+from riskmon.session import broadcast_if_small, checkpoint_root
+from riskmon.sources.published import PublishedTables, new_run
+from riskmon.sources.tables import REQUIRED_FEATURES, LoanTables
 
 APPLICATION_COLUMNS = [
     "app_id",
@@ -76,6 +77,33 @@ def file_checks(loans: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+CHECKS = (
+    "file_id bigint, month string, n_rows bigint, declared_rows bigint, n_columns int, missing_columns array<string>, "
+    "has_labels boolean, accepted boolean, arrived_at timestamp"
+)
+
+
+def registered_checks(tables: LoanTables) -> DataFrame:
+    """The checks of every delivered file, from a register in the shared folder.
+
+    Checking files reads every loan row. The first job to ask does it and publishes the
+    result under the names, sizes and times of the tables' data files; later jobs on the
+    same data read one row per delivered file. Changed data get new checks.
+    """
+    spark = tables.spark
+    register = PublishedTables(spark, f"{checkpoint_root(spark)}/riskmon/file_register")
+    # Listing files this way does not read them.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([tables.path("loan_applications"), tables.path("batch_files")])
+    names = F.sort_array(F.collect_list(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))))
+    key = listed.agg(F.sha2(F.concat_ws("\n", names), 256)).first()[0]
+    run = register.run_of(key)
+    if run is None:
+        run = new_run()
+        register.write(file_checks(tables.loans, tables.files), "checks", run, by_month=False)
+        register.publish(run, [], key)
+    return register.read("checks", CHECKS, run)
+
+
 def quarantined_rows(loans: DataFrame, checks: DataFrame) -> DataFrame:
     """Rows of rejected or monthless files, with the reason they were set aside."""
     rejected = checks.filter(~F.col("accepted")).select(
@@ -103,14 +131,34 @@ def current_applications(
     """
     if checks is None:
         checks = file_checks(loans, files)
+    return current_with_order(loans, accepted_files(checks), columns).drop("_order")
+
+
+def current_in_months(loans: DataFrame, checks: DataFrame, months: list[str], columns: list[str] | None = None) -> DataFrame:
+    """The current rows of some months, as :func:`current_applications` gives them for all.
+
+    Whole rows are read from these months' files alone. Of the other files only
+    ``app_id`` and ``file_id`` are read, to see which applications a later one took over.
+    """
+    accepted = accepted_files(checks)
+    inside = F.col("month").isin(months)
+    ids = [r["file_id"] for r in accepted.where(inside).select("file_id").collect()]
+    rows = current_with_order(loans.where(F.col("file_id").isin(ids)), accepted.where(inside), columns)
+    others = loans.select("app_id", "file_id").join(broadcast_if_small(accepted.where(~inside).drop("month")), "file_id")
+    later = others.join(rows.select("app_id"), "app_id", "left_semi").groupBy("app_id").agg(F.max(F.struct("arrived_at", "file_id")).alias("_later"))
+    kept = rows.join(later, "app_id", "left").where(F.col("_later").isNull() | (F.col("_later") < F.col("_order")))
+    return kept.drop("_later", "_order")
+
+
+def current_with_order(loans: DataFrame, accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per application from accepted files (``file_id, month, arrived_at``), with the arrival ``_order`` it won by."""
     # One row per delivered file: broadcast it (after a size check) so that
     # application rows are never shuffled by file, however large one file is.
-    rows = loans.join(broadcast_if_small(accepted_files(checks)), "file_id", "inner")
+    rows = loans.join(broadcast_if_small(accepted), "file_id", "inner")
     payload = [c for c in APPLICATION_COLUMNS if c != "app_id" and (columns is None or c in ("month", *columns))]
-    latest = rows.groupBy("app_id").agg(
-        F.max_by(F.struct(*payload), F.struct("arrived_at", "file_id")).alias("r")
-    )
-    return latest.select("app_id", *[F.col(f"r.{c}").alias(c) for c in payload])
+    order = F.struct("arrived_at", "file_id")
+    latest = rows.groupBy("app_id").agg(F.max_by(F.struct(*payload, order.alias("_order")), order).alias("r"))
+    return latest.select("app_id", *[F.col(f"r.{c}").alias(c) for c in (*payload, "_order")])
 
 
 def rows_before_and_after(loans: DataFrame, files: DataFrame, checks: DataFrame, first: Column) -> DataFrame:

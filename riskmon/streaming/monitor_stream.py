@@ -4,83 +4,52 @@ The stream source is a folder of file-arrival records (the ``batch_files``
 schema): each new Parquet file in it announces one or more delivered files.
 Per micro-batch:
 
-1. the arrival records are landed under their batch id, so a replayed batch
-   overwrites its own landing instead of adding to it;
-2. the months of the newly accepted files, and any month an application left
-   because a new file re-delivered it, are recomputed from every file landed so
-   far (a late or re-delivered file therefore revises its month);
-3. those months are upserted into the seven history tables;
-4. application rows of rejected or monthless files are quarantined.
-
-Monthly AUC and quantile bins cannot be merged from per-batch partial results,
-so recomputing the touched months from all landed rows is what keeps the result
-exact; no watermark is needed. Progress lives in the streaming checkpoint, so a
-restart resumes after the last committed batch.
+1. the new files' rows are compared with the stored current rows, which tells the
+   months they touch: their own, and those that an application leaves because a new file
+   re-delivered it (a late or re-delivered file therefore revises its month);
+2. those months alone are monitored again;
+3. rows, score counts and the seven result tables are published together under the
+   batch's number, so a batch counts once however often it is replayed, and readers see
+   the history before it or after it;
+4. rows of rejected or monthless files are quarantined.
+
+No watermark is needed. Progress lives in the streaming checkpoint, so a restart resumes
+after the last committed batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmon.plans import history
 from riskmon.plans.inputs import MonitorInputs
 from riskmon.plans.monitor import monitor
-from riskmon.session import broadcast_if_small, checkpointed
-from riskmon.sources import batches
-from riskmon.sources.tables import struct_type, typed, SCHEMAS
-
-
-def landed_files(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every arrival record landed so far (one row per delivered file)."""
-    rows = spark.read.schema(struct_type("batch_files")).parquet(f"{state_dir}/landed")
-    return rows.dropDuplicates(["file_id"])
-
+from riskmon.session import checkpointed, new_run_dir
+from riskmon.sources.published import PublishedTables
+from riskmon.sources.stored import StoredApplications
+from riskmon.sources.tables import SCHEMAS, LoanTables, struct_type, typed
 
-def touched_months(loans: DataFrame, checks: DataFrame, new_checks: DataFrame) -> DataFrame:
-    """Months to recompute: those of newly accepted files, and the months of earlier
-    accepted files holding an application that a new file re-delivers (it may have
-    moved to another month, which then loses it)."""
-    new_accepted = new_checks.filter(F.col("accepted")).select("file_id", "month")
-    earlier = checks.filter(F.col("accepted")).join(new_accepted.select("file_id"), "file_id", "left_anti")
-    new_apps = loans.join(broadcast_if_small(new_accepted.select("file_id")), "file_id", "inner").select("app_id")
-    moved_from = (
-        loans.join(broadcast_if_small(earlier.select("file_id", "month")), "file_id", "inner")
-        .join(new_apps, "app_id", "left_semi")
-        .select("month")
-    )
-    return new_accepted.select("month").unionByName(moved_from).distinct()
 
+def take_in_files(spark: SparkSession, files: DataFrame, data_root: str, history_dir: str, key: str | None = None) -> list[str]:
+    """Bring the stored history up to date with newly delivered files; returns the months that changed.
 
-def process_arrivals(spark: SparkSession, arrivals: DataFrame, batch_id: int, data_root: str, history_dir: str, state_dir: str) -> list[str]:
-    """Land one micro-batch of arrivals and refresh the months it touches; returns those months."""
-    arrivals = typed(arrivals, SCHEMAS["batch_files"])
-    arrivals.write.mode("overwrite").parquet(f"{state_dir}/landed/batch_id={batch_id}")
-    registry = checkpointed(landed_files(spark, state_dir))
-    probe = MonitorInputs(spark, data_root, file_registry=registry)
-    checks = checkpointed(probe.file_checks)
-    new_ids = arrivals.select("file_id")
-    new_checks = checks.join(new_ids, "file_id", "left_semi")
-    rejected = new_checks.filter(~F.col("accepted"))
-    batches.quarantined_rows(probe.tables.loans, rejected).write.mode("overwrite").parquet(
-        f"{state_dir}/quarantine/batch_id={batch_id}"
-    )
-    touched = sorted(r["month"] for r in touched_months(probe.tables.loans, checks, new_checks).collect())
-    if not touched:
+    ``files`` has the ``batch_files`` columns; their rows are in the loan table. With a
+    ``key`` that was taken in before, nothing happens.
+    """
+    tables = PublishedTables(spark, history_dir)
+    if key is not None and tables.run_of(key) is not None:
         return []
-    inputs = MonitorInputs(
-        spark, data_root, months=touched, file_registry=registry, work_dir=f"{state_dir}/work/batch_id={batch_id}"
-    )
-    res = monitor(inputs, keep=checkpointed)
-    stored = history.stored_months(spark, history_dir).select("month")
-    months_after = [r["month"] for r in stored.unionByName(res.months).distinct().collect()]
-    history.write_results(res.tables(), history_dir, touched)
-    latest = max(months_after)
-    if latest in touched:
-        month = spark.createDataFrame([(latest,)], "month string")
-        history.save_report(history.alert_report(res.alert_summary, res.alert_log, month), history_dir)
-    return touched
+    store = StoredApplications(tables)
+    data = LoanTables(spark, data_root)
+    update = store.add_files(data.loans, files, data.scores)
+    tables.write(update.quarantined, "quarantine", update.run, by_month=False)
+    if update.months:
+        inputs = MonitorInputs(spark, data_root, current_rows=update.current, work_dir=new_run_dir(spark, "inputs"))
+        results = monitor(inputs, keep=checkpointed, score_counts=update.score_counts)
+        history.write_tables(results.tables(), tables, update.run)
+    store.publish(update, key)
+    return update.months
 
 
 def start_monitor_stream(
@@ -88,7 +57,6 @@ def start_monitor_stream(
     arrivals_dir: str,
     data_root: str,
     history_dir: str,
-    state_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
@@ -101,7 +69,7 @@ def start_monitor_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_arrivals(spark, batch, batch_id, data_root, history_dir, state_dir)
+        take_in_files(spark, typed(batch, SCHEMAS["batch_files"]), data_root, history_dir, f"batch {batch_id}")
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,9 +78,7 @@ def start_monitor_stream(
 
 def run_until_caught_up(spark: SparkSession, arrivals_dir: str, data_root: str, run_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process every arrival present now, then return the stored alert summary."""
-    query = start_monitor_stream(
-        spark, arrivals_dir, data_root, f"{run_dir}/history", f"{run_dir}/state", f"{run_dir}/checkpoint", files_per_batch
-    )
+    query = start_monitor_stream(spark, arrivals_dir, data_root, f"{run_dir}/history", f"{run_dir}/checkpoint", files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -43,10 +43,10 @@ def test_replacing_a_month_clears_stale_rows_and_repeats_safely(spark, fmt):
         [("2018-01", 1, "A", "critical", "c", "m", 1.0, 0.5, "x"), ("2018-02", 1, "B", "warning", "c", "m", 2.0, 0.5, "y")],
         schema,
     )
-    history.replace_months(first, history.table_path(root, "alerts"), ["2018-01", "2018-02"], fmt)
+    history.write_results({"alerts": first}, root, ["2018-01", "2018-02"], fmt)
     quiet = spark.createDataFrame([], schema)
     for _ in range(2):
-        history.replace_months(quiet, history.table_path(root, "alerts"), ["2018-02"], fmt)
+        history.write_results({"alerts": quiet}, root, ["2018-02"], fmt)
     stored = history.read_table(spark, root, "alerts", fmt).collect()
     assert [(r["month"], r["rule_id"], r["position"], r["value"]) for r in stored] == [("2018-01", "A", 1, 1.0)]
     assert history.read_table(spark, root, "performance", fmt).count() == 0

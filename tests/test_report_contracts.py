@@ -26,6 +26,8 @@ def test_cleared_month_leaves_every_table(spark):
     history.clear_month(spark, folder, "2020-02")
     assert [r["month"] for r in history.read_table(spark, folder, "alert_summary").collect()] == ["2020-01"]
     assert '"month":"2020-01"' in history.read_report(spark, folder).first()["report"]
+    history.clear_month(spark, folder, "2020-01")
+    assert history.read_report(spark, folder).count() == 0
 
 
 def test_constant_feature_still_counts_its_values(spark):
