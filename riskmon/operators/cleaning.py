@@ -120,3 +120,25 @@ def drop_features(df: DataFrame, columns: list[str]) -> DataFrame:
 def numeric_text(c: str):
     """Numbers exported as text: blank, 'n/a' and anything unparsable become NULL."""
     return F.trim(F.col(c)).try_cast("double")
+
+
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NUMBER_COLUMNS = ["loan_amnt", "funded_amnt", "int_rate", "installment", "annual_inc", "dti"]
+
+
+def unreadable_cells(df: DataFrame, id_column: str = "id") -> DataFrame:
+    """``id, column_name, cell_text`` of every cell that cleaning would silently turn into NULL or grade 0.
+
+    Blank text and 'n/a' mean a missing value and are not listed. Amounts and rates must
+    be numbers, terms and employment lengths hold a digit, grades and issue dates be
+    ones that :func:`grade_ordinal` and :func:`issue_date_parts` know. ``df`` has the
+    columns as exported.
+    """
+    rows = df.withColumns({"_issue_d": snake_text("issue_d"), "_grade": F.col("sub_grade")})
+    rows = grade_ordinal(issue_date_parts(rows, "_issue_d", create_year=False, create_quarter=False), "_grade", drop=())
+    readable = {c: F.col(c).rlike(NUMBER) for c in NUMBER_COLUMNS}
+    readable |= {c: F.col(c).rlike("[0-9]") for c in ("term", "emp_length")}
+    readable |= {"sub_grade": F.col("sub_grade_num") > 0, "issue_d": F.col("_issue_d").isNotNull()}
+    missing = lambda c: F.col(c).isNull() | F.col(c).rlike(r"^\s*([nN]/[aA])?\s*$")
+    cells = [F.when(~missing(c) & ~ok, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell_text"))) for c, ok in readable.items()]
+    return rows.select(F.col(id_column), F.inline(F.filter(F.array(*cells), lambda c: c.isNotNull())))

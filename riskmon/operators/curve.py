@@ -13,16 +13,23 @@ Input rows must be distinct on (keys..., order column); aggregate first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 256
 
 
-def score_bucket(score: Column, n_buckets: int, lo: float = 0.0, hi: float = 1.0) -> Column:
-    """Monotone bucket number 0..n_buckets-1 for a score in [lo, hi]; outside values clamp."""
-    raw = F.floor((score - F.lit(lo)) / F.lit(hi - lo) * F.lit(n_buckets)).cast("int")
-    return F.when(raw < 0, F.lit(0)).when(raw > n_buckets - 1, F.lit(n_buckets - 1)).otherwise(raw)
+def with_bucket(df: DataFrame, order_col: str, n_buckets: int) -> DataFrame:
+    """Add ``_bucket``, a number that rises with the score, cut at quantiles of ``df``'s rows.
+
+    However close together the scores lie, they spread over the buckets. The number of
+    cuts at or below a score is found by halving steps.
+    """
+    shares = F.array(*[F.lit(k / n_buckets) for k in range(1, n_buckets)])
+    cuts = df.select(F.percentile_approx(F.col(order_col).cast("double"), shares)).scalar()
+    steps = F.array(*[F.lit(2**k) for k in range((n_buckets - 1).bit_length() - 1, -1, -1)])
+    passed = lambda found, step: F.when(F.try_element_at("_cuts", found + step) <= F.col(order_col), found + step).otherwise(found)
+    return df.withColumn("_cuts", cuts).withColumn("_bucket", F.aggregate(steps, F.lit(0), passed)).drop("_cuts")
 
 
 def running_sums(
@@ -32,8 +39,6 @@ def running_sums(
     value_cols: list[str],
     descending: bool = False,
     n_buckets: int = DEFAULT_BUCKETS,
-    lo: float = 0.0,
-    hi: float = 1.0,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Adds ``cum_<v>``: the sum of ``v`` over rows of the same keys ordered at or before this one.
@@ -41,13 +46,12 @@ def running_sums(
     With ``descending`` the order is from the highest score down. Also adds
     ``tot_<v>``, the group total.
     """
-    bucket = score_bucket(F.col(order_col), n_buckets, lo, hi)
-    data = df.withColumn("_bucket", bucket)
+    bucketed = with_bucket(df, order_col, n_buckets)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    data = data.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in value_cols])
+    data = bucketed.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in value_cols])
 
-    totals = df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
+    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

@@ -29,6 +29,13 @@ def fit_recalibration(labelled: DataFrame, score: str = "pd", label: str = "is_d
     return IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight").fit(outcomes)
 
 
+def refit_probability(scored: DataFrame, model: IsotonicRegressionModel | None) -> DataFrame:
+    """Adds ``pd_recalibrated``, the fitted function of ``pd`` (NULL without a model)."""
+    if model is None:
+        return scored.withColumn("pd_recalibrated", null_double())
+    return model.setFeaturesCol("pd").setPredictionCol("pd_recalibrated").transform(scored)
+
+
 def recalibrate(scored: DataFrame, model: IsotonicRegressionModel | None, hurdle: float = 0.0) -> DataFrame:
     """Adds ``pd_recalibrated``, ``ep_ratio_recalibrated`` and ``approved_recalibrated``.
 
@@ -36,11 +43,7 @@ def recalibrate(scored: DataFrame, model: IsotonicRegressionModel | None, hurdle
     outside them it keeps its end value. Without a model the new numbers are NULL
     and nothing is approved.
     """
-    if model is None:
-        out = scored.withColumn("pd_recalibrated", null_double())
-    else:
-        model = model.setFeaturesCol("pd").setPredictionCol("pd_recalibrated")
-        out = model.transform(scored)
+    out = refit_probability(scored, model)
     profit = econ.expected_profit(pd="pd_recalibrated")
     out = out.withColumn("ep_ratio_recalibrated", econ.ratio_to_amount(profit))
     return out.withColumn("approved_recalibrated", econ.approve("ep_ratio_recalibrated", hurdle))

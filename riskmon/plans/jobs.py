@@ -8,6 +8,8 @@ shared folder named by ``spark.checkpoint.dir``, in a fresh folder per run.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -414,6 +416,30 @@ def run_history(spark: SparkSession, inputs: MonitorInputs | OwnInputs, history_
     return res
 
 
+def merge_own_month(spark: SparkSession, inputs: OwnInputs, month: str, history_dir: str) -> None:
+    """Monitor a caller's own month, with the caller's scorer and features, and put it in place of the stored one.
+
+    Rows of other months are left out. An upload without rows for the month is refused
+    and leaves the history as it was; readers see the old history or the new one.
+    """
+    inputs = replace(inputs, production=inputs.production.filter(F.col("month") == month))
+    if inputs.production.isEmpty():
+        raise ValueError(f"the upload has no rows for {month}")
+    history.write_results(monitor(inputs, keep=checkpointed).tables(), history_dir, [month])
+
+
+def history_overview(spark: SparkSession, history_dir: str) -> DataFrame:
+    """Status, alerts, AUC, score drift and number of monitored features of every stored month."""
+    stored = lambda name: history.read_table(spark, history_dir, name)
+    features_seen = stored("psi_timeseries").groupBy("month").agg(F.count(F.lit(1)).alias("n_features"))
+    return (
+        stored("alert_summary")
+        .join(stored("performance").select("month", "auc"), "month", "left")
+        .join(stored("prediction_drift").select("month", "psi_score"), "month", "left")
+        .join(features_seen, "month", "left")
+    )
+
+
 def monitor_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Monitor every month end to end and write the seven tables and latest report."""
     run = new_run_dir(spark, "monitor")

@@ -7,17 +7,36 @@ what late files changed. Each takes (spark, data_dir), like the jobs in ``jobs.p
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmon.functions import economics as econ
 from riskmon.functions.columns import clip_score
-from riskmon.operators import attribution, calibration, cleaning, drift, encoding, features, portfolio, profit_risk, recalibration, score_drift, scoring
-from riskmon.plans.inputs import MonitorInputs
+from riskmon.operators import (
+    attribution,
+    calibration,
+    cleaning,
+    drift,
+    encoding,
+    feature_power,
+    features,
+    incidents,
+    model_tests,
+    performance,
+    portfolio,
+    profit_risk,
+    recalibration,
+    refit,
+    score_drift,
+    scoring,
+)
+from riskmon.plans.inputs import BY_MONTH, MonitorInputs
+from riskmon.plans.monitor import monitor
 from riskmon.plans.training import prepare_training_table
-from riskmon.session import new_run_dir, written
+from riskmon.session import checkpointed, new_run_dir, written
 from riskmon.sources import batches
-from riskmon.sources.tables import LoanTables
+from riskmon.sources.tables import REQUIRED_FEATURES, LoanTables
 
 BY_PARTNER = ["partner_id", "month"]
 
@@ -151,15 +170,12 @@ def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.policy_backtest(prepare_training_table(LoanTables(spark, root).raw_loans))
 
 
-def out_of_time_matrix(spark: SparkSession, root: str, last_fit_year: int = 2015) -> DataFrame:
-    """Model input of finished loans, with every transform fitted on the older ones alone.
-
-    The fitted bounds and weights of evidence are saved beside the matrix's rows.
-    """
-    run = new_run_dir(spark, "out_of_time")
+def _out_of_time_rows(spark: SparkSession, root: str, last_fit_year: int, run: str) -> DataFrame:
+    """Finished loans as model input, with the scorecard's probability; transforms are fitted on the older loans alone."""
     loans = prepare_training_table(LoanTables(spark, root).raw_loans, employment=None).filter(F.col("issue_d_year").isNotNull())
     split = F.when(F.col("issue_d_year") <= last_fit_year, "fit").otherwise("holdout")
-    loans = written(cleaning.drop_features(loans.withColumn("split", split), ["issue_d"]), f"{run}/loans")
+    loans = loans.withColumns({"split": split, "pd_scorecard": scoring.formula_scores()["pd"]})
+    loans = written(cleaning.drop_features(loans, ["issue_d"]), f"{run}/loans")
     older = loans.filter(F.col("split") == "fit")
     bounds = written(encoding.fit_winsor_bounds(older), f"{run}/bounds")
     woe = written(encoding.woe_fit(older), f"{run}/weights_of_evidence")
@@ -167,4 +183,89 @@ def out_of_time_matrix(spark: SparkSession, root: str, last_fit_year: int = 2015
     rows = loans.withColumn("emp_length", F.coalesce("emp_length", cleaning.most_common(older, "emp_length")))
     rows = features.rate_residual(features.interaction_features(rows), ["split"])
     rows = encoding.woe_apply(encoding.winsorize(rows, bounds), woe, clean_text=False)
-    return encoding.model_input(rows).select("id", "split", "issue_d_year", "issue_d_quarter", "features", "is_default")
+    return encoding.model_input(rows)
+
+
+def out_of_time_matrix(spark: SparkSession, root: str, last_fit_year: int = 2015) -> DataFrame:
+    """Model input of finished loans, with every transform fitted on the older ones alone.
+
+    The fitted bounds and weights of evidence are saved beside the matrix's rows.
+    """
+    rows = _out_of_time_rows(spark, root, last_fit_year, new_run_dir(spark, "out_of_time"))
+    return rows.select("id", "split", "issue_d_year", "issue_d_quarter", "features", "is_default")
+
+
+def refit_default_model(spark: SparkSession, root: str, last_fit_year: int = 2015) -> DataFrame:
+    """Fit a new model on older finished loans and score the newer ones, beside the scorecard.
+
+    The model is saved with its transforms, and both models' performance on the newer
+    loans beside it.
+    """
+    run = new_run_dir(spark, "refit")
+    rows = written(_out_of_time_rows(spark, root, last_fit_year, run).select("id", "split", "issue_d_year", "features", "pd_scorecard", "is_default"), f"{run}/matrix")
+    model = refit.fit_default_model(rows.filter(F.col("split") == "fit"))
+    if isinstance(model, PipelineModel):
+        model.save(f"{run}/model")
+    scored = refit.refit_scores(rows.filter(F.col("split") == "holdout"), model)
+    scored = written(scored.select("id", "issue_d_year", "pd", "pd_scorecard", "is_default"), f"{run}/holdout")
+    both = scored.unpivot(["is_default"], ["pd", "pd_scorecard"], "model", "score").filter(F.col("score").isNotNull())
+    performance.performance_report(both, ["model"], "score").write.parquet(f"{run}/performance")
+    return scored
+
+
+def unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of the raw export that cannot be read, stored beside the training table."""
+    run, raw = new_run_dir(spark, "training"), LoanTables(spark, root).raw_loans
+    prepare_training_table(raw).write.parquet(f"{run}/table")
+    return written(cleaning.unreadable_cells(raw), f"{run}/unreadable_cells")
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Since when each metric or feature has been in alarm, how bad it got, and whether it still is."""
+    results = monitor(MonitorInputs(spark, root), keep=checkpointed)
+    results.build_reports()
+    of_feature = F.concat(F.lit("psi_"), F.col("feature")).alias("subject")
+    judged = results.metrics.select(F.col("metric").alias("subject"), "month").union(results.psi_report.select(of_feature, "month"))
+    alerts = results.suppressed.select(F.col("metric").alias("subject"), "month", "severity").union(
+        results.feature_alerts.select(of_feature, "month", "severity")
+    )
+    return incidents.alert_incidents(judged, alerts)
+
+
+def challenger_auc_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the challenger ranks defaults better than the champion, per month and over all months."""
+    inputs = _inputs(spark, root)
+    scores = scoring.paired_scores(inputs.tables.scores, [scoring.CHAMPION, scoring.CHALLENGER]).dropna()
+    rows = inputs.rows("is_default").filter(F.col("is_default").isNotNull()).join(scores, "app_id")
+    rows = rows.withColumn("month", F.explode(F.array("month", F.lit("all"))))
+    return model_tests.compare_rankings(rows, ["month"], "pd_0", "pd_1")
+
+
+def _scores_and_outcomes(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current rows with a usable champion probability ``pd``, their outcome and the named columns, written once."""
+    inputs = _inputs(spark, root)
+    scores = inputs.scores.filter(F.col("pd_score").isNotNull()).select("app_id", F.col("pd_score").alias("pd"))
+    return written(inputs.rows("is_default", *columns).join(scores, "app_id"), new_run_dir(spark, "outcomes"))
+
+
+def expected_performance(spark: SparkSession, root: str, last_fit_month: str = "2018-12") -> DataFrame:
+    """Default rate, Brier score and AUC to expect of later months, from the outcomes up to a month."""
+    rows = _scores_and_outcomes(spark, root)
+    past = F.col("month") <= last_fit_month
+    model = recalibration.fit_recalibration(rows.filter(past & F.col("is_default").isNotNull()))
+    return model_tests.expected_performance(recalibration.refit_probability(rows.filter(~past), model), BY_MONTH)
+
+
+def score_bias_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant groups that default more or less often than others with the same score."""
+    rows = _scores_and_outcomes(spark, root, *model_tests.SEGMENT_ATTRIBUTES).filter(F.col("is_default").isNotNull())
+    fair = recalibration.refit_probability(rows, recalibration.fit_recalibration(rows))
+    return model_tests.bias_by_segment(fair, "pd_recalibrated")
+
+
+def feature_power_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How well each feature separates defaults from repaid loans, month by month."""
+    inputs = _inputs(spark, root)
+    labelled = written(inputs.rows(*REQUIRED_FEATURES, "is_default"), new_run_dir(spark, "labelled"))
+    rows = features.drift_features(labelled, BY_MONTH).filter(F.col("is_default").isNotNull())
+    return feature_power.feature_power_trend(rows, feature_power.fit_power_bins(inputs.baseline_features))

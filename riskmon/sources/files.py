@@ -9,12 +9,14 @@ directory scan (no loop over files).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import nan_to_null
+from riskmon.session import broadcast_if_small
 from riskmon.sources.batches import month_of_file
 from riskmon.sources.tables import FEATURE_TYPES, REQUIRED_FEATURES
 
@@ -41,7 +43,7 @@ def bind_by_name(raw: DataFrame, columns: dict[str, str], required: list[str] |
     return raw.select(*out)
 
 
-def read_csv_text(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
     reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
     # Headers of all files are compared: a folder whose files order their columns differently raises an error.
     reader = reader.option("enforceSchema", False)
@@ -70,11 +72,25 @@ def read_period_csvs(spark: SparkSession, directory: str, glob: str = "*.csv") -
 def read_named_csvs(spark: SparkSession, months: dict[str, str]) -> DataFrame:
     """CSVs whose months the caller names (path: ``YYYY-MM``), as one table with ``app_id`` and ``month``.
 
-    Each file may order its columns in its own way; one without a required column is refused.
+    Each file may order its columns in its own way; one without a required column is
+    refused. Files with equal headers are read in one scan that looks their months up by
+    file path, so ten thousand uploads give no larger plan than ten.
     """
     columns = {"app_id": "bigint", **FEATURE_TYPES, "is_default": "int"}
-    parts = [
-        bind_by_name(read_csv_text(spark, path), columns, ["app_id", *REQUIRED_FEATURES]).withColumn("month", F.lit(month))
-        for path, month in months.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+
+    def headed(path: str) -> tuple[tuple[str, ...], list[str]]:
+        one = read_csv_text(spark, path)
+        return tuple(one.columns), one.inputFiles()
+
+    with ThreadPoolExecutor(16) as pool:
+        found = dict(zip(months, pool.map(headed, months)))
+    scans: dict[tuple[str, ...], list[str]] = {}
+    for path, (header, _) in found.items():
+        scans.setdefault(header, []).append(path)
+    named = [(file, months[path]) for path, (_, files) in found.items() for file in files]
+    lookup = broadcast_if_small(spark.createDataFrame(named, "_file string, month string"))
+    parts = []
+    for paths in scans.values():
+        raw = read_csv_text(spark, paths).select("*", F.input_file_name().alias("_file"))
+        parts.append(bind_by_name(raw, {**columns, "_file": "string"}, ["app_id", *REQUIRED_FEATURES]))
+    return reduce(DataFrame.unionByName, parts).join(lookup, "_file").drop("_file")
