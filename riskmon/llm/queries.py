@@ -93,10 +93,10 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return source_mix.mix_sources(read(spark, sf_dir, "documents"))
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Write the token ids of ``docs`` to new files and return their index as read back from them."""
+def encode_documents(spark: SparkSession, docs: DataFrame, order: Column | None = None) -> DataFrame:
+    """Write the token ids of ``docs`` to new files (by id, or in another order) and return their index as read back from them."""
     path = new_run_dir(spark, "tokens")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=order)
     return token_files.token_index(spark, path)
 
 

@@ -18,14 +18,16 @@ import os
 import re
 import string
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # An empty skippable frame. It is plain ASCII, so Spark's text writer can put it
@@ -36,7 +38,10 @@ FOOTER = struct.Struct("<Q8s")
 FOOTER_MAGIC = b"TOKSEEK1"
 ENTRY = np.dtype([("has_id", "u1"), ("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4"), ("crc32", "<u4")])
 
+# A worker learns up to this many pieces during a task, and keeps the first of them for
+# the next one: frequent words are met early.
 CACHED_PIECES = 600_000
+LASTING_PIECES = 100_000
 LONGEST_CACHED = 64
 
 
@@ -44,64 +49,60 @@ LONGEST_CACHED = 64
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
-class PieceEncoder:
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+
+
+class PieceEncoder(dict):
     """Encodes whole texts, keeping the ids of space-separated pieces it has seen.
 
     Right for tokenizers that never join characters across a space or newline,
     which holds for those that drop white space. Whether a tokenizer also ignores
     case, cuts words from punctuation and hands plain words to its model as they
-    are is tried once; if so, the forms of a word are encoded only once.
+    are is tried once, and so is whether it drops accents; if so, the forms of a word
+    are encoded only once.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-        ids = lambda x: self.tokenizer.encode(x, add_special_tokens=False).ids
-        probes = [*string.ascii_lowercase, "thering", "quickly", "zqxjkv"]
-        self.folds = all(ids(x.upper() + end) == ids(x) + ids(end) for x in [*probes, "éàü"] for end in ".,")
-        self.direct = all(ids(x) == self._model_ids(x) for x in probes)
+        probes = [*PLAIN_LETTERS, "thering", "quickly", "zqxjkv", "çéleñoü"]
+        self.folds = all(self._ids(x.upper() + end) == self._ids(x) + self._ids(end) for x in probes if len(x.upper()) == len(x) != 0 and x != "ÿ" for end in ".,")
+        bare = {x: unicodedata.normalize("NFD", x)[0] for x in PLAIN_LETTERS if not x.isascii()}
+        self.bare = str.maketrans({x: y for x, y in bare.items() if self._ids(f"a{x}b {x}") == self._ids(f"a{y}b {y}")})
+        self.direct = {x for x in PLAIN_LETTERS if self._ids(x) == self._model_ids(x) and self._ids(f"a{x}b") == self._model_ids(f"a{x}b")}
+
+    def _ids(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def _model_ids(self, word: str) -> list[int]:
         return [x.id for x in self.tokenizer.model.tokenize(word)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Add the ids of new pieces to those known."""
-        known, split, whole = self.known, [], set()
-        for piece in pieces:
-            if self.folds and (m := PLAIN.fullmatch(piece)):
-                stem, end = m[1].lower(), m[2]
-                split.append((piece, stem, end))
-                whole.update(x for x in (stem, end) if x not in known)
-            else:
-                whole.add(piece)
-        rest = []
-        for x in whole:
-            if self.direct and x.isascii() and x.isalpha() and x.islower():
-                ids = self._model_ids(x)
-                known[x] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                rest.append(x)
-        for x, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            known[x] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        for piece, stem, end in split:
-            known[piece] = known[stem] + known[end]
+    def __missing__(self, piece: str) -> bytes:
+        """The ids of a piece that is not known yet."""
+        plain = PLAIN.fullmatch(piece) if self.folds else None
+        if plain and (word := plain[1].lower().translate(self.bare)) != piece:
+            found = self[word] + self[plain[2]]
+        else:
+            ids = self._model_ids(piece) if plain and self.direct.issuperset(piece) else self._ids(piece)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = found
+        return found
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        pieces = (text or "").replace("\n", " ").split(" ")
-        if new := set(pieces).difference(self.known):
-            if len(self.known) > CACHED_PIECES:
-                self.known = {"": b""}
-                new = set(pieces) - {""}
-            self._learn(sorted(new))
-            ids = b"".join([self.known[x] for x in pieces])
-            for long in [x for x in new if len(x) > LONGEST_CACHED]:
-                del self.known[long]
-            return ids
-        return b"".join([self.known[x] for x in pieces])
+        if len(self) > CACHED_PIECES:
+            self.forget()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+    def forget(self) -> None:
+        """Keep only the pieces that were met first."""
+        lasting = list(islice(self.items(), LASTING_PIECES))
+        self.clear()
+        self.update(lasting)
 
 
 @lru_cache(maxsize=1)
@@ -126,18 +127,24 @@ def frames(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
         table = np.array(entries, ENTRY).tobytes()
         body = table + FOOTER.pack(len(table), FOOTER_MAGIC)
         yield pa.RecordBatch.from_arrays([pa.array([TABLE_MAGIC + struct.pack("<I", len(body)) + body], pa.binary())], ["record"])
+    encode.forget()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, files: int | None = None) -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, files: int | None = None, order: Column | None = None
+) -> None:
     """Encode every whole text and write the files below ``path``, in ascending ``doc_id`` order.
 
-    Part files sorted by name continue one another. Null texts count as empty, a
+    With ``order`` documents follow that column instead, for example a random number
+    that keeps copies apart. Part files sorted by number continue one another. Null texts count as empty, a
     null id comes first, and rows that share an id are ordered by their text. An
     empty table gives no token file. Other columns are left alone.
     """
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ranged = columns.repartitionByRange(files, "doc_id") if files else columns.repartitionByRange("doc_id")
-    records = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
+    first = [] if order is None else [order.alias("place")]
+    columns = docs.select(*first, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    by = "doc_id" if order is None else "place"
+    ranged = columns.repartitionByRange(files, by) if files else columns.repartitionByRange(by)
+    records = ranged.sortWithinPartitions(*columns.columns).mapInArrow(
         lambda batches: frames(batches, tokenizer_file, end_id), "record binary"
     )
     (records.select(F.col("record").cast("string").alias("value"))
@@ -162,6 +169,11 @@ def read_frame(content: bytes, entry: np.void) -> np.ndarray:
     return np.frombuffer(ids, "<u4")
 
 
+def file_number(name: str) -> int:
+    """The number in a part file's name. Names do not sort by it once there are more than 100,000 files."""
+    return int(name.split("-")[1])
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
@@ -212,7 +224,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = checkpointed(_files(spark, path).mapInArrow(read, "file string, doc_id long, within long, n_tokens long, ids_crc32 long"))
     sizes = {x["file"]: x["n"] for x in rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).collect()}
     before, bases = 0, []
-    for name in sorted(sizes):
+    for name in sorted(sizes, key=file_number):
         bases.append((name, before))
         before += sizes[name]
     starts = spark.createDataFrame(bases, "file string, base long")
