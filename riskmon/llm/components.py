@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmon.session import checkpointed
+from riskmon.session import broadcast_if_small, checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         drawn = lambda v: F.struct(F.xxhash64(F.lit(len(steps)), v).alias("draw"), F.col(v).alias("id"))
         first = both.select("a", drawn("b").alias("near")).groupBy("a").agg(F.min("near").alias("near"))
-        parents = checkpointed(first.select(F.col("a").alias("id"), F.least(drawn("a"), "near")["id"].alias("parent")))
+        parents = broadcast_if_small(checkpointed(first.select(F.col("a").alias("id"), F.least(drawn("a"), "near")["id"].alias("parent"))))
         steps.append(parents)
         moved = (links.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b").where("new_a != new_b")
                  .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")))
