@@ -56,35 +56,37 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]], least: int):
         self.least = least
         self.items = [(i, h) for i, text in rows if len(h := word_hashes(words(text)))]
-        seeds, owners, sizes = [], [], []
+        seeds, owners, sizes, repeats = [], [], [], []
         for n, (_, hashes) in enumerate(self.items):
-            s = np.unique(shingles(hashes, least))
+            s, places = np.unique(shingles(hashes, least), return_counts=True)
             seeds.append(s)
+            repeats.append(places)
             owners.append(np.full(len(s), n))
             sizes.append(np.full(len(s), min(least, len(hashes))))
         self.tables = {}
         if seeds:
-            seeds, owners, sizes = map(np.concatenate, (seeds, owners, sizes))
+            seeds, owners, sizes, repeats = map(np.concatenate, (seeds, owners, sizes, repeats))
             for size in np.unique(sizes):
                 order = np.argsort(seeds[sizes == size], kind="stable")
-                self.tables[int(size)] = seeds[sizes == size][order], owners[sizes == size][order]
+                self.tables[int(size)] = tuple(x[sizes == size][order] for x in (seeds, owners, repeats))
 
     def hits(self, text: str | None, threshold: float) -> list[tuple[int, float, int]]:
         """Items that a whole text covers to at least the threshold."""
         doc = word_hashes(words(text))
         counts: dict[int, int] = {}
-        for size, (seeds, owners) in self.tables.items():
+        for size, (seeds, owners, repeats) in self.tables.items():
             if len(doc) >= size:
                 own = shingles(doc, size)
                 left = np.searchsorted(seeds, own)
                 for seed in np.unique(own[seeds[np.minimum(left, len(seeds) - 1)] == own]):
-                    for n in owners[np.searchsorted(seeds, seed) : np.searchsorted(seeds, seed, "right")].tolist():
-                        counts[n] = counts.get(n, 0) + 1
+                    same = slice(np.searchsorted(seeds, seed), np.searchsorted(seeds, seed, "right"))
+                    for n, places in zip(owners[same].tolist(), repeats[same].tolist(), strict=True):
+                        counts[n] = counts.get(n, 0) + places
         found = []
         for n, shared in counts.items():
             item_id, item = self.items[n]
             least = min(self.least, len(item))
-            if shared * least >= threshold * len(item):  # each seed covers that many words at most
+            if shared * least >= threshold * len(item):  # each place of a seed covers that many words at most
                 marks = tiles(item, doc, least)
                 if (coverage := sum(x[2] for x in marks) / len(item)) >= threshold:
                     found.append((item_id, coverage, len(marks)))
@@ -102,8 +104,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: Column, threshol
     """Add ``hits``: the ``item_id``, ``coverage`` and number of ``tiles`` of every item found in a text.
 
     ``benchmark`` has ``item_id, text``. Its items are sent to the tasks in blocks
-    of about ``block_rows``, one pass over the texts for each, so neither table
-    needs to fit in memory. An item is found if tiles of at least ``least`` words
+    of about ``block_rows``, which every task holds: a benchmark is expected to take up
+    far less than a worker's memory, however large ``docs`` is. An item is found if tiles of at least ``least`` words
     (or all of a shorter item) cover ``threshold`` of it. Null and empty texts and
     items match nothing; repeated items are found each. A column named ``hits`` is
     replaced; rows and other columns stay as they are.

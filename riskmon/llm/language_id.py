@@ -9,6 +9,7 @@ temperature of the softmax and the score below which a prediction is rejected.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+# \w also takes in numbers that are no digits, such as fractions and Roman numerals.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
 SIZES = (2, 3, 4)
 BUCKETS = 1 << 15
 PIECE = 1 << 20

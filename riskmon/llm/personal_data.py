@@ -45,6 +45,27 @@ def valid_iban(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), lambda rest, c: F.when(c == "", rest).otherwise(step(rest, c))) == 1)
 
 
+# Number of characters of a bank account number (IBAN), by country code.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23,
+    "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers that end where their country's do, whatever follows them."""
+    forms = []
+    for length in sorted(set(IBAN_LENGTHS.values())):
+        countries = "|".join(c for c, n in IBAN_LENGTHS.items() if n == length)
+        forms.append(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}")
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``hint`` is a cheap test that every text with a match passes; ``helps`` and ``hurts`` are words nearby."""
@@ -70,7 +91,7 @@ KINDS = (
          lambda t: t.rlike("[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]"), valid_card, 0.7, r"(?i)card|visa|credit|payment|karte|carte|tarjeta", r"(?i)order|invoice|serial|isbn"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda t: t.rlike(r"\+[0-9]"), valid_phone, 0.6, r"(?i)phone|tel|call|mobile|fax|whatsapp", r"(?i)equals|plus|score"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", iban_pattern(),
          lambda t: t.rlike(r"[A-Z]{2}[0-9]{2}"), valid_iban, 0.8, r"(?i)iban|bank|account|konto|compte|cuenta", r"(?i)serial|license|key"),
 )
 SPAN = "array<struct<kind:string,start:long,end:long,score:double>>"
