@@ -7,6 +7,7 @@ it kept. All but the last return the columns of the documents they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskmon.llm import decontaminate, near_duplicates, quality_knn, queries, source_mix
 from riskmon.session import new_run_dir, written
@@ -33,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return their index."""
-    return queries.encode_documents(spark, docs)
+    """Write token files in the mixed order, in which copies lie apart, and return their index."""
+    return queries.encode_documents(spark, docs, order=F.monotonically_increasing_id())
 
 
 STAGES = [
