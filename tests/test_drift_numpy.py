@@ -40,7 +40,7 @@ def as_array(pdf, col):
 def test_raw_feature_psi_matches_numpy(spark, data_root):
     inp = MonitorInputs(spark, f"{data_root}/sf0.01")
     profile = drift.fit_profile(inp.baseline, RAW, [])
-    got = {(r["month"], r["feature"]): r["psi"] for r in drift.psi_table(inp.current, ["month"], profile).collect()}
+    got = {(r["month"], r["feature"]): r["psi"] for r in drift.psi_table(inp.rows(*RAW), ["month"], profile).collect()}
     base = inp.baseline.select(*RAW).toPandas()
     prod = inp.current.select("month", *RAW).toPandas()
     for month, grp in prod.groupby("month"):
