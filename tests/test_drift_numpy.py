@@ -42,7 +42,7 @@ def test_raw_feature_psi_matches_numpy(spark, data_root):
     profile = drift.fit_profile(inp.baseline, RAW, [])
     got = {(r["month"], r["feature"]): r["psi"] for r in drift.psi_table(inp.rows(*RAW), ["month"], profile).collect()}
     base = inp.baseline.select(*RAW).toPandas()
-    prod = inp.current.select("month", *RAW).toPandas()
+    prod = inp.rows(*RAW).select("month", *RAW).toPandas()
     for month, grp in prod.groupby("month"):
         for f in RAW:
             want = psi_numpy(as_array(base, f), as_array(grp, f), 10)
