@@ -26,14 +26,15 @@ from riskmon.session import broadcast_if_small, checkpointed
 # the end of a page that was cut short.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|object|annotation-xml|annotation)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[a-z/!?][^>]*+(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 
 # Elements that do not interrupt a line of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby rp rt s samp small span strike strong sub sup time tt u var wbr "
+                   "math menclose mfrac mi mmultiscripts mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 # Elements that never hold the article, those that do not outside of it, and those that are it.
 ASIDE = frozenset("nav footer aside form head title button dialog menu".split())
 OUTER = frozenset(["header"])
@@ -48,6 +49,13 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "t
 LISTS = frozenset("ul ol menu dl table".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Occurrence vectors are kept as sums modulo this number.
+VECTORS = 2**62
+# Templates are sent to all tasks up to this number of tokens, 8 bytes each.
+MAX_BROADCAST_TOKENS = 2_000_000
+# An article keeps text that the template also holds if less than this share of it would be left.
+LEAST_OWN = 0.2
+
 
 def names_of(m: re.Match) -> list[str]:
     """Whole class names, id and role of a start tag."""
@@ -156,14 +164,18 @@ def tokens(found: list[tuple[str, str]]) -> list[int]:
 def main_text(page: str | None, template: set[int]) -> str:
     """The blocks in the slots of a page's template, joined by spaces.
 
-    If there is an article element, only the slots within it count. Where it has
-    none, the host's pages are copies of one article, which is kept.
+    If there is an article element, only the slots within it count. Where they hold
+    next to nothing of it, the host's pages are reprints of one article, which is kept.
     """
     found = blocks(page)
     article = [x for x in found if x[2]]
     chosen = article or found
-    own = [x[1] for x, key in zip(chosen, tokens([x[:2] for x in chosen]), strict=True) if key not in template] if template else []
-    return " ".join(own if own or (template and not article) else [x[1] for x in chosen])
+    whole = [x[1] for x in chosen]
+    if not template:
+        return " ".join(whole)
+    own = [text for text, key in zip(whole, tokens([x[:2] for x in chosen]), strict=True) if key not in template]
+    reprint = bool(article) and sum(map(len, own)) < LEAST_OWN * sum(map(len, whole))
+    return " ".join(whole if reprint else own)
 
 
 def host_templates(pages: DataFrame, host: Column, least_pages: int = 8, least_tokens: int = 3, share: float = 0.5) -> DataFrame:
@@ -172,28 +184,31 @@ def host_templates(pages: DataFrame, host: Column, least_pages: int = 8, least_t
     An occurrence vector is kept as a hash that adds up over pages in any order, so
     a host of any size needs one row per token and task. A class is valid if it has
     ``least_tokens`` tokens, a container among them, on at least ``least_pages``
-    pages and ``share`` of the host's.
+    pages and ``share`` of the host's. Equal pages of a host count as one.
     """
     def count(batches):
         for batch in batches:
-            rows: dict[tuple[str, int, bool], list[int]] = {}
-            for name, page_id, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            rows: dict[tuple[str, int, bool], list[float]] = {}
+            for name, content, copies, page in zip(*(batch[c].to_pylist() for c in ("host", "content", "copies", "html")), strict=True):
                 found = [x[:2] for x in blocks(page)]
                 seen = Counter((key, False) for key in tokens([(p, "") for p in {x[0] for x in found}]))
                 seen.update((key, True) for key in tokens(found))
                 seen[(0, False)] = 1  # the page itself
                 for (key, is_text), n in seen.items():
                     row = rows.setdefault((name, key, is_text), [0, 0])
-                    row[0] += 1
-                    row[1] ^= hash((page_id, n))  # integers hash alike in every process
+                    row[0] += 1 / copies
+                    row[1] = (row[1] + hash((content, n))) % VECTORS  # integers hash alike in every process
             keys, values = list(rows), list(rows.values())
             yield pa.RecordBatch.from_arrays([
                 pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()), pa.array([k[2] for k in keys], pa.bool_()),
-                pa.array([v[0] for v in values], pa.int64()), pa.array([v[1] for v in values], pa.int64())], ["host", "token", "is_text", "pages", "vector"])
-
-    counted = (pages.select(host.alias("host"), F.xxhash64("url", "html").alias("page"), "html")
-               .mapInArrow(count, "host string, token long, is_text boolean, pages long, vector long")
-               .groupBy("host", "token", "is_text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
+                pa.array([v[0] for v in values], pa.float64()), pa.array([v[1] for v in values], pa.int64())], ["host", "token", "is_text", "pages", "vector"])
+
+    own = pages.select(host.alias("host"), F.xxhash64("html").alias("content"), "html")
+    repeated = checkpointed(own.groupBy("host", "content").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    counted = (own.join(broadcast_if_small(repeated), ["host", "content"], "left").select("host", "content", F.coalesce("copies", F.lit(1)).alias("copies"), "html")
+               .mapInArrow(count, "host string, token long, is_text boolean, pages double, vector long")
+               .groupBy("host", "token", "is_text")
+               .agg(F.round(F.sum("pages")).alias("pages"), (F.sum(F.col("vector").cast("decimal(20,0)")) % VECTORS).cast("long").alias("vector"))
                .where(F.col("pages") >= least_pages))
     counted = checkpointed(counted)
     classes = (counted.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("tokens"), F.max(~F.col("is_text")).alias("nested"), F.max("pages").alias("span"))
@@ -212,7 +227,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Repeated rows give repeated results; other columns are not read.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    templates = broadcast_if_small(checkpointed(host_templates(pages, host)), 100_000)
+    templates = checkpointed(host_templates(pages, host))
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= MAX_BROADCAST_TOKENS:
+        templates = F.broadcast(templates)
 
     def extract(html_pages: pd.Series, template: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, set() if t is None else set(t)) for p, t in zip(html_pages, template, strict=True)], dtype=object)

@@ -152,6 +152,30 @@ def test_page_template_reaches_into_articles(spark):
     assert [r["text"] for r in found] == [f"Story number {i}" for i in range(12)] + ["Read this in our app One story Written by our desk"] * 12
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3])
+def test_repeated_pages_keep_their_paragraphs(spark, copies):
+    """A paragraph that few pages of a host share is theirs, however often each page occurs."""
+    page = "<body><div class=x1>Welcome to the site</div><article><p>Story number {}</p>{}</article><div class=x3>All rights kept</div>"
+    rows = [(i + 40 * k, f"http://h.example/{i}/{k}", page.format(i, "<p>Shared words</p>" * (i < 4))) for i in range(40) for k in range(copies)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Story number {i % 40}" + " Shared words" * (i % 40 < 4) for i in range(40 * copies)}
+
+
+def test_reprints_keep_their_article(spark):
+    page = "<body><article><h1>Report</h1><p>{}</p><p>Edition {}</p><p>{}</p></article>"
+    article = " ".join(prose(3, 60)), " ".join(prose(4, 60))
+    rows = [(i, f"http://h.example/{i}", page.format(article[0], i, article[1]), "x") for i in range(12)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = page_text.extract_text(table).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [f"Report {article[0]} Edition {i} {article[1]}" for i in range(12)]
+    assert page_text.extract_text(table.limit(0)).count() == 0
+
+
+def test_formulas_belong_to_the_article():
+    page = "<article><p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x = 2</annotation></semantics></math> holds.</p></article>"
+    assert page_text.main_text(page, set()) == "So x=2 holds."
+
+
 @pytest.mark.parametrize(("page", "expected"), [
     ("<div class='page has-sidebar'><article>Story</article></div>", "Story"),
     ("<div class='page sidebar'>Menu<article>Story</article></div>", "Story"),
