@@ -19,19 +19,29 @@ from riskmon.llm.components import connected_components
 from riskmon.llm.text import MIX, scrambled, shingles, word_hashes, words
 from riskmon.session import broadcast_if_small, checkpointed, new_run_dir, written
 
-SKETCHES = 12
+# With so many sketches, texts share one with a probability of over 0.9 where a fifth of
+# their words differ, and practically always where a tenth does. At most 256.
+SKETCHES = 80
+# So many of them are compared first; they connect most copies, which then need no more comparing.
+FIRST = 12
 SAMPLED = 2
 SHINGLE = 5
-GROUP = 256
+# Texts of a sketch are compared in one task up to this number; more are split.
+GROUP = 2048
 DRAWN = 8
-COLUMNS = 8192
+FOLDED = 256, 4096
+MANY = 64
 FEW = 16
 STRIDE = 32
 
 
 def sketches(text: str | None, count: int = SKETCHES) -> np.ndarray:
-    """One order min-hash per hash function; none for a text without words."""
-    runs = shingles(word_hashes(words(text)), SHINGLE)
+    """One order min-hash per hash function, whose number is in the last byte; none for a text without words."""
+    return token_sketches(word_hashes(words(text)), count)
+
+
+def token_sketches(tokens: np.ndarray, count: int = SKETCHES) -> np.ndarray:
+    runs = shingles(tokens, SHINGLE)
     if not len(runs):
         return np.empty(0, np.int64)
     order = np.argsort(runs, kind="stable")
@@ -41,19 +51,20 @@ def sketches(text: str | None, count: int = SKETCHES) -> np.ndarray:
         occurrence = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
         runs = runs.copy()
         runs[order] += occurrence.astype(np.uint64) * MIX
-    seeds = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x5851F42D4C957F2D)
-    keys = []
-    for some in np.array_split(seeds, 1 + count * len(runs) // 1_000_000):  # bounds memory for very long texts
-        ranks = scrambled(runs ^ some[:, None])
-        rows, chosen = np.arange(len(some)), []
+    low = (scrambled(runs) >> np.uint64(32)).astype(np.uint32)
+    factors = scrambled(np.arange(1, count + 1, dtype=np.uint64) * MIX)
+    chosen = []
+    for some in np.array_split(factors, 1 + count * len(runs) // 4_000_000):  # bounds memory for very long texts
+        ranks = low * (some.astype(np.uint32) | np.uint32(1))[:, None] + (some >> np.uint64(32)).astype(np.uint32)[:, None]
+        rows, places = np.arange(len(some)), []
         for _ in range(min(SAMPLED, len(runs))):
-            chosen.append(ranks.argmin(1))
-            ranks[rows, chosen[-1]] = np.iinfo(np.uint64).max
-        key = some
-        for at in np.sort(chosen, axis=0):
-            key = scrambled(key * MIX ^ runs[at])
-        keys.append(key)
-    return np.concatenate(keys).view(np.int64)
+            places.append(ranks.argmin(1))
+            ranks[rows, places[-1]] = np.iinfo(np.uint32).max
+        chosen.append(np.sort(places, axis=0))
+    keys = factors
+    for at in np.concatenate(chosen, axis=1):
+        keys = scrambled(keys * MIX ^ runs[at])
+    return (keys & ~np.uint64(255) | np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
 def within(a: list[int], b: list[int], limit: int) -> bool:
@@ -114,71 +125,85 @@ def few_edits(a: list[int], b: list[int], limit: int) -> bool:
     return False
 
 
-def similar(a: list[int], b: list[int], similarity: float) -> bool:
-    """Whether edits (insert, delete, replace a word) are at most 1 - similarity of the longer text."""
+def similar(a: list[int], b: list[int], similarity: float, least: float = 0) -> bool:
+    """Whether edits (insert, delete, replace a word) are at most 1 - similarity of the longer text; ``least`` are known to be needed."""
     if len(a) < len(b):
         a, b = b, a
     limit = int((1 - similarity) * len(a) + 1e-9)
-    return few_edits(a, b, min(limit, FEW)) or (limit > FEW and within(a, b, limit))
-
-
-def pairs_in_common(tokens: list[np.ndarray]) -> np.ndarray:
-    """How many pairs of adjacent words every two texts have in common; a repeated pair counts as often as both have it."""
-    runs = [shingles(x, 2) for x in tokens]
-    owner, runs = np.repeat(np.arange(len(runs)), [len(x) for x in runs]), np.concatenate(runs)
-    order = np.lexsort((owner, runs))
-    owner, runs = owner[order], runs[order]
-    first = np.flatnonzero(np.concatenate([[True], (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])])[: len(runs)])
-    occurrence = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
-    _, column, texts = np.unique(runs + occurrence.astype(np.uint64) * MIX, return_inverse=True, return_counts=True)
-    column = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1)[column]  # a run of one text alone is in common with none
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(tokens), len(tokens)), np.float32)
-    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS):  # bounds memory for long texts
-        a, b = np.searchsorted(column, [start, start + COLUMNS])
-        held = np.zeros((len(tokens), int(column[b - 1]) - start + 1), np.float32)
-        held[owner[a:b], column[a:b] - start] = 1
-        common += held @ held.T
-    return common
-
-
-def link_group(texts: list[str], similarity: float, roots: list | None = None, sides: list | None = None) -> list[int]:
+    return (least <= FEW and few_edits(a, b, min(limit, FEW))) or (limit > FEW and within(a, b, limit))
+
+
+def folded_counts(runs: list[np.ndarray], kinds: int) -> np.ndarray:
+    """How often each text has words (or runs of words) of each of so many ``kinds``, by their hashes."""
+    owner = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+    kind = (np.concatenate(runs) % np.uint64(kinds)).astype(np.int64)
+    return np.bincount(owner * kinds + kind, minlength=len(runs) * kinds).reshape(-1, kinds).clip(max=9999).astype(np.int16)
+
+
+def link_group(texts: list[str], similarity: float, roots: list | None = None, sides: list | None = None, sketch: int | None = None) -> list[int]:
     """For each text, the position of its cluster's first text.
 
-    Every two texts are aligned that are not connected already, unless they have too
-    few pairs of adjacent words in common: an edit changes two pairs at most. The most
-    alike come first, since they connect most of the others. Texts with equal
-    ``roots`` are connected from the start; if there are several ``sides``, only
-    texts of different ones are compared.
+    Every two texts are aligned that are not connected already, unless their length
+    or their counts of words and word pairs differ by more than the edits allowed can
+    change: one edit changes two counts of words and four of word pairs at most. The
+    most alike come first, since they connect most of the others. Texts with equal ``roots`` are connected from the start; if there are several
+    ``sides``, only texts of different ones are compared. Where the texts meet for a
+    ``sketch`` and many are alike, a pair is left to the first sketch that it shares.
     """
     tokens = [word_hashes(words(x)) for x in texts]
     sizes = np.array([len(x) for x in tokens])
-    longer = np.maximum(sizes[:, None], sizes)
-    limits = ((1 - similarity) * longer + 1e-9).astype(np.int64)
-    _, first, cluster = np.unique(np.arange(len(texts)) if roots is None else pd.factorize(np.array(roots, object))[0], return_index=True, return_inverse=True)
-    first = first[cluster]
-    near = np.triu(first[:, None] != first, 1) & (np.minimum(sizes[:, None], sizes) >= longer - limits)
-    if sides is not None and len(set(sides)) > 1:
-        near &= np.array(sides)[:, None] != np.array(sides)
-    if near.any():
-        pairs = pairs_in_common(tokens)
-        near &= pairs >= longer - 1 - 2 * limits
-        one, other = np.nonzero(near)
-        order = np.argsort(-pairs[one, other] / np.maximum(longer[one, other], 1), kind="stable")
-        listed = [x.tolist() for x in tokens]
-        for i, j in zip(one[order].tolist(), other[order].tolist(), strict=True):
-            if first[i] != first[j] and similar(listed[i], listed[j], similarity):
-                low, high = sorted((first[i], first[j]))
-                first[first == high] = low
-    return first.tolist()
+    order = np.argsort(-sizes, kind="stable")  # longest first
+    sizes, tokens = sizes[order], [tokens[i] for i in order]
+    cluster = np.arange(len(texts)) if roots is None else pd.factorize(np.array(roots, object))[0][order]
+    side = None if sides is None or len(set(sides)) < 2 else np.array(sides)[order]
+    limits = ((1 - similarity) * sizes + 1e-9).astype(np.int64)
+    ends = np.searchsorted(-sizes, limits - sizes, side="right")
+    kinds = int(np.clip(2 * sizes.mean(), *FOLDED))  # longer texts need more, or unlike ones look alike
+    counts = (folded_counts(tokens, FOLDED[0]), 2), (folded_counts([shingles(x, 2) for x in tokens], kinds), 4)
+    earlier = None
+
+    def partners(i: int) -> tuple[np.ndarray, np.ndarray]:
+        near = np.flatnonzero(cluster[i + 1 : ends[i]] != cluster[i]) + i + 1
+        if side is not None:
+            near = near[side[near] != side[i]]
+        if earlier is not None:
+            near = near[~(earlier[near] == earlier[i]).any(1)]
+        apart = near
+        for held, changed in counts:
+            if len(near):
+                apart = np.abs(held[near] - held[i]).sum(1, dtype=np.int32)
+                near, apart = near[apart <= changed * limits[i]], apart[apart <= changed * limits[i]]
+        return near, apart
+
+    if sketch is not None and sketch & 255 and len(texts) > MANY:
+        some = range(0, len(texts), len(texts) // 16)
+        if sum(len(partners(i)[0]) for i in some) > len(some):
+            earlier = np.stack([token_sketches(x)[: sketch & 255] for x in tokens])
+    pairs = [partners(i) for i in range(len(texts))]
+    one, (other, apart) = np.repeat(np.arange(len(pairs)), [len(x[0]) for x in pairs]), map(np.concatenate, zip(*pairs, strict=True))
+    closest = np.argsort(apart / np.maximum(sizes[one], 1), kind="stable")
+    listed: dict[int, list[int]] = {}
+    for start in range(0, len(closest), len(texts)):
+        some = closest[start : start + len(texts)]
+        some = some[cluster[one[some]] != cluster[other[some]]]
+        for a, b, least in zip(one[some].tolist(), other[some].tolist(), (apart[some] / 4).tolist(), strict=True):
+            if cluster[a] != cluster[b]:
+                for x in (a, b):
+                    if x not in listed:
+                        listed[x] = tokens[x].tolist()
+                if similar(listed[a], listed[b], similarity, least):
+                    cluster[cluster == cluster[b]] = cluster[a]
+    found = np.empty_like(cluster)
+    found[order] = cluster
+    _, first, cluster = np.unique(found, return_index=True, return_inverse=True)
+    return first[cluster].tolist()
 
 
 def _compared(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` between the roots of texts that are found alike within a ``sketch, part``."""
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("copy", ignore_index=True)
-        first = link_group(pdf["text"].tolist(), similarity, pdf["root"].tolist(), pdf["side"].tolist())
+        first = link_group(pdf["text"].tolist(), similarity, pdf["root"].tolist(), pdf["side"].tolist(), int(pdf["sketch"].iloc[0]))
         found = pd.DataFrame({"a": pdf["root"].to_numpy()[first], "b": pdf["root"]})
         return found[found["a"] != found["b"]].drop_duplicates()
 
@@ -188,8 +213,29 @@ def _compared(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFr
     return written(grouped.applyInPandas(compare, "a binary, b binary"), new_run_dir(entries.sparkSession, "links"))
 
 
+def _merged(roots: DataFrame, merged: DataFrame) -> DataFrame:
+    """``id, root`` after the roots in ``merged`` (``id, root``) have been connected as well."""
+    moved = roots.join(broadcast_if_small(merged.toDF("root", "new_root")), "root", "left").select("id", F.coalesce("new_root", "root").alias("root"))
+    return checkpointed(moved.union(merged.join(broadcast_if_small(roots.select("id")), "id", "left_anti")))
+
+
+def _with_roots(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    return entries.join(broadcast_if_small(roots.toDF("copy", "root")), "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The ``entries`` (``copy, sketch, root``) of sketches that bring unconnected texts together.
+
+    Several sketches often bring the same texts together; the first of them is enough.
+    """
+    shared = (entries.groupBy("sketch")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("copy").cast("decimal(20,0)")).alias("members"), F.min("root").alias("least"), F.max("root").alias("most"))
+              .where("least != most").groupBy("n", "members").agg(F.min_by("sketch", F.col("sketch").bitwiseAND(255)).alias("sketch")).select("sketch"))
+    return written(entries.join(broadcast_if_small(checkpointed(shared)), "sketch").select("sketch", "copy", "root"), new_run_dir(entries.sparkSession, "candidates"))
+
+
 def _connected(entries: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``id, root`` of the texts that are connected by pairs which share a sketch.
+    """``id, root`` of the roots in ``entries`` that are connected by texts which share a sketch.
 
     Groups of bounded size are compared first, each with a few texts drawn from the
     whole sketch, which connects most near copies. Where a sketch has several groups,
@@ -202,13 +248,13 @@ def _connected(entries: DataFrame, texts: DataFrame, similarity: float) -> DataF
     rows = entries.join(broadcast_if_small(sizes), "sketch", "left").withColumn("parts", F.coalesce(parts(F.col("n")), F.lit(1)))
     drawn = F.pmod(F.xxhash64("copy", "sketch"), F.col("n")) < DRAWN
     own = F.when(drawn, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(deal(F.col("parts"))))
-    grouped = rows.select("sketch", "copy", F.col("copy").alias("root"), F.explode(own).alias("part"), F.lit(0).cast("long").alias("side"))
+    grouped = rows.select("sketch", "copy", "root", F.explode(own).alias("part"), F.lit(0).cast("long").alias("side"))
     roots = connected_components(_compared(grouped, texts, similarity))
     if sizes.isEmpty():
         return roots
 
-    split = (entries.join(broadcast_if_small(sizes.select("sketch")), "sketch").join(broadcast_if_small(roots.toDF("copy", "root")), "copy", "left")
-             .select("sketch", "copy", F.coalesce("root", "copy").alias("root")))
+    split = entries.join(broadcast_if_small(sizes.select("sketch")), "sketch").join(broadcast_if_small(roots.toDF("root", "new_root")), "root", "left")
+    split = split.select("sketch", "copy", F.coalesce("new_root", "root").alias("root"))
     split = written(split, new_run_dir(entries.sparkSession, "split"))
     clusters = (split.groupBy("sketch", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("sketch")
                 .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
@@ -218,9 +264,7 @@ def _connected(entries: DataFrame, texts: DataFrame, similarity: float) -> DataF
     met = F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("rest_parts")).otherwise(all_parts) - 1)
     meeting = (split.join(broadcast_if_small(checkpointed(clusters)), "sketch").withColumn("side", side).withColumn("met", F.explode(met))
                .select("sketch", "copy", "root", "side", (F.least("side", "met") * all_parts + F.greatest("side", "met")).alias("part")))
-    merged = connected_components(_compared(meeting, texts, similarity))
-    moved = roots.join(merged.toDF("root", "new_root"), "root", "left").select("id", F.coalesce("new_root", "root").alias("root"))
-    return checkpointed(moved.union(merged.join(roots.select("id"), "id", "left_anti")))
+    return _merged(roots, connected_components(_compared(meeting, texts, similarity)))
 
 
 def _copy(text: Column) -> Column:
@@ -233,14 +277,17 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFra
     spark = docs.sparkSession
     keys = F.pandas_udf(lambda texts: pd.Series([sketches(x) for x in texts], dtype=object), "array<long>")
     rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _copy(F.col("text")).alias("copy"), keys("text").alias("sketches")), new_run_dir(spark, "sketches"))
-    entries = rows.select("copy", F.explode("sketches").alias("sketch")).distinct()
-    # Several sketches often bring the same texts together; one of them is enough.
-    shared = (entries.groupBy("sketch").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("copy").cast("decimal(20,0)")).alias("members"))
-              .where("n > 1").groupBy("n", "members").agg(F.min("sketch").alias("sketch")).select("sketch"))
-    candidates = written(entries.join(broadcast_if_small(checkpointed(shared)), "sketch"), new_run_dir(spark, "candidates"))
-    wanted = broadcast_if_small(checkpointed(candidates.select("copy").distinct()))
-    texts = written(docs.select(_copy(F.col("text")).alias("copy"), F.col("text").cast("string").alias("text")).join(wanted, "copy", "left_semi").dropDuplicates(["copy"]), new_run_dir(spark, "texts"))
-    roots = _connected(candidates, texts, similarity).toDF("copy", "root")
+    entries = lambda numbers: rows.dropDuplicates(["copy"]).select("copy", F.explode(numbers).alias("sketch"))
+    texts = docs.select(_copy(F.col("text")).alias("copy"), F.col("text").cast("string").alias("text"))
+
+    def connected(candidates: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(checkpointed(candidates.select("copy").distinct()))
+        compared = written(texts.join(wanted, "copy", "left_semi").dropDuplicates(["copy"]), new_run_dir(spark, "texts"))
+        return _connected(candidates, compared, similarity)
+
+    roots = connected(_candidates(entries(F.slice("sketches", 1, FIRST)).withColumn("root", F.col("copy"))))
+    others = _with_roots(entries(F.slice("sketches", FIRST + 1, SKETCHES)), roots)
+    roots = _merged(roots, connected(_candidates(others))).toDF("copy", "root")
 
     # The class is named for its smallest id; a null id only if there is no other.
     per_id = rows.groupBy("copy", "doc_id").agg(F.count(F.lit(1)).alias("repeats"))

@@ -210,16 +210,26 @@ def test_near_copies_share_a_class(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
-def test_unlike_copies_meet_their_original(spark):
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.15, 0.2])
+def test_edited_copies_share_a_sketch(share):
+    found = 0
+    for i in range(150):
+        text = prose(i, 300)
+        copy = text.copy()
+        for at in random.Random(i).sample(range(300), int(300 * share)):
+            copy[at] = f"new{at}"
+        found += (near_duplicates.sketches(" ".join(text)) == near_duplicates.sketches(" ".join(copy))).any()
+    assert found >= 0.9 * 150
+
+
+def test_unlike_copies_meet_their_original(spark, monkeypatch):
     """Copies with different insertions are like their original only, which no other group of comparisons holds."""
+    monkeypatch.setattr(near_duplicates, "GROUP", 256)
     original = prose(13, 60)
     copies = []
     for i in range(2 * near_duplicates.GROUP + 100):
         at = random.Random(i).randrange(61)
-        copy = " ".join([*original[:at], *(f"own{i}x{k}" for k in range(12)), *original[at:]])
-        if np.isin(near_duplicates.sketches(copy), near_duplicates.sketches(" ".join(original))).any():
-            copies.append((i + 1, copy))
-    assert len(copies) > 2 * near_duplicates.GROUP
+        copies.append((i + 1, " ".join([*original[:at], *(f"own{i}x{k}" for k in range(12)), *original[at:]])))
     table = spark.createDataFrame([(0, " ".join(original)), *copies], "doc_id long, text string")
     assert {r["class_id"] for r in near_duplicates.near_duplicates(table).collect()} == {0}
     assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(table).collect()] == [0]
