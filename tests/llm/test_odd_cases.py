@@ -1,6 +1,8 @@
 """Cases that are easy to get wrong. Account numbers, passages and texts are made up for the tests."""
 
 import os
+import re
+import timeit
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +39,12 @@ def test_files_are_ordered_by_number_and_texts_as_asked(spark):
     token_files.write_token_files(docs, path, tokenizer, files=3, order=F.xxhash64("doc_id", "text"))
     found = [r["doc_id"] for r in token_files.token_index(spark, path).orderBy("start").collect()]
     assert found == [r["doc_id"] for r in docs.orderBy(F.xxhash64("doc_id", "text")).collect()] != sorted(found)
+
+
+def test_letters_are_found_without_comparing_them_with_every_number():
+    text = "eine Größe von ½ Ⅷ 中文 " * 4000  # made up for this test
+    took = {}
+    for name, clean in {"plain": lambda: re.sub(r"[\W\d_]+", " ", text.lower()), "letters": lambda: language_id.letters(text)}.items():
+        took[name] = min(timeit.repeat(clean, number=1, repeat=5))
+    assert language_id.letters(text) == " ".join(["eine größe von 中文"] * 4000)
+    assert took["letters"] < 5 * took["plain"]
