@@ -7,7 +7,7 @@ import timeit
 import pytest
 from pyspark.sql import functions as F
 
-from riskmon.llm import decontaminate, language_id, personal_data, token_files
+from riskmon.llm import backoff_lm, decontaminate, language_id, personal_data, token_files
 from riskmon.session import new_run_dir
 
 
@@ -48,3 +48,13 @@ def test_letters_are_found_without_comparing_them_with_every_number():
         took[name] = min(timeit.repeat(clean, number=1, repeat=5))
     assert language_id.letters(text) == " ".join(["eine größe von 中文"] * 4000)
     assert took["letters"] < 5 * took["plain"]
+
+
+def test_texts_are_shuffled_once_for_counting_and_scoring(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the plan as it will run
+    try:
+        docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("one of many texts "), "id").alias("text"))
+        plan = backoff_lm.score_documents(docs, block_chars=300)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan
