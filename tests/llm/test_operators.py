@@ -222,6 +222,21 @@ def test_edited_copies_share_a_sketch(share):
     assert found >= 0.9 * 150
 
 
+def test_texts_with_a_common_passage_meet_in_few_groups(spark):
+    """They share most sketches, but are not gathered anew for each; all that share one still meet."""
+    passage = prose(1, 240)
+    sharing = {}
+    for i in range(200):
+        for sketch in near_duplicates.sketches(" ".join(passage + prose(100 + i, 60))).tolist():
+            sharing.setdefault(sketch, set()).add(b"%d" % i)
+    rows = [(copy, sketch, copy) for sketch, copies in sharing.items() for copy in copies]
+    groups = {}
+    for row in near_duplicates._candidates(spark.createDataFrame(rows, "copy binary, sketch long, root binary")).collect():
+        groups.setdefault(row[0], []).append(bytes(row["copy"]))
+    assert sum(map(len, groups.values())) < 12 * 200
+    assert all(any(copies.issubset(x) for x in groups.values()) for copies in sharing.values() if len(copies) > 1)
+
+
 def test_unlike_copies_meet_their_original(spark, monkeypatch):
     """Copies with different insertions are like their original only, which no other group of comparisons holds."""
     monkeypatch.setattr(near_duplicates, "GROUP", 256)
