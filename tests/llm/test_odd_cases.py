@@ -4,6 +4,7 @@ import os
 import re
 import timeit
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,12 @@ def test_texts_are_shuffled_once_for_counting_and_scoring(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "ReusedExchange" in plan
+
+
+def test_accented_words_go_straight_to_the_model(monkeypatch):
+    encode = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Größe, çéleñoü élan. quickly"
+    expected = np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    encode.update({x: encode(x) for x in ",."})
+    monkeypatch.setattr(encode, "_ids", None)
+    assert encode(text) == expected
