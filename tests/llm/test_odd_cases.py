@@ -5,6 +5,7 @@ import re
 import timeit
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,10 @@ def test_accented_words_go_straight_to_the_model(monkeypatch):
     encode.update({x: encode(x) for x in ",."})
     monkeypatch.setattr(encode, "_ids", None)
     assert encode(text) == expected
+
+
+def test_texts_are_compressed_for_the_shuffle():
+    texts = pd.Series(["one of many words that come again, as words do " * 9, "", None, "ñ ½ 中文"])
+    packed = backoff_lm.packed_texts(texts)
+    assert backoff_lm.unpacked_texts(packed) == texts.tolist()
+    assert len(packed[0]) < len(texts[0]) / 4
