@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import chi2_upper_tail, clip_score, join_groups
-from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums
+from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums, stored_counts
 
 GAP_CRITICAL = 0.05
 GAP_WATCH = 0.02
@@ -75,6 +75,7 @@ def reliability_table(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col(label).cast("bigint")).alias("pos"),
     )
+    dist = stored_counts(dist)
     edges = group_quantiles(dist.select(*by, "score", "n"), by, n_bins, n_buckets)
     binned = join_groups(dist, edges, by).withColumn("bin", right_closed_bin(F.col("score"), F.col("edges"), n_bins))
     agg = binned.groupBy(*by, "bin").agg(

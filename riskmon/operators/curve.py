@@ -8,7 +8,8 @@ running sum is taken inside each (group, bucket), and each bucket adds the total
 of all buckets before it, taken from a small table of bucket totals. The result
 is exact; only the work is spread.
 
-Input rows must be distinct on (keys..., order column); aggregate first.
+Input rows must be distinct on (keys..., order column); aggregate first, and store
+the result (see :func:`stored_counts`), since it is read three times.
 """
 
 from __future__ import annotations
@@ -16,9 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmon.session import new_run_dir, written
+
 DEFAULT_BUCKETS = 256
 
 
+def stored_counts(counts: DataFrame) -> DataFrame:
+    """Counts per distinct score, written once, so that the rows behind them are read and aggregated once."""
+    return written(counts, new_run_dir(counts.sparkSession, "score_counts"))
+
+
 def with_bucket(df: DataFrame, order_col: str, n_buckets: int) -> DataFrame:
     """Add ``_bucket``, a number that rises with the score, cut at quantiles of ``df``'s rows.
 
@@ -29,7 +37,9 @@ def with_bucket(df: DataFrame, order_col: str, n_buckets: int) -> DataFrame:
     cuts = df.select(F.percentile_approx(F.col(order_col).cast("double"), shares)).scalar()
     steps = F.array(*[F.lit(2**k) for k in range((n_buckets - 1).bit_length() - 1, -1, -1)])
     passed = lambda found, step: F.when(F.try_element_at("_cuts", found + step) <= F.col(order_col), found + step).otherwise(found)
-    return df.withColumn("_cuts", cuts).withColumn("_bucket", F.aggregate(steps, F.lit(0), passed)).drop("_cuts")
+    # Never NULL, and known to be: joins on the bucket then need no filter that works it out once more.
+    bucket = F.coalesce(F.aggregate(steps, F.lit(0), passed), F.lit(0))
+    return df.withColumn("_cuts", cuts).withColumn("_bucket", bucket).drop("_cuts")
 
 
 def running_sums(

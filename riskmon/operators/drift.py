@@ -82,6 +82,23 @@ def _category_values(df: DataFrame, by: list[str], features: list[str]) -> DataF
     return wide.unpivot(by, features, "feature", "label")
 
 
+def _merged_between(values: DataFrame, shares: list[float], accuracy: int) -> DataFrame:
+    """``values`` with the same percentiles at ``shares``, but few distinct values.
+
+    An exact percentile keeps every distinct value of a feature in one task. Only values
+    close to a percentile can decide it, so approximate percentiles a little below and
+    above each share mark these ranges. Values between two ranges become the end of the
+    lower one: every rank within a range keeps its value.
+    """
+    # Three times the error of the approximate ranks, for either end.
+    margin = 3 / accuracy
+    ends = F.array(*[F.lit(min(max(q + side, 0.0), 1.0)) for side in (-margin, margin) for q in shares])
+    ranges = values.groupBy("feature").agg(F.percentile_approx("value", ends, accuracy).alias("_ends"))
+    value, end = F.col("value"), lambda k: F.try_element_at("_ends", F.lit(k + 1))
+    reached = [F.when(value >= end(k), F.least(value, end(k + len(shares)))) for k in range(len(shares))]
+    return values.join(F.broadcast(ranges), "feature").select("feature", F.coalesce(F.greatest(*reached), value).alias("value"))
+
+
 def percentile_edges(values: DataFrame, n_bins: int, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """(feature, edges, n_bins): evenly spaced percentiles of the non-null values.
 
@@ -89,10 +106,12 @@ def percentile_edges(values: DataFrame, n_bins: int, approx: bool = False, accur
     approximate variant takes Greenwald-Khanna ranks within n/accuracy.
     Duplicate edges are removed, so a two-valued feature yields one bin.
     """
-    qs = F.array(*[F.lit(k / n_bins) for k in range(n_bins + 1)])
+    shares = [k / n_bins for k in range(n_bins + 1)]
+    qs = F.array(*[F.lit(q) for q in shares])
     if approx:
         agg = F.percentile_approx("value", qs, accuracy)
     else:
+        values = _merged_between(values, shares, accuracy)
         agg = F.percentile("value", qs)
     fitted = values.groupBy("feature").agg(agg.alias("_p"))
     edges = F.coalesce(F.array_distinct(F.col("_p")), F.array().cast("array<double>"))

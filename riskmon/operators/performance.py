@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmon.functions.columns import join_groups
-from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums
+from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums, stored_counts
 
 AUC_LIMITS = (0.75, 0.70)
 KS_LIMITS = (0.40, 0.30)
@@ -38,7 +38,8 @@ def score_counts(df: DataFrame, by: list[str], score: str = "pd", label: str = "
 
 def score_curve(df: DataFrame, by: list[str], score: str = "pd", label: str = "is_default", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """(by..., score, pos, neg, cum_pos, cum_neg, tot_pos, tot_neg), descending scores."""
-    return running_sums(score_counts(df, by, score, label), by, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
+    counts = stored_counts(score_counts(df, by, score, label))
+    return running_sums(counts, by, "score", ["pos", "neg"], descending=True, n_buckets=n_buckets)
 
 
 def ranking_metrics(curve: DataFrame, by: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskmon.functions.columns import kolmogorov_pvalue, stability_status
 from riskmon.operators import drift
-from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums
+from riskmon.operators.curve import DEFAULT_BUCKETS, running_sums, stored_counts
 
 HIGH_RISK = 0.30
 SCORE_BINS = 20
@@ -54,13 +54,13 @@ def score_shift(prod: DataFrame, base: DataFrame, by: list[str], high_risk: floa
 def score_ks_test(prod: DataFrame, base: DataFrame, by: list[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """(by..., ks_statistic, ks_pvalue, n_base, n_prod) over clipped scores."""
     base_dist = base.groupBy("score").agg(F.count(F.lit(1)).alias("nb"))
-    prod_dist = prod.groupBy(*by, "score").agg(F.count(F.lit(1)).alias("np"))
+    prod_dist = stored_counts(prod.groupBy(*by, "score").agg(F.count(F.lit(1)).alias("np")))
     grid = (
         base_dist.unionByName(prod_dist.select("score", F.lit(0).cast("bigint").alias("nb")))
         .groupBy("score")
         .agg(F.sum("nb").alias("nb"))
     )
-    grid = running_sums(grid, [], "score", ["nb"], n_buckets=n_buckets)
+    grid = running_sums(stored_counts(grid), [], "score", ["nb"], n_buckets=n_buckets)
     prod_cum = running_sums(prod_dist, by, "score", ["np"], n_buckets=n_buckets)
     j = prod_cum.join(grid.select("score", "nb", "cum_nb", "tot_nb"), "score", "inner")
     n, m = F.col("tot_nb").cast("double"), F.col("tot_np").cast("double")
